@@ -15,12 +15,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The 58-field parse generates one large method per stage; above the JVM's
+    # 8000-byte JIT limit it would run interpreted, so Spark falls back to
+    # non-fused code for such stages instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Dates become instants at UTC midnight; every job runs in a UTC session."""
+    """Dates become instants at UTC midnight; every job runs in a UTC session.
+
+    Also keeps wide parsing stages on JIT-compiled code (see RECOMMENDED_CONF).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", RECOMMENDED_CONF["spark.sql.codegen.hugeMethodLimit"])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
