@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire.operators import archive, quality
+from presswire.schema import EVENT_COLUMNS
 from presswire.session import use_utc
 from presswire.sources import export_files, tables
 
@@ -69,3 +70,49 @@ def counted_trending_rows(lines: DataFrame) -> DataFrame:
     """Accepted lines with a code and a date added, as trending occurrences."""
     parsed = export_files.parse_events(lines, keep=())
     return parsed.where(F.col("event_code").isNotNull() & F.col("date_added").isNotNull())
+
+
+def resume_ingest(
+    spark: SparkSession,
+    lines: DataFrame,
+    commit_log: str,
+    table: str,
+    quarantine: str,
+) -> DataFrame:
+    """Load the files the commit log does not list, each exactly once; returns their accepted rows.
+
+    Pending files get consecutive batch ids after the log's largest, in
+    (arrived_at, file_name) order. Their accepted rows go to ``table`` and
+    rejects to ``quarantine``, both partitioned by ``batch_id`` (accepted rows
+    also by ``date_added``) and written with dynamic partition overwrite, and
+    only then is one commit entry per file appended to the log. A run stopped
+    before its commit entries are written redoes the same files under the
+    same batch ids on restart, overwriting its own partial output, so no file
+    is ever loaded twice and none is skipped.
+    """
+    from pyspark.sql import Window
+
+    use_utc(spark)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    commits = spark.read.parquet(commit_log)
+    last = commits.agg(F.max("batch_id")).first()[0] or 0
+    pending = pending_lines(lines, commits)
+    # One row per pending file: the numbering window holds files, not lines.
+    files = pending.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    numbered = files.select(
+        "file_name",
+        (F.lit(last) + F.row_number().over(Window.orderBy("arrived_at", "file_name"))).alias("batch_id"),
+    )
+    tagged = pending.join(numbered, "file_name")
+    accepted = export_files.parse_events(tagged, keep=("batch_id", "file_name", "line_no"))
+    accepted.write.mode("overwrite").partitionBy("batch_id", "date_added").parquet(table)
+    rejected = export_files.validate_records(tagged, keep=("batch_id",))
+    rejected.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine)
+    entries = numbered.select("batch_id", "file_name", F.current_timestamp().alias("committed_at"))
+    entries.write.mode("append").parquet(commit_log)
+    done = numbered.select("batch_id")
+    return (
+        spark.read.parquet(table)
+        .join(done, "batch_id", "left_semi")
+        .select("file_name", "line_no", *EVENT_COLUMNS)
+    )

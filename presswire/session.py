@@ -50,3 +50,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-unique folder under the checkpoint root for ``purpose``."""
     return f"{checkpoint_root(spark)}/presswire/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df):
+    """Compute ``df`` once for several consumers.
+
+    With a checkpoint folder configured the result is checkpointed there, which
+    also cuts its lineage; otherwise it is persisted (recomputed from lineage if
+    an executor holding it is lost).
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    return df.persist()

@@ -74,13 +74,15 @@ def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_n
     return tokenized.select(*keep, *_typed_fields(F.col(_TOKENS)))
 
 
-def validate_records(lines: DataFrame, strict: bool = False) -> DataFrame:
+def validate_records(lines: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines whose field count is not 58, with ``width`` and the CR-stripped line.
 
-    With ``strict=True`` the first rejected line fails the job instead.
+    ``keep`` names further line-table columns carried in front. With
+    ``strict=True`` the first rejected line fails the job instead.
     """
     tokenized = _with_tokens(lines)
     rejected = tokenized.where(F.col(_WIDTH) != EVENT_WIDTH).select(
+        *keep,
         "file_name",
         "line_no",
         F.col(_WIDTH).cast("int").alias("width"),
