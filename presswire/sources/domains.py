@@ -21,7 +21,7 @@ def read_domain_file(spark: SparkSession, path: str) -> DataFrame:
     line order that decides which duplicate wins; it is a dimension file of
     one line per outlet.
     """
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     return whole.select(F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")).select(
         (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )

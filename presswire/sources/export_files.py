@@ -30,9 +30,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     an extra line.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),

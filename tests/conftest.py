@@ -9,7 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(__file__))
+TESTS = os.path.dirname(os.path.abspath(__file__))
+REPO = os.path.dirname(TESTS)
+sys.path.insert(0, TESTS)
+# Python workers start from the JVM's environment; let them import the test helpers.
+os.environ["PYTHONPATH"] = os.pathsep.join([TESTS, REPO, os.environ.get("PYTHONPATH", "")])
 
 
 def data_root() -> str:
