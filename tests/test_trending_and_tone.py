@@ -114,3 +114,12 @@ def test_small_means_use_exponent_notation(spark):
     df = spark.createDataFrame([(DAY1, "010", "USA", 0.0001, 1)], "date date, event_code string, media_country string, avg_tone double, event_count long")
     doc = json.loads(documents.tone_documents(documents.tone_lists(TN.collect_country_tones(df))).first()["document"])
     assert doc["countries"][0]["value"] == "1.0E-4"
+
+
+def test_legacy_recoding_pools_canada_and_china(spark):
+    from presswire.sources.dimensions import legacy_country_codes
+
+    pairs = [(r["alpha2"], r["alpha3"]) for r in legacy_country_codes(spark).collect()]
+    assert len(pairs) == 46 and dict(pairs)["CN"] == "CAN"
+    doc = tone_doc(spark, pairs)
+    assert doc["countries"] == [{"countryCode": "CAN", "value": "-1.0"}, {"countryCode": "FRA", "value": "0.5"}]
