@@ -101,7 +101,7 @@ def resume_ingest(
     files = pending.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     numbered = files.select(
         "file_name",
-        (F.lit(last) + F.row_number().over(Window.orderBy("arrived_at", "file_name"))).alias("batch_id"),
+        (F.lit(last) + F.row_number().over(Window.orderBy("arrived_at", "file_name"))).cast("bigint").alias("batch_id"),
     )
     tagged = pending.join(numbered, "file_name")
     accepted = export_files.parse_events(tagged, keep=("batch_id", "file_name", "line_no"))

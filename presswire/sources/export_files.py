@@ -58,19 +58,28 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     return lines.withColumn(_TOKENS, F.split(clean, "\t", -1)).withColumn(_WIDTH, F.size(_TOKENS))
 
 
-def _typed_fields(tokens: Column) -> list[Column]:
+def _typed_fields(tokens: Column, columns: tuple[str, ...] | None = None) -> list[Column]:
     return [
-        CONVERTERS[kind](F.get(tokens, i)).alias(name) for i, (name, kind) in enumerate(EVENT_LAYOUT)
+        CONVERTERS[kind](F.get(tokens, i)).alias(name)
+        for i, (name, kind) in enumerate(EVENT_LAYOUT)
+        if columns is None or name in columns
     ]
 
 
-def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+def parse_events(
+    lines: DataFrame,
+    keep: tuple[str, ...] = ("file_name", "line_no"),
+    columns: tuple[str, ...] | None = None,
+) -> DataFrame:
     """Typed 58-column rows for the lines of exactly 58 fields.
 
     ``keep`` names line-table columns carried in front of the event columns.
+    ``columns`` restricts the event columns built, in layout order; a job
+    that needs a few fields (every micro-batch is planned afresh) then never
+    carries the other conversions through analysis and optimisation.
     """
     tokenized = _with_tokens(lines).where(F.col(_WIDTH) == EVENT_WIDTH)
-    return tokenized.select(*keep, *_typed_fields(F.col(_TOKENS)))
+    return tokenized.select(*keep, *_typed_fields(F.col(_TOKENS), columns))
 
 
 def validate_records(lines: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -28,8 +28,14 @@ def start(
     partition_by: tuple[str, ...] = (),
     available_now: bool = True,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append ``df`` to Parquet files under ``output`` with exactly-once commits."""
+    """Append ``df`` to Parquet files under ``output`` with exactly-once commits.
+
+    ``state_partitions`` sizes the shuffle (and so the state store) of a new
+    query; it is fixed in the checkpoint on the first run, so size it to the
+    state a day's windows hold rather than to the input.
+    """
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -41,12 +47,26 @@ def start(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def run_until_caught_up(df: DataFrame, output: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def run_until_caught_up(
+    df: DataFrame,
+    output: str,
+    checkpoint: str,
+    partition_by: tuple[str, ...] = (),
+    state_partitions: int | None = None,
+) -> None:
     """Process every file available now, one per micro-batch, then stop."""
-    query = start(df, output, checkpoint, partition_by)
+    query = start(df, output, checkpoint, partition_by, state_partitions=state_partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -69,31 +89,31 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def events_on_time(lines: DataFrame, delay_days: int = 0) -> DataFrame:
     """Counted trending rows (code and date added present) not dropped as late."""
-    stamped = W.with_event_time(W.parse_stream(lines), "date_added", delay_days, per_row=True)
+    stamped = W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days, per_row=True)
     return W.drop_late_rows(stamped).select("file_name", "line_no", "event_code", "event_time")
 
 
 def daily_event_counts(lines: DataFrame, delay_days: int = 0) -> DataFrame:
     """Closed daily counts per code (``date, event_code, event_count``)."""
-    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines), "date_added", delay_days))
+    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days))
     return counts.select(F.col("window.start").cast("date").alias("date"), "event_code", "event_count")
 
 
 def daily_top_topics(lines: DataFrame, k: int = 5, delay_days: int = 0) -> DataFrame:
     """Closed days' top ``k`` codes (``date, rank, event_code, event_count``)."""
-    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines), "date_added", delay_days))
+    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days))
     return W.ranked_rows(W.daily_top_codes(counts, k))
 
 
 def trending_topics(lines: DataFrame, event_codes: DataFrame, k: int = 5, delay_days: int = 0) -> DataFrame:
     """Closed days' trending lists (``date, topics``) with labels."""
-    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines), "date_added", delay_days))
+    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days))
     labelled = W.label_counts(counts, event_codes)
     return W.topic_lists(W.daily_top_codes(labelled, k, with_label=True))
 
 
 def _tone_rows(lines: DataFrame, outlets: DataFrame, country_codes: DataFrame, delay_days: int) -> DataFrame:
-    parsed = W.parse_stream(lines)
+    parsed = W.parse_stream(lines, W.TONE_FIELDS)
     enriched = enrich.with_media_country(parsed, outlets, country_codes)
     return W.with_event_time(enriched, "day", delay_days, required=("event_code", "avg_tone", "media_country"))
 
@@ -121,7 +141,7 @@ def deduplicated_daily_counts(lines: DataFrame, delay_days: int = 0) -> DataFram
     re-export or a copied line) is not counted again. The dedup state is
     bounded by the watermark, so it does not grow with the feed.
     """
-    stamped = W.with_event_time(W.parse_stream(lines), "date_added", delay_days)
+    stamped = W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days)
     first_seen = stamped.where(F.col("global_event_id").isNotNull()).dropDuplicatesWithinWatermark(
         ["global_event_id"]
     )

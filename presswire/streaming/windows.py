@@ -24,9 +24,16 @@ from presswire.sources import export_files
 DAY = "1 day"
 
 
-def parse_stream(lines: DataFrame) -> DataFrame:
-    """Accepted typed rows of streamed lines, with ``file_name, arrived_at, line_no``."""
-    return export_files.parse_events(lines, keep=("file_name", "arrived_at", "line_no"))
+TRENDING_FIELDS = ("global_event_id", "event_code", "date_added")
+TONE_FIELDS = ("global_event_id", "day", "event_code", "avg_tone", "source_url")
+
+
+def parse_stream(lines: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Accepted typed rows of streamed lines, with ``file_name, arrived_at, line_no``.
+
+    ``columns`` limits the event fields converted (all 58 by default).
+    """
+    return export_files.parse_events(lines, keep=("file_name", "arrived_at", "line_no"), columns=columns)
 
 
 def watermark_delay(delay_days: int = 0, per_row: bool = False) -> str:
