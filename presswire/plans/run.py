@@ -120,3 +120,37 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def run_dedupe_archive(spark: SparkSession, archive_root: str) -> int:
+    """Compact the archive's current version to one row per id; returns the new version."""
+    from presswire.operators.archive import dedupe_event_archive
+    from presswire.sinks import versioned
+
+    use_utc(spark)
+    current = versioned.read_current(spark, archive_root)
+    if current is None:
+        raise FileNotFoundError(f"no committed archive version under {archive_root}")
+    return versioned.replace_table(dedupe_event_archive(current), archive_root)
+
+
+def run_merge_updates(spark: SparkSession, archive_root: str, lines: DataFrame) -> int:
+    """Upsert the accepted ``lines`` into the archive as a new committed version."""
+    from presswire.operators.archive import merge_event_updates
+    from presswire.sinks import versioned
+
+    use_utc(spark)
+    current = versioned.read_current(spark, archive_root)
+    if current is None:
+        raise FileNotFoundError(f"no committed archive version under {archive_root}")
+    parsed = export_files.parse_events(lines, keep=("arrived_at", "file_name", "line_no"))
+    return versioned.replace_table(merge_event_updates(current, parsed), archive_root)
+
+
+def run_store_migration(spark: SparkSession, store_documents: DataFrame, endpoint: str, transport=None) -> DataFrame:
+    """Move every (collection, date) to its date-keyed document and delete legacy copies."""
+    from presswire.operators.store import dedupe_store_documents
+
+    survivors = materialize(dedupe_store_documents(store_documents))
+    docstore.migrate_to_dated_ids(survivors, store_documents, endpoint, transport or docstore.HttpTransport)
+    return survivors

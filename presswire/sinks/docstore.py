@@ -67,17 +67,21 @@ class DocumentStoreClient:
         if status not in (201, 202, 412):
             raise StoreError(f"creating collection {collection}: HTTP {status} {body[:200]!r}")
 
-    def current_revisions(self, collection: str, ids: list[str]) -> dict[str, str]:
+    def current_state(self, collection: str, ids: list[str]) -> dict[str, tuple[str, bool]]:
+        """Current ``(rev, deleted)`` of each id the store knows, live or deleted."""
         payload = json.dumps({"keys": ids}).encode("utf-8")
         status, body = self.transport.request("POST", self._url(collection, "/_all_docs"), payload)
         if status != 200:
             raise StoreError(f"reading revisions of {collection}: HTTP {status} {body[:200]!r}")
-        revs = {}
+        state = {}
         for row in json.loads(body.decode("utf-8")).get("rows", []):
             value = row.get("value") or {}
             if "rev" in value:
-                revs[row["key"]] = value["rev"]
-        return revs
+                state[row["key"]] = (value["rev"], bool(value.get("deleted")))
+        return state
+
+    def current_revisions(self, collection: str, ids: list[str]) -> dict[str, str]:
+        return {k: rev for k, (rev, _) in self.current_state(collection, ids).items()}
 
     def bulk_upsert(self, collection: str, docs: list[dict]) -> list[dict]:
         payload = json.dumps({"docs": docs}, ensure_ascii=False).encode("utf-8")
@@ -136,3 +140,69 @@ def publish_documents(
     """
     rows = docs.select("collection", "doc_id", "document").repartition(F.col("collection"))
     rows.foreachPartition(lambda part: publish_partition(part, endpoint, transport_factory, batch_size))
+
+
+def _apply_migration(rows: Iterable, endpoint: str, transport_factory: Callable[[], object], batch_size: int) -> None:
+    client = DocumentStoreClient(endpoint, transport_factory())
+    pending: dict[str, list[dict]] = {}
+
+    def flush(collection: str, docs: list[dict]) -> None:
+        state = client.current_state(collection, [d["_id"] for d in docs])
+        ready = []
+        for d in docs:
+            rev, deleted = state.get(d["_id"], (None, True))
+            if d.get("_deleted"):
+                if deleted:
+                    continue
+                d["_rev"] = rev
+            elif rev is not None:
+                d["_rev"] = rev
+            ready.append(d)
+        if ready:
+            client.bulk_upsert(collection, ready)
+
+    for row in rows:
+        if row["action"] == "delete":
+            doc = {"_id": row["doc_id"], "_deleted": True}
+        else:
+            doc = {"_id": row["doc_id"], **json.loads(row["body"])}
+        batch = pending.setdefault(row["collection"], [])
+        batch.append(doc)
+        if len(batch) >= batch_size:
+            flush(row["collection"], batch)
+            pending[row["collection"]] = []
+    for collection, batch in pending.items():
+        if batch:
+            flush(collection, batch)
+
+
+def migrate_to_dated_ids(
+    survivors: DataFrame,
+    store_documents: DataFrame,
+    endpoint: str,
+    transport_factory: Callable[[], object] = HttpTransport,
+    batch_size: int = 500,
+) -> None:
+    """Write each survivor under ``_id`` = its date and delete the other live copies.
+
+    ``survivors`` has ``collection, date, doc_id, rev, body`` (one per
+    collection and date); ``store_documents`` is the store's inventory. Copies
+    of a (collection, date) whose id is not the date are deleted at their
+    current revision (read from the store, so a replay skips copies already
+    gone); the date-keyed document is upserted with the survivor's body.
+    """
+    from presswire.operators.store import body_date
+
+    live = store_documents.where(~F.col("deleted")).select(
+        "collection", "doc_id", "rev", body_date(F.col("body")).alias("date")
+    )
+    deletes = (
+        live.join(survivors.select("collection", "date"), ["collection", "date"], "left_semi")
+        .where(F.col("doc_id") != F.col("date"))
+        .select("collection", "doc_id", "rev", F.lit(None).cast("string").alias("body"), F.lit("delete").alias("action"))
+    )
+    writes = survivors.select(
+        "collection", F.col("date").alias("doc_id"), F.lit(None).cast("string").alias("rev"), "body", F.lit("write").alias("action")
+    )
+    actions = writes.unionByName(deletes).repartition(F.col("collection"))
+    actions.foreachPartition(lambda part: _apply_migration(part, endpoint, transport_factory, batch_size))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from presswire.operators import documents, enrich
 from presswire.schema import EVENT_COLUMNS
@@ -64,12 +64,75 @@ def run_until_caught_up(
     checkpoint: str,
     partition_by: tuple[str, ...] = (),
     state_partitions: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Process every file available now, one per micro-batch, then stop."""
     query = start(df, output, checkpoint, partition_by, state_partitions=state_partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return query
+
+
+class LateRowCounter(StreamingQueryListener):
+    """Counts rows each query's stateful operators dropped as late, over all its micro-batches.
+
+    Register it with ``spark.streams.addListener`` before starting the query;
+    ``dropped(query_id)`` is the running total from the progress reports.
+    """
+
+    def __init__(self):
+        self._dropped: dict[str, int] = {}
+        self._batches: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self._dropped.setdefault(str(event.id), 0)
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        key = str(progress.id)
+        late = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        self._dropped[key] = self._dropped.get(key, 0) + late
+        self._batches[key] = self._batches.get(key, 0) + 1
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def dropped(self, query_id) -> int:
+        return self._dropped.get(str(query_id), 0)
+
+    def batches(self, query_id) -> int:
+        return self._batches.get(str(query_id), 0)
+
+
+def publish_closed_documents(
+    documents_stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    endpoint: str,
+    transport_factory=None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Upsert each closed day's documents into the store as its micro-batch commits.
+
+    ``documents_stream`` has ``collection, doc_id, document``. Each batch is
+    also written to ``output/batch_id=<n>`` (overwritten on a replay), then
+    upserted; upserts by date-keyed id make a replayed batch harmless, so the
+    store ends with one document per collection and date.
+    """
+    from presswire.sinks import docstore
+
+    factory = transport_factory or docstore.HttpTransport
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        docstore.publish_documents(batch, endpoint, factory)
+
+    writer = documents_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def event_file_lines(lines: DataFrame) -> DataFrame:

@@ -44,13 +44,17 @@ class FileStoreTransport:
                 rows = []
                 for key in payload["keys"]:
                     doc = self._read(collection, key)
-                    rows.append({"key": key, "id": key, "value": {"rev": doc["_rev"]}} if doc else {"key": key, "error": "not_found"})
+                    if doc:
+                        value = {"rev": doc["_rev"], **({"deleted": True} if doc.get("_deleted") else {})}
+                        rows.append({"key": key, "id": key, "value": value})
+                    else:
+                        rows.append({"key": key, "error": "not_found"})
                 return 200, json.dumps({"rows": rows}).encode("utf-8")
             if path[-1] == "_bulk_docs":
                 results = []
                 for doc in payload["docs"]:
                     current = self._read(collection, doc["_id"])
-                    if current and doc.get("_rev") != current["_rev"]:
+                    if current and not current.get("_deleted") and doc.get("_rev") != current["_rev"]:
                         results.append({"id": doc["_id"], "error": "conflict"})
                         continue
                     generation = int(current["_rev"].split("-")[0]) + 1 if current else 1
@@ -88,5 +92,6 @@ class FileStoreTransport:
             for name in os.listdir(d):
                 with open(os.path.join(d, name), encoding="utf-8") as fh:
                     doc = json.load(fh)
-                found[(collection, doc["_id"])] = doc
+                if not doc.get("_deleted"):
+                    found[(collection, doc["_id"])] = doc
         return found

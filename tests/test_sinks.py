@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from fake_store import FileStoreTransport
 from presswire.plans import jobs, run
@@ -97,3 +98,37 @@ def test_versioned_table_replaces_atomically(spark, scratch_dir):
     # An uncommitted folder (a crashed writer) is never read.
     spark.range(100).write.parquet(versioned.version_path(root, 3))
     assert versioned.current_version(spark, root) == 2
+
+
+def test_store_migration_keeps_one_dated_document(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    transport = FileStoreTransport(store)
+    # Made-up legacy store contents: two random-id copies and one dated copy of the same day.
+    seed = [
+        ("trending_topics", "a1", '{"date":"2017-03-01","topics":[{"value":"old","score":1}]}'),
+        ("trending_topics", "b2", '{"date":"2017-03-01","topics":[{"value":"new","score":2}]}'),
+        ("trending_topics", "2017-03-02", '{"date":"2017-03-02","topics":[]}'),
+    ]
+    docstore.publish_documents(docs_df(spark, seed), "http://store.invalid", factory(store))
+    revs = {d: doc["_rev"] for (c, d), doc in transport.documents().items()}
+    inventory = spark.createDataFrame(
+        [
+            ("trending_topics", "a1", revs["a1"], seed[0][2], False, "2017-03-02 00:00:00"),
+            ("trending_topics", "b2", revs["b2"], seed[1][2], False, "2017-03-03 00:00:00"),
+            ("trending_topics", "2017-03-02", revs["2017-03-02"], seed[2][2], False, "2017-03-03 00:00:00"),
+        ],
+        "collection string, doc_id string, rev string, body string, deleted boolean, updated_at string",
+    ).withColumn("updated_at", F.to_timestamp("updated_at"))
+    for _ in range(2):
+        survivors = run.run_store_migration(spark, inventory, "http://store.invalid", factory(store))
+    docs = transport.documents()
+    assert set(docs) == {("trending_topics", "2017-03-01"), ("trending_topics", "2017-03-02")}
+    assert docs[("trending_topics", "2017-03-01")]["topics"][0]["value"] == "new"
+    assert survivors.count() == 2
+
+
+def test_missing_domain_file_fails(spark, scratch_dir):
+    from presswire.sources.domains import read_domain_file
+
+    with pytest.raises(Exception):
+        read_domain_file(spark, f"{scratch_dir}/no-such-file.csv").collect()
