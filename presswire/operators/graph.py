@@ -80,17 +80,19 @@ def actor_links(events: DataFrame) -> DataFrame:
     return pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` where the component is its smallest node.
 
     Each round every node takes the smallest label among its neighbours, then
     jumps to its label's own label (pointer jumping), so labels travel
-    along paths at doubling speed. Rounds stop when no label changes.
+    along paths at doubling speed. Labels only decrease, so the rounds stop,
+    when no label changes, after a number of rounds logarithmic in the
+    component diameter rather than linear in it.
     """
     labels = materialize(
         links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
     )
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (
             links.join(labels.withColumnRenamed("node", "b"), "b")
             .groupBy(F.col("a").alias("node"))
