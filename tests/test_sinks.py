@@ -132,3 +132,26 @@ def test_missing_domain_file_fails(spark, scratch_dir):
 
     with pytest.raises(Exception):
         read_domain_file(spark, f"{scratch_dir}/no-such-file.csv").collect()
+
+
+def test_command_line_jobs_on_raw_files(spark, small_folder, scratch_dir):
+    import os
+
+    lines = spark.read.parquet(f"{small_folder}/event_lines.parquet").orderBy("file_name", "line_no").collect()
+    exports = f"{scratch_dir}/exports"
+    os.makedirs(exports)
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for i, (_, texts) in enumerate(sorted(by_file.items())):
+        with open(f"{exports}/export-{i}.tsv", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(texts) + "\n")
+    run.main(["trending", "--input", exports, "--event-codes", f"{small_folder}/event_codes.parquet",
+              "--json-out", f"{scratch_dir}/json", "--quarantine", f"{scratch_dir}/rejects"])
+    docs = jsonlines.read_json_lines(spark, f"{scratch_dir}/json")
+    expected = jobs.trending_topics(spark, small_folder)
+    assert docs.count() == expected.count()
+    run.main(["ingest", "--input", exports, "--table", f"{scratch_dir}/typed", "--quarantine", f"{scratch_dir}/q2"])
+    typed = spark.read.parquet(f"{scratch_dir}/typed")
+    rejects = spark.read.parquet(f"{scratch_dir}/q2")
+    assert typed.count() + rejects.count() == len(lines)
