@@ -60,3 +60,11 @@ def test_no_python_in_the_hot_paths(spark, small_folder):
 def test_counts_are_partially_aggregated(spark, small_folder):
     plan = _plan(topics.daily_event_counts(spark, small_folder))
     assert "partial_count" in plan
+
+
+def test_url_estimates_within_five_percent(spark, odd_folder):
+    events = tables.event_records(spark, odd_folder).where("date_added is not null and event_code is not null")
+    exact = events.groupBy(F.col("date_added").alias("date"), "event_code").agg(F.count_distinct("source_url").alias("exact"))
+    joined = exact.join(tone.approx_distinct_urls_daily(spark, odd_folder), ["date", "event_code"]).collect()
+    assert len(joined) == exact.count()
+    assert all(abs(r["urls_estimate"] - r["exact"]) <= 0.05 * r["exact"] for r in joined)
