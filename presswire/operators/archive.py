@@ -32,7 +32,7 @@ def dedupe_event_archive(archive: DataFrame) -> DataFrame:
     return _pick_latest(archive, keys)
 
 
-def merge_event_updates(archive: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+def merge_event_updates(archive: DataFrame, parsed_lines: DataFrame, archive_is_compact: bool = False) -> DataFrame:
     """Upsert parsed export lines into the archive; one current row per id.
 
     ``parsed_lines`` carries ``arrived_at, file_name, line_no`` and the 58 event
@@ -40,7 +40,18 @@ def merge_event_updates(archive: DataFrame, parsed_lines: DataFrame) -> DataFram
     row, the latest line (arrived_at, file_name, line_no) beats other lines and
     the archive row with most mentions, then articles, beats other archive rows.
     Merging the output again with the same lines changes nothing.
+
+    With ``archive_is_compact`` (already one row per id, as every committed
+    compaction is), archive rows whose id no line carries pass through an
+    anti-join untouched, and only the ids the lines touch are re-decided, so
+    an incremental merge shuffles the new lines' ids rather than re-ranking
+    the whole archive.
     """
+    if archive_is_compact:
+        touched = parsed_lines.where(F.col("global_event_id").isNotNull()).select("global_event_id").distinct()
+        untouched = archive.join(touched, "global_event_id", "left_anti").select(*EVENT_COLUMNS)
+        affected = archive.join(touched, "global_event_id", "left_semi")
+        return untouched.unionByName(merge_event_updates(affected, parsed_lines))
     null_ts = F.lit(None).cast("timestamp")
     null_str = F.lit(None).cast("string")
     null_long = F.lit(None).cast("bigint")

@@ -135,7 +135,11 @@ def run_dedupe_archive(spark: SparkSession, archive_root: str) -> int:
 
 
 def run_merge_updates(spark: SparkSession, archive_root: str, lines: DataFrame) -> int:
-    """Upsert the accepted ``lines`` into the archive as a new committed version."""
+    """Upsert the accepted ``lines`` into the archive as a new committed version.
+
+    Committed versions hold one row per id, so only the ids the lines carry
+    are re-decided.
+    """
     from presswire.operators.archive import merge_event_updates
     from presswire.sinks import versioned
 
@@ -144,7 +148,7 @@ def run_merge_updates(spark: SparkSession, archive_root: str, lines: DataFrame)
     if current is None:
         raise FileNotFoundError(f"no committed archive version under {archive_root}")
     parsed = export_files.parse_events(lines, keep=("arrived_at", "file_name", "line_no"))
-    return versioned.replace_table(merge_event_updates(current, parsed), archive_root)
+    return versioned.replace_table(merge_event_updates(current, parsed, archive_is_compact=True), archive_root)
 
 
 def run_store_migration(spark: SparkSession, store_documents: DataFrame, endpoint: str, transport=None) -> DataFrame:

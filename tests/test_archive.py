@@ -81,3 +81,28 @@ def test_resume_ingest_loads_each_pending_file_once(spark, small_folder, scratch
     log = spark.read.parquet(commits_path)
     pending_files = expected.select("file_name").distinct().count()
     assert log.count() == tables.ingest_commits(spark, small_folder).count() + pending_files
+
+
+def test_incremental_merge_on_a_compact_archive_equals_the_full_merge(spark, odd_folder):
+    compact = archive.dedupe_event_archive(tables.event_records(spark, odd_folder))
+    parsed = ingest.accepted_with_arrival(tables.event_lines(spark, odd_folder))
+    full = archive.merge_event_updates(compact, parsed)
+    incremental = archive.merge_event_updates(compact, parsed, archive_is_compact=True)
+    keys = ["global_event_id", "date_added", "num_mentions", "num_articles"]
+    assert incremental.count() == full.count() == incremental.select("global_event_id").distinct().count()
+    assert incremental.select(*keys).exceptAll(full.select(*keys)).count() == 0
+
+
+def test_versioned_merge_and_compaction_jobs(spark, small_folder, scratch_dir):
+    from presswire.plans import run
+    from presswire.sinks import versioned
+
+    root = f"{scratch_dir}/archive"
+    versioned.replace_table(tables.event_records(spark, small_folder), root)
+    assert run.run_dedupe_archive(spark, root) == 2
+    assert run.run_merge_updates(spark, root, tables.event_lines(spark, small_folder)) == 3
+    merged = versioned.read_current(spark, root)
+    expected = ingest.merge_event_updates(spark, small_folder)
+    assert merged.count() == expected.count()
+    keys = ["global_event_id", "date_added"]
+    assert merged.select(*keys).exceptAll(expected.select(*keys)).count() == 0
