@@ -41,19 +41,29 @@ def join_domain_country(events: DataFrame, domain_countries: DataFrame) -> DataF
     return with_domain.join(domain_countries.select("domain", "alpha2"), "domain", "left")
 
 
-def with_media_country(
-    events: DataFrame, domain_countries: DataFrame, country_codes: DataFrame
-) -> DataFrame:
-    """All input columns plus ``media_country``, the outlet's three-letter country.
+def outlet_countries(domain_countries: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """``domain, media_country``: each mapped outlet's three-letter country (null if unknown)."""
+    return recode_countries(domain_countries, country_codes).select(
+        "domain", F.col("alpha3").alias("media_country")
+    )
+
+
+def attach_media_country(events: DataFrame, outlets: DataFrame) -> DataFrame:
+    """All input columns plus ``media_country`` from an ``outlet_countries`` table.
 
-    The row count is kept. Helper columns (host, domain) are dropped again.
+    The row count is kept; the helper domain column is dropped again.
     """
-    outlets = recode_countries(domain_countries, country_codes).select(
-        F.col("domain").alias("_domain"), F.col("alpha3").alias("media_country")
-    )
     cols = events.columns
+    lookup = outlets.select(F.col("domain").alias("_domain"), "media_country")
     with_domain = events.withColumn("_domain", outlet_domain(source_host(F.col("source_url"))))
-    return with_domain.join(outlets, "_domain", "left").select(*cols, "media_country")
+    return with_domain.join(lookup, "_domain", "left").select(*cols, "media_country")
+
+
+def with_media_country(
+    events: DataFrame, domain_countries: DataFrame, country_codes: DataFrame
+) -> DataFrame:
+    """All input columns plus ``media_country``, the outlet's three-letter country."""
+    return attach_media_country(events, outlet_countries(domain_countries, country_codes))
 
 
 def label_event_codes(events: DataFrame, event_codes: DataFrame) -> DataFrame:

@@ -168,16 +168,27 @@ def daily_top_topics(lines: DataFrame, k: int = 5, delay_days: int = 0) -> DataF
     return W.ranked_rows(W.daily_top_codes(counts, k))
 
 
+def static_dimension(df: DataFrame) -> DataFrame:
+    """Keep a bounded lookup table in memory for a long-running stream.
+
+    A stream-static join re-runs the static side's plan in every micro-batch;
+    caching reads the table (and derives it, for the outlet lookup) once. The
+    cached copy is what the stream uses until it is restarted.
+    """
+    return df.cache()
+
+
 def trending_topics(lines: DataFrame, event_codes: DataFrame, k: int = 5, delay_days: int = 0) -> DataFrame:
     """Closed days' trending lists (``date, topics``) with labels."""
     counts = W.daily_counts(W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days))
-    labelled = W.label_counts(counts, event_codes)
+    labelled = W.label_counts(counts, static_dimension(event_codes.select("event_code", "label")))
     return W.topic_lists(W.daily_top_codes(labelled, k, with_label=True))
 
 
 def _tone_rows(lines: DataFrame, outlets: DataFrame, country_codes: DataFrame, delay_days: int) -> DataFrame:
     parsed = W.parse_stream(lines, W.TONE_FIELDS)
-    enriched = enrich.with_media_country(parsed, outlets, country_codes)
+    known = static_dimension(enrich.outlet_countries(outlets, country_codes))
+    enriched = enrich.attach_media_country(parsed, known)
     return W.with_event_time(enriched, "day", delay_days, required=("event_code", "avg_tone", "media_country"))
 
 
