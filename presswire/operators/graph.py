@@ -60,15 +60,19 @@ def pagerank(weighted: DataFrame, damping: float = DAMPING, doublings: int = 8)
             .groupBy("j")
             .agg(F.sum(F.col("yv") * F.col("v")).alias("mv"))
         )
+        previous_y = y
         y = materialize(
             y.join(moved, "j", "left").select("j", (F.col("v") + F.coalesce(F.col("mv"), F.lit(0.0))).alias("v"))
         )
+        previous_y.unpersist()
         if step + 1 < doublings:
             left = matrix.select("i", F.col("j").alias("k"), F.col("v").alias("a"))
             right = matrix.select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
+            previous_matrix = matrix
             matrix = materialize(
                 left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
             )
+            previous_matrix.unpersist()
     total = y.agg(F.sum("v")).first()[0]
     return y.select(F.col("j").alias("node"), (F.col("v") / F.lit(total)).alias("rank"))
 
@@ -109,7 +113,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         )
+        done = changed.isEmpty()
+        labels.unpersist()
         labels = jumped
-        if changed.isEmpty():
+        if done:
             break
     return labels.select(F.col("node"), F.col("label").alias("component"))

@@ -93,7 +93,6 @@ def resume_ingest(
     from pyspark.sql import Window
 
     use_utc(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     commits = spark.read.parquet(commit_log)
     last = commits.agg(F.max("batch_id")).first()[0] or 0
     pending = pending_lines(lines, commits)
@@ -105,9 +104,13 @@ def resume_ingest(
     )
     tagged = pending.join(numbered, "file_name")
     accepted = export_files.parse_events(tagged, keep=("batch_id", "file_name", "line_no"))
-    accepted.write.mode("overwrite").partitionBy("batch_id", "date_added").parquet(table)
+    accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_id", "date_added"
+    ).parquet(table)
     rejected = export_files.validate_records(tagged, keep=("batch_id",))
-    rejected.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine)
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+        quarantine
+    )
     entries = numbered.select("batch_id", "file_name", F.current_timestamp().alias("committed_at"))
     entries.write.mode("append").parquet(commit_log)
     done = numbered.select("batch_id")

@@ -60,10 +60,14 @@ def materialize(df):
     """Compute ``df`` once for several consumers.
 
     With a checkpoint folder configured the result is checkpointed there, which
-    also cuts its lineage; otherwise it is persisted (recomputed from lineage if
-    an executor holding it is lost).
+    also cuts its lineage; otherwise it is persisted and computed now
+    (recomputed from lineage if an executor holding it is lost). Either way the
+    result is complete when this returns, so inputs cached for it can be
+    released.
     """
     if has_checkpoint_dir(df.sparkSession):
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
-    return df.persist()
+    df = df.persist()
+    df.count()
+    return df
