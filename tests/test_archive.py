@@ -106,3 +106,29 @@ def test_versioned_merge_and_compaction_jobs(spark, small_folder, scratch_dir):
     assert merged.count() == expected.count()
     keys = ["global_event_id", "date_added"]
     assert merged.select(*keys).exceptAll(expected.select(*keys)).count() == 0
+
+
+def test_resume_after_a_crash_before_the_commit_entries(spark, small_folder, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    commits_path = f"{scratch_dir}/commits"
+    tables.ingest_commits(spark, small_folder).write.parquet(commits_path)
+    lines = tables.event_lines(spark, small_folder)
+    original = DataFrameWriter.parquet
+
+    def crash_on_commit(self, path, *args, **kwargs):
+        if path == commits_path:
+            raise RuntimeError("simulated stop before the commit entries")
+        return original(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", crash_on_commit)
+    try:
+        ingest.resume_ingest(spark, lines, commits_path, f"{scratch_dir}/typed", f"{scratch_dir}/q")
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(DataFrameWriter, "parquet", original)
+    rows = ingest.resume_ingest(spark, lines, commits_path, f"{scratch_dir}/typed", f"{scratch_dir}/q")
+    expected = export_files.parse_events(ingest.pending_lines(lines, tables.ingest_commits(spark, small_folder)))
+    typed = spark.read.parquet(f"{scratch_dir}/typed")
+    assert typed.count() == expected.count() == rows.count()
+    assert typed.select("file_name", "line_no").distinct().count() == typed.count()
