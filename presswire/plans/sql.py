@@ -274,9 +274,13 @@ GROUP BY ALL"""
 MALFORMED_URL_REPORT = f"""SELECT source_url, count(*) AS event_count FROM event_records
 WHERE {_host('source_url')} IS NULL GROUP BY source_url"""
 
+# Rows still tied on every preference key are told apart by the whole row, largest first.
+_ROW_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in EVENT_COLUMNS)
+
 DEDUPE_EVENT_ARCHIVE = f"""SELECT {_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY global_event_id
-    ORDER BY date_added DESC NULLS LAST, num_mentions DESC NULLS LAST, num_articles DESC NULLS LAST) AS rn
+    ORDER BY date_added DESC NULLS LAST, num_mentions DESC NULLS LAST, num_articles DESC NULLS LAST,
+             {_ROW_ORDER}) AS rn
   FROM event_records) WHERE rn = 1"""
 
 DUPLICATE_EVENT_REPORT = f"""SELECT global_event_id, count(*) AS copies,
@@ -285,13 +289,15 @@ FROM event_records GROUP BY global_event_id HAVING count(*) > 1"""
 
 MERGE_EVENT_UPDATES = f"""SELECT {_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY global_event_id
-    ORDER BY date_added DESC NULLS LAST, is_line DESC, arrived_at DESC, file_name DESC, line_no DESC,
-             num_mentions DESC NULLS LAST, num_articles DESC NULLS LAST) AS rn
+    ORDER BY date_added DESC NULLS LAST, is_line DESC, arrived_at DESC NULLS LAST, file_name DESC NULLS LAST,
+             line_no DESC NULLS LAST, mentions_a DESC NULLS LAST, articles_a DESC NULLS LAST, {_ROW_ORDER}) AS rn
   FROM (
-    SELECT {_COLS}, 0 AS is_line, NULL::TIMESTAMPTZ AS arrived_at, NULL AS file_name, NULL::BIGINT AS line_no
+    SELECT {_COLS}, 0 AS is_line, NULL::TIMESTAMPTZ AS arrived_at, NULL AS file_name, NULL::BIGINT AS line_no,
+           num_mentions AS mentions_a, num_articles AS articles_a
       FROM event_records
     UNION ALL
-    SELECT {_COLS}, 1, arrived_at, file_name, line_no FROM ({_PARSED}) WHERE global_event_id IS NOT NULL))
+    SELECT {_COLS}, 1, arrived_at, file_name, line_no, NULL, NULL
+      FROM ({_PARSED}) WHERE global_event_id IS NOT NULL))
 WHERE rn = 1"""
 
 _BODY_DATE = "CASE WHEN json_valid(body) AND json_type(body, '$.date') = 'VARCHAR' THEN body ->> '$.date' END"
