@@ -135,3 +135,17 @@ def approx_distinct_outlets_daily(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_distinct_urls_daily(spark: SparkSession, folder: str) -> DataFrame:
     return outlets.approx_distinct_urls_daily(_events(spark, folder))
+
+
+def daily_country_tone_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily country tone with the original fixed two-to-three-letter recoding.
+
+    For comparing with documents produced before the country table became a
+    parameter: several outlet countries land on non-ISO codes and some pairs
+    pool (for example CN and CA both become CAN).
+    """
+    from presswire.sources.dimensions import legacy_country_codes
+
+    events = _events(spark, folder)
+    enriched = enrich.with_media_country(events, load_domain_countries(spark, folder), legacy_country_codes(spark))
+    return TN.daily_country_tone(TN.tone_observations(enriched))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from presswire.operators import documents, enrich
 from presswire.operators import tone as TN
 from presswire.operators import topics as T
@@ -123,3 +125,18 @@ def test_legacy_recoding_pools_canada_and_china(spark):
     assert len(pairs) == 46 and dict(pairs)["CN"] == "CAN"
     doc = tone_doc(spark, pairs)
     assert doc["countries"] == [{"countryCode": "CAN", "value": "-1.0"}, {"countryCode": "FRA", "value": "0.5"}]
+
+
+def test_legacy_daily_tone_pools_into_legacy_codes(spark, small_folder):
+    from presswire.plans import tone as tone_plans
+    from presswire.sources import tables
+    from presswire.sources.dimensions import LEGACY_COUNTRY_PAIRS
+
+    pairs = dict(p.split(":") for p in LEGACY_COUNTRY_PAIRS.split())
+    legacy = tone_plans.daily_country_tone_legacy(spark, small_folder)
+    codes = {r["media_country"] for r in legacy.select("media_country").distinct().collect()}
+    assert codes <= set(pairs.values())
+    events = tables.event_records(spark, small_folder).where("day is not null and event_code is not null and avg_tone is not null")
+    with_alpha2 = enrich.join_domain_country(events, tone_plans.load_domain_countries(spark, small_folder))
+    expected = with_alpha2.where(F.col("alpha2").isin(list(pairs))).count()
+    assert legacy.agg(F.sum("event_count")).first()[0] == expected
