@@ -21,6 +21,9 @@ from presswire.sources import export_files
 from presswire.streaming import windows as W
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(
     df: DataFrame,
     output: str,
@@ -29,12 +32,15 @@ def start(
     available_now: bool = True,
     name: str | None = None,
     state_partitions: int | None = None,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Append ``df`` to Parquet files under ``output`` with exactly-once commits.
 
     ``state_partitions`` sizes the shuffle (and so the state store) of a new
     query; it is fixed in the checkpoint on the first run, so size it to the
-    state a day's windows hold rather than to the input.
+    state a day's windows hold rather than to the input. ``rocksdb_state``
+    keeps window state in RocksDB (off the JVM heap, incremental commits)
+    instead of the default in-memory map; it too is fixed by the first run.
     """
     writer = (
         df.writeStream.format("parquet")
@@ -47,15 +53,23 @@ def start(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    if state_partitions is None:
-        return writer.start()
+    overrides = {}
+    if state_partitions is not None:
+        overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if rocksdb_state:
+        overrides["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf = df.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    previous = {key: conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        conf.set(key, value)
     try:
         return writer.start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def run_until_caught_up(
