@@ -317,10 +317,21 @@ WHERE rn = 1"""
 _LINE_OCC = f"""SELECT event_code, date_added AS date FROM ({_PARSED})
   WHERE event_code IS NOT NULL AND date_added IS NOT NULL"""
 
-TRENDING_TOPICS = f"""SELECT date, list({{'value': event_code || ' - ' || coalesce(label, 'null'), 'score': n}}
-  ORDER BY rank) AS topics FROM (
-  SELECT r.*, c.label FROM (
+_LINE_RANKED = f"""SELECT r.*, c.label FROM (
     SELECT date, event_code, n, row_number() OVER (PARTITION BY date ORDER BY n DESC, event_code) AS rank
     FROM (SELECT date, event_code, count(*) AS n FROM ({_LINE_OCC}) GROUP BY ALL)) r
-  LEFT JOIN event_codes c ON c.event_code = r.event_code WHERE r.rank <= 5)
+  LEFT JOIN event_codes c ON c.event_code = r.event_code WHERE r.rank <= 5"""
+
+TRENDING_TOPICS = f"""SELECT date, list({{'value': event_code || ' - ' || coalesce(label, 'null'), 'score': n}}
+  ORDER BY rank) AS topics FROM ({_LINE_RANKED})
 GROUP BY date"""
+
+WRITE_DOCUMENTS = f"""WITH docs AS (
+  SELECT strftime(date, '%Y-%m-%d') AS doc_id, CAST(json_object('date', strftime(date, '%Y-%m-%d'), 'topics',
+      list(json_object('value', event_code || ' - ' || coalesce(label, 'null'), 'score', n) ORDER BY rank)) AS VARCHAR) AS body
+  FROM ({_LINE_RANKED}) GROUP BY date),
+stored AS (
+  SELECT doc_id, max(TRY_CAST(split_part(rev, '-', 1) AS INTEGER)) AS gen FROM store_documents
+  WHERE collection = 'trending_topics' GROUP BY doc_id)
+SELECT 'trending_topics' AS collection, d.doc_id, CAST(coalesce(s.gen, 0) + 1 AS INTEGER) AS generation, d.body
+FROM docs d LEFT JOIN stored s ON s.doc_id = d.doc_id"""
