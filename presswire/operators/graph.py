@@ -24,7 +24,7 @@ def country_interactions(events: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(weighted: DataFrame, damping: float = DAMPING, doublings: int = 8) -> DataFrame:
+def pagerank(weighted: DataFrame, damping: float = DAMPING, doublings: int = 7) -> DataFrame:
     """PageRank (``node, rank``) of a weighted directed graph with uniform teleport.
 
     ``weighted`` is ``src, dst, w`` aggregated per pair; self-pairs only make
