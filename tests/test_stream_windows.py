@@ -62,3 +62,20 @@ def test_rows_on_time_keep_the_same_rule(spark, scratch_dir):
     kept = sorted((r["file_name"], r["event_code"]) for r in spark.read.parquet(out).collect())
     all_rows = sorted((f"file{n}", code) for n, rows in enumerate(FILES) for _, code in rows)
     assert kept == [row for row in all_rows if row != ("file3", "late2")]
+
+
+def test_stream_ingest_lands_accepted_rows_and_rejects(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    stage(spark, landing)
+    broken = f"{landing}/seq=9"
+    # A made-up short line lands in its own file after the others.
+    spark.createDataFrame(
+        [("file9", dt.datetime(2017, 3, 11), 1, "1\t20170301")], "file_name string, arrived_at timestamp, line_no bigint, line string"
+    ).coalesce(1).write.parquet(broken)
+    table, quarantine = f"{scratch_dir}/typed", f"{scratch_dir}/quarantine"
+    jobs.ingest(spark, read_line_stream(spark, landing), table, quarantine, f"{scratch_dir}/ck")
+    typed = spark.read.parquet(table)
+    assert typed.count() == sum(len(rows) for rows in FILES)
+    assert "date_added" in typed.columns
+    rejects = [(r["file_name"], r["width"]) for r in spark.read.parquet(quarantine).collect()]
+    assert rejects == [("file9", 2)]
