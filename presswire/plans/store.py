@@ -15,12 +15,15 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_document_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Live, deleted and legacy-id documents per collection and date, with the top revision."""
     return store.store_document_audit(_docs(spark, folder))
 
 
 def dedupe_store_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The surviving live document per collection and date among legacy copies."""
     return store.dedupe_store_documents(_docs(spark, folder))
 
 
 def repair_document_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies saved as UTF-8 misread as Windows-1252, with the repaired text."""
     return store.repair_document_encoding(_docs(spark, folder))

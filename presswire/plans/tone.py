@@ -38,6 +38,7 @@ def events_with_media_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_media_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with all its columns plus the outlet's three-letter country."""
     return events_with_media_country(spark, folder)
 
 
@@ -86,18 +87,22 @@ def country_tone_trailing_7d(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_country_tone(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean tone per outlet country, by the month of the event day."""
     return TN.monthly_country_tone(tone_observations(spark, folder))
 
 
 def tone_by_root_and_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean tone per two-digit code family and outlet country."""
     return TN.tone_by_root_and_country(tone_observations(spark, folder))
 
 
 def media_country_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outlet country's share of a day's events with a known outlet country."""
     return TN.media_country_share(events_with_media_country(spark, folder))
 
 
 def cross_border_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts of outlet country by event-location country."""
     return TN.cross_border_coverage(events_with_media_country(spark, folder))
 
 
@@ -115,24 +120,29 @@ def daily_top_topics_by_media_country(spark: SparkSession, folder: str, k: int =
 
 
 def unmapped_domain_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlet domains whose events get no country, with the reason and volume."""
     return quality.unmapped_domain_report(
         _events(spark, folder), load_domain_countries(spark, folder), tables.country_codes(spark, folder)
     )
 
 
 def outlet_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet domain and day added: events, mentions and mean tone."""
     return outlets.outlet_daily_volume(_events(spark, folder))
 
 
 def source_diversity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day added and code: events and distinct outlet domains."""
     return outlets.source_diversity_daily(_events(spark, folder))
 
 
 def approx_distinct_outlets_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct outlet domains per day added (HLL sketch)."""
     return outlets.approx_distinct_outlets_daily(_events(spark, folder))
 
 
 def approx_distinct_urls_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct source URLs per day added and code (HLL sketch)."""
     return outlets.approx_distinct_urls_daily(_events(spark, folder))
 
 
