@@ -53,14 +53,17 @@ def estimate_rules(
     """Log odds of good quality before any vote, and for each rule those that a good and a bad vote add.
 
     ``patterns`` are the distinct vote vectors and ``n`` their frequencies.
-    Rules err independently given the quality. Each rule starts out, and is
-    held by ``prior_rows`` imagined rows of either class, at being right in
-    four votes of five, so a rule that never votes stays harmless.
+    Rules vote independently given the quality. A rule looks for one fault, so
+    a bad vote says much and a good one little: each rule starts out at voting
+    bad on 3 % of the good texts and 40 % of the bad ones. ``prior_rows``
+    imagined texts of either class hold it there, so a rule that hardly votes
+    stays harmless.
     """
     cast = np.stack([patterns == 1, patterns == -1], axis=2).astype(float)
-    add = np.tile(np.log([4.0, 0.25]), (patterns.shape[1], 1))
+    assumed = np.array([[0.97, 0.03], [0.6, 0.4]])  # by class: good votes, bad votes
+    add = np.tile(np.log(assumed[0] / assumed[1]), (patterns.shape[1], 1))
     start = np.log(4.0)
-    imagined = prior_rows * np.array([[0.8, 0.2], [0.2, 0.8]])  # class, vote
+    imagined = prior_rows * assumed
     for _ in range(rounds):
         good = 1 / (1 + np.exp(-(start + (cast * add).sum((1, 2)))))
         of_class = np.stack([good * n, (1 - good) * n])

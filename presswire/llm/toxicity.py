@@ -44,11 +44,12 @@ NEAR = 4  # words between an offensive word and a form of address
 _WORD = re.compile(r"[^\W_](?:[^\s.,;:?\"()|]*[^\W_])?")
 _ODD_INSIDE = re.compile(r"[^\W\d_][\d@$!*#]+[^\W\d_]")
 #: Word beginnings of these lengths can enter the lexicon; an entry for a whole word ends in a space.
-_STEMS = (3, 4, 5, 6)
+_STEMS = (3, 4, 5, 6, 7, 8)
 
 FEATURES = (
     "learned_density",
-    "learned_any",
+    "learned_weight",
+    "learned_most",
     "listed_density",
     "listed_any",
     "near_address",
@@ -75,18 +76,19 @@ def significance(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: in
 
 
 def learn_lexicon(
-    labelled: DataFrame, least_significance: float = 25.0, least_share: float = 0.8, max_entries: int = 5000
-) -> frozenset[str]:
-    """Words and word beginnings typical of toxic texts, from ``text, label`` rows.
+    labelled: DataFrame, least_significance: float = 25.0, least_share: float = 0.85, max_entries: int = 5000
+) -> dict[str, float]:
+    """Words and word beginnings typical of toxic texts, from ``text, label`` rows, with their log odds.
 
     An entry must pass the significance bound, and after weighting both
     classes alike at least ``least_share`` of the texts that use it must be
-    toxic. Of these the ``max_entries`` most significant ones are taken.
+    toxic. A beginning gives way to a longer form that stands for nearly all
+    its toxic texts. Of the rest the ``max_entries`` most significant ones are taken.
     """
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_other:
-        return frozenset()
+        return {}
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,13 +113,20 @@ def learn_lexicon(
         .toPandas()
     )
     if counted.empty:
-        return frozenset()
+        return {}
+    longer: dict[str, int] = {}
+    for form, n in zip(counted["form"], counted["toxic"]):
+        for k in _STEMS:
+            if k < len(form):
+                longer[form[:k]] = max(n, longer.get(form[:k], 0))
+    counted = counted[counted["toxic"] * 0.9 > counted["form"].map(longer).fillna(0)]
     weight = significance(counted["toxic"].to_numpy(float), counted["other"].to_numpy(float), n_toxic, n_other)
-    counted = counted.assign(weight=weight)[weight >= least_significance]
-    return frozenset(counted.nlargest(max_entries, "weight")["form"])
+    counted = counted.assign(weight=weight)[weight >= least_significance].nlargest(max_entries, "weight")
+    odds = np.log((counted["toxic"] + 0.5) / n_toxic) - np.log((counted["other"] + 0.5) / n_other)
+    return dict(zip(counted["form"], odds))
 
 
-def text_features(texts: Iterable[str | None], lexicon: frozenset[str]) -> np.ndarray:
+def text_features(texts: Iterable[str | None], lexicon: dict[str, float]) -> np.ndarray:
     """The values of ``FEATURES`` for each text."""
     rows = []
     for text in texts:
@@ -128,19 +137,23 @@ def text_features(texts: Iterable[str | None], lexicon: frozenset[str]) -> np.nd
         odd = {w for w in distinct if not w.isalpha() and _ODD_INSIDE.search(w)}
         plain = {w: w.translate(DISGUISE) if w in odd else w for w in distinct}
         listed = {w for w, p in plain.items() if p in INSULTS}
-        learned = {w for w, p in plain.items() if not lexicon.isdisjoint(_forms(p))} if lexicon else set()
-        bad = listed | learned
+        learned = {}
+        for w, p in plain.items():
+            if found := lexicon.keys() & _forms(p):
+                learned[w] = max(map(lexicon.__getitem__, found))
+        bad = listed | learned.keys()
         n = max(len(words), 1)
-        n_listed = n_learned = near = 0
+        n_listed = weight = near = 0
         if bad:
             at = [i for i, w in enumerate(lower) if w in bad]
             n_listed = sum(lower[i] in listed for i in at)
-            n_learned = sum(lower[i] in learned for i in at)
+            weight = sum(learned.get(lower[i], 0.0) for i in at)
             near = sum(not SECOND_PERSON.isdisjoint(lower[max(0, i - NEAR) : i + NEAR + 1]) for i in at)
         rows.append(
             (
-                n_learned / n,
-                min(n_learned, 5),
+                weight / n,
+                min(weight, 30),
+                max(learned.values(), default=0.0),
                 n_listed / n,
                 min(n_listed, 5),
                 near / n,
@@ -185,7 +198,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column, t
     share = [r["label"] for r in train.select("label").distinct().collect()]
     if len(share) < 2:
         return described.select("doc_id", F.lit(share[0] if share else 0.0).alias("score"))
-    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7).fit(train)
+    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, minInstancesPerNode=8, seed=7).fit(train)
     raw = vector_to_array("probability")[1]
     points = fit_isotonic(model.transform(examples.where("calibrates")).select("label", raw.alias("raw")), "raw", "label")
 
