@@ -1,10 +1,11 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its lower-cased words. Two lines match if the Jaccard
-similarity of their sets reaches a threshold. Words are put in order of rarity;
-then matching sets share a word among the first few (prefix filter), have
-similar sizes (length filter), and have enough words left after the first
-shared one (positional filter). Candidates are verified on their words.
+A line is the set of its words. Two lines match if the Jaccard similarity of
+their sets reaches a threshold. Words are put in order of rarity; then matching
+sets share a word among the first few (prefix filter), have similar sizes
+(length filter), and have enough words left after the first shared one
+(positional filter). Bitmaps of the sets bound how many words two sets can
+share before those words are fetched to verify the rest.
 
 Equal sets are folded into one before the join, so a line that half the corpus
 repeats costs no more than another. All work is done by built-in functions.
@@ -32,14 +33,17 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.lower(line), r"[\x20\x09-\x0D]+")
+    """The words of a line, split at spaces alone where it has no other white space, which is much faster."""
+    split = F.when(line.rlike(r"[\x09-\x0D]"), F.split(line, r"[\x20\x09-\x0D]+")).otherwise(F.split(line, " "))
+    return F.array_remove(split, "")
 
 
 def rarity_classes(documents: DataFrame) -> bytes:
     """For each group of words the power of two that its count in the corpus reaches, one byte each."""
     counts = (
-        documents.select(F.explode(_words(F.col("text"))).alias("word"))
-        .groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("at"))
+        _lines(documents)
+        .select(F.explode(_words(F.col("line"))).alias("word"))
+        .groupBy(F.xxhash64("word").bitwiseAND(F.lit(COUNTERS - 1)).alias("at"))
         .count()
     )
     powers = bytearray(COUNTERS)
@@ -48,23 +52,26 @@ def rarity_classes(documents: DataFrame) -> bytes:
     return bytes(powers)
 
 
-def line_sets(documents: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """Each line of ``least_words`` different words or more, as ``doc_id, line_no, id1, id2, size, prefix``.
+def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
+    """Each line as ``doc_id, line_no, id1, id2, size, bitmap, prefix``.
 
     ``id1`` and ``id2`` together identify the word set. ``prefix`` holds the
     codes of its rarest words, rarest first; a word's code is its rarity class in
-    the top bits over its hash.
+    the top bits over its hash. A bit of ``bitmap`` tells whether an odd number
+    of words falls on it, so two bitmaps differ in no more bits than the sets
+    differ in words.
     """
     powers = F.lit(rarity_classes(documents))
 
-    def code(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        at = F.pmod(hashed, F.lit(COUNTERS)).cast("int")
-        power = F.ascii(F.substring(powers, at + 1, 1).cast("string")).cast("bigint")
-        return F.shiftleft(power, 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
+    def code(hashed: Column) -> Column:
+        power = F.ascii(F.substring(powers, hashed.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1, 1).cast("string"))
+        return F.shiftleft(power.cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
-    coded = F.sort_array(F.array_distinct(F.transform(F.filter(_words(F.col("line")), lambda w: w != ""), code)))
-    sets = _lines(documents).select("doc_id", "line_no", coded.alias("codes")).where(F.size("codes") >= least_words)
+    def flip(bitmap: Column, word: Column) -> Column:
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(F.lit(63)).cast("int")))
+
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    sets = _lines(documents).select("doc_id", "line_no", F.sort_array(F.transform(hashes, code)).alias("codes"))
     size = F.size("codes")
     return sets.select(
         "doc_id",
@@ -72,48 +79,46 @@ def line_sets(documents: DataFrame, similarity: float, least_words: int) -> Data
         F.xxhash64("codes").alias("id1"),
         F.xxhash64(F.lit("second"), "codes").alias("id2"),
         size.alias("size"),
+        F.aggregate("codes", F.lit(0).cast("bigint"), flip).alias("bitmap"),
         F.slice("codes", 1, size - F.ceil(size * F.lit(similarity)).cast("int") + 1).alias("prefix"),
     )
 
 
 def candidate_pairs(first: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of word sets that the three filters let through, each set named by its first line (``a*``, ``b*``)."""
-    entries = first.select("doc_id", "line_no", "size", F.posexplode("prefix").alias("place", "code"))
-    a = entries.select("code", *[F.col(c).alias(f"a_{c}") for c in ("doc_id", "line_no", "size", "place")])
-    b = entries.select("code", *[F.col(c).alias(f"b_{c}") for c in ("doc_id", "line_no", "size", "place")])
-    earlier = (F.col("a_doc_id") < F.col("b_doc_id")) | (
-        (F.col("a_doc_id") == F.col("b_doc_id")) & (F.col("a_line_no") < F.col("b_line_no"))
-    )
+    """Pairs ``a_id, b_id`` of word sets, by ``id1``, that all filters let through."""
+    entries = first.select("id1", "size", "bitmap", F.posexplode("prefix").alias("place", "code"))
+    a = entries.select("code", F.col("id1").alias("a_id"), *[F.col(c).alias(f"a_{c}") for c in ("size", "place", "bitmap")])
+    b = entries.select("code", F.col("id1").alias("b_id"), *[F.col(c).alias(f"b_{c}") for c in ("size", "place", "bitmap")])
+    words = F.col("a_size") + F.col("b_size")
+    least_shared = words * (similarity / (1 + similarity)) - 1e-6
     alike = F.least("a_size", "b_size") >= F.lit(similarity) * F.greatest("a_size", "b_size")
     left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
-    enough = left * (1 + similarity) >= F.lit(similarity) * (F.col("a_size") + F.col("b_size")) - 1e-6
-    return (
-        a.join(b, "code")
-        .where(earlier & alike & enough)
-        .select("a_doc_id", "a_line_no", "b_doc_id", "b_line_no")
-        .distinct()
-    )
+    differing = F.bit_count(F.col("a_bitmap").bitwiseXOR(F.col("b_bitmap")))
+    passes = alike & (left >= least_shared) & (words - differing >= 2 * least_shared)
+    return a.join(b, "code").where((F.col("a_id") < F.col("b_id")) & passes).select("a_id", "b_id").distinct()
 
 
-def verified_pairs(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The candidate pairs whose Jaccard similarity, counted on their words, reaches the threshold."""
-    needed = (
-        pairs.select(F.col("a_doc_id").alias("doc_id"), F.col("a_line_no").alias("line_no"))
-        .union(pairs.select("b_doc_id", "b_line_no"))
-        .distinct()
-    )
-    of_documents = broadcast_if_small(stored(needed.select("doc_id").distinct(), "lines-to-verify"))
-    lines = _lines(documents.join(of_documents, "doc_id", "left_semi")).join(needed, ["doc_id", "line_no"], "left_semi")
+def verified_matches(documents: DataFrame, first: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, line_no`` of the sets (named by their first line) that match a set which begins earlier.
+
+    Pairs count if their Jaccard similarity, taken on the words themselves, reaches the threshold.
+    """
+    needed = pairs.select(F.explode(F.array("a_id", "b_id")).alias("id1")).distinct()
+    needed = stored(first.join(broadcast_if_small(needed), "id1").select("id1", "doc_id", "line_no"), "lines-to-verify")
+    of_documents = broadcast_if_small(needed.select("doc_id").distinct())
+    lines = _lines(documents.join(of_documents, "doc_id", "left_semi"))
     sets = stored(
-        lines.select("doc_id", "line_no", F.array_distinct(F.array_remove(_words(F.col("line")), "")).alias("words")),
+        lines.join(broadcast_if_small(needed), ["doc_id", "line_no"]).select(
+            "id1", F.struct("doc_id", "line_no").alias("at"), F.array_distinct(_words(F.col("line"))).alias("words")
+        ),
         "line-words",
     )
     for side in ("a", "b"):
-        own = sets.select(*[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "line_no", "words")])
-        pairs = pairs.join(own, [f"{side}_doc_id", f"{side}_line_no"])
+        pairs = pairs.join(sets.select(*[F.col(c).alias(f"{side}_{n}") for c, n in (("id1", "id"), ("at", "at"), ("words", "words"))]), f"{side}_id")
     shared = F.size(F.array_intersect("a_words", "b_words"))
     union = F.size("a_words") + F.size("b_words") - shared
-    return pairs.where(shared >= F.lit(similarity) * union - 1e-6).drop("a_words", "b_words")
+    matching = pairs.where(shared >= F.lit(similarity) * union - 1e-6)
+    return matching.select(F.greatest("a_at", "b_at").alias("later")).select("later.*").distinct()
 
 
 def repeated_lines(
@@ -127,19 +132,17 @@ def repeated_lines(
     Repeated rows of one ``doc_id`` stand at equal places, so neither removes
     the other's lines.
     """
-    lines = stored(line_sets(documents, similarity, least_words), "line-sets")
+    lines = stored(line_sets(documents, similarity), "line-sets").where(F.col("size") >= least_words)
     here = F.struct("doc_id", "line_no")
     first = stored(
-        lines.groupBy("id1", "id2", "size", "prefix")
+        lines.groupBy("id1", "id2", "size", "bitmap", "prefix")
         .agg(F.min(here).alias("first"), F.max(here).alias("last"))
-        .select("id1", "id2", "size", "prefix", "first.*", (F.col("first") != F.col("last")).alias("recurs")),
+        .select("id1", "id2", "size", "bitmap", "prefix", "first.*", (F.col("first") != F.col("last")).alias("recurs")),
         "first-lines",
     )
     pairs = stored(candidate_pairs(first, similarity), "line-pairs")
-    matched = verified_pairs(documents, pairs, similarity).select(
-        F.col("b_doc_id").alias("doc_id"), F.col("b_line_no").alias("line_no"), F.lit(True).alias("matches")
-    )
-    return _later_lines(lines, first, matched.distinct()).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    matched = verified_matches(documents, first, pairs, similarity).withColumn("matches", F.lit(True))
+    return _later_lines(lines, first, matched).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def _later_lines(lines: DataFrame, first: DataFrame, matched: DataFrame) -> DataFrame:
