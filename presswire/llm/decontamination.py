@@ -71,11 +71,14 @@ class ItemIndex:
     item's length, which gives one threshold a meaning for all items.
     """
 
-    def __init__(self, texts: list[str | None], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, texts: list[str | None], threshold: float, k1: float = 1.2, b: float = 0.75):
+        self.threshold = threshold
         tokens = [words(t) for t in texts]
         mean = sum(map(len, tokens)) / max(len(tokens), 1) or 1.0
         used = Counter(w for t in tokens for w in set(t))
         self.postings: dict[str, Postings] = defaultdict(Postings)
+        self.telling: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        self.needed: list[float] = []
         for item, own in enumerate(tokens):
             counts = Counter(own)
             weight = {
@@ -87,14 +90,32 @@ class ItemIndex:
             for w, score in weight.items():
                 self.postings[w].items.append(item)
                 self.postings[w].scores.append(score / total)
+            # Long words are the rarest. Those that make up most of the item's score tell it from chance:
+            # the threshold is out of reach unless they score what is left once all others are present.
+            told = 0.0
+            for w in sorted(weight, key=lambda w: (-len(w), w)):
+                self.telling[w].append((item, weight[w] / total))
+                told += weight[w] / total
+                if told >= threshold:
+                    break
+            self.needed.append(threshold - (1 - told) - 1e-9)
         for found in self.postings.values():
             found.finish()
-        self.tops = {w: p.top for w, p in self.postings.items()}
+        self.postings = dict(self.postings)
         self.longest = max(map(len, tokens), default=0)
 
-    def search(self, passage: set[str], threshold: float) -> list[tuple[int, float]]:
-        """All items that score ``threshold`` or more for the passage's words, with their scores."""
-        cursors = [[self.postings[w], 0] for w in passage if w in self.tops]  # postings, place
+    def may_find(self, passage: list[str]) -> bool:
+        """Whether the telling words of any item suffice for it to reach the threshold."""
+        scores: dict[int, float] = defaultdict(float)
+        for word in self.telling.keys() & passage:
+            for item, score in self.telling[word]:
+                scores[item] += score
+        return any(score >= self.needed[item] for item, score in scores.items())
+
+    def search(self, passage: set[str]) -> list[tuple[int, float]]:
+        """All items that reach the threshold for the passage's words, with their scores."""
+        threshold = self.threshold
+        cursors = [[self.postings[w], 0] for w in passage if w in self.postings]  # postings, place
         found = []
         while cursors:
             cursors.sort(key=lambda c: c[0].items[c[1]])
@@ -143,8 +164,8 @@ class ItemFinder:
     """Finds items in whole texts: retrieves by passage, then verifies."""
 
     def __init__(self, texts: list[str | None], threshold: float, overlap: float):
-        self.index = ItemIndex(texts)
-        self.threshold, self.overlap = threshold, overlap
+        self.index = ItemIndex(texts, threshold)
+        self.overlap = overlap
         parts = [tuple(map(words, split_answer(t))) for t in texts]
         self.questions = [shingles(q) for q, _ in parts]
         self.answers = [shingles(a) for _, a in parts]
@@ -157,14 +178,12 @@ class ItemFinder:
         """
         tokens = words(text)
         step = max(self.index.longest, SHINGLE)
-        tops = self.index.tops
         best: dict[int, Match] = {}
         for start in range(0, max(len(tokens) - step, 1), step):
             passage = tokens[start : start + 2 * step]
-            shared = tops.keys() & passage
-            if sum(map(tops.__getitem__, shared)) < self.threshold:
+            if not self.index.may_find(passage):
                 continue
-            for item, score in self.index.search(shared, self.threshold):
+            for item, score in self.index.search(set(passage)):
                 own = shingles(passage)
                 question, answer = (_share(part[item], own, passage) for part in (self.questions, self.answers))
                 if min(question, answer) >= self.overlap and (item not in best or best[item].score < score):
