@@ -84,41 +84,69 @@ def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def candidate_pairs(first: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a_id, b_id`` of word sets, by ``id1``, that all filters let through."""
-    entries = first.select("id1", "size", "bitmap", F.posexplode("prefix").alias("place", "code"))
-    a = entries.select("code", F.col("id1").alias("a_id"), *[F.col(c).alias(f"a_{c}") for c in ("size", "place", "bitmap")])
-    b = entries.select("code", F.col("id1").alias("b_id"), *[F.col(c).alias(f"b_{c}") for c in ("size", "place", "bitmap")])
+def _entries(first: DataFrame, longest: int | None = None) -> DataFrame:
+    """A row for each of the (first ``longest``) prefix words of each set."""
+    prefix = F.col("prefix") if longest is None else F.slice("prefix", 1, longest)
+    return first.select("doc_id", "line_no", "size", "bitmap", "matches", F.posexplode(prefix).alias("place", "code"))
+
+
+def _side(entries: DataFrame, side: str) -> DataFrame:
+    return entries.select("code", *[F.col(c).alias(f"{side}_{c}") for c in entries.columns if c != "code"])
+
+
+def _may_match(similarity: float) -> Column:
+    """Whether set ``a`` begins earlier than ``b`` and the length, positional and bitmap filters let the pair through."""
     words = F.col("a_size") + F.col("b_size")
     least_shared = words * (similarity / (1 + similarity)) - 1e-6
     alike = F.least("a_size", "b_size") >= F.lit(similarity) * F.greatest("a_size", "b_size")
     left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
     differing = F.bit_count(F.col("a_bitmap").bitwiseXOR(F.col("b_bitmap")))
-    passes = alike & (left >= least_shared) & (words - differing >= 2 * least_shared)
-    return a.join(b, "code").where((F.col("a_id") < F.col("b_id")) & passes).select("a_id", "b_id").distinct()
+    earlier = (F.col("a_doc_id") < F.col("b_doc_id")) | (
+        (F.col("a_doc_id") == F.col("b_doc_id")) & (F.col("a_line_no") < F.col("b_line_no"))
+    )
+    return earlier & alike & (left >= least_shared) & (words - differing >= 2 * least_shared)
+
 
+_PAIR = ("a_doc_id", "a_line_no", "b_doc_id", "b_line_no")
 
-def verified_matches(documents: DataFrame, first: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id, line_no`` of the sets (named by their first line) that match a set which begins earlier.
 
-    Pairs count if their Jaccard similarity, taken on the words themselves, reaches the threshold.
+def pairs_with_leaders(first: DataFrame, similarity: float, rarest: int = 4) -> DataFrame:
+    """Candidate pairs of each set with the earliest set that has one of its ``rarest`` words among its own.
+
+    At most ``rarest`` pairs for each set, however many sets resemble each other.
     """
-    needed = pairs.select(F.explode(F.array("a_id", "b_id")).alias("id1")).distinct()
-    needed = stored(first.join(broadcast_if_small(needed), "id1").select("id1", "doc_id", "line_no"), "lines-to-verify")
+    entries = _entries(first, rarest)
+    at = F.struct("doc_id", "line_no", "size", "bitmap", "place")
+    leaders = entries.groupBy("code").agg(F.min(at).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = _side(leaders.select("code", "leader.*"), "a")
+    return leaders.join(_side(entries, "b"), "code").where(_may_match(similarity)).select(*_PAIR).distinct()
+
+
+def remaining_pairs(first: DataFrame, similarity: float) -> DataFrame:
+    """All candidate pairs whose later set has no match yet."""
+    entries = _entries(first)
+    pairs = _side(entries, "a").join(_side(entries, "b"), "code")
+    return pairs.where(~F.col("b_matches") & _may_match(similarity)).select(*_PAIR).distinct()
+
+
+def verified_matches(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, line_no`` of the later line of each pair whose Jaccard similarity, counted on its words, is enough."""
+    pairs = stored(pairs, "line-pairs")
+    needed = pairs.select("a_doc_id", "a_line_no").union(pairs.select("b_doc_id", "b_line_no")).distinct()
+    needed = stored(needed.toDF("doc_id", "line_no"), "lines-to-verify")
     of_documents = broadcast_if_small(needed.select("doc_id").distinct())
-    lines = _lines(documents.join(of_documents, "doc_id", "left_semi"))
-    sets = stored(
-        lines.join(broadcast_if_small(needed), ["doc_id", "line_no"]).select(
-            "id1", F.struct("doc_id", "line_no").alias("at"), F.array_distinct(_words(F.col("line"))).alias("words")
-        ),
-        "line-words",
+    lines = _lines(documents.join(of_documents, "doc_id", "left_semi")).join(
+        broadcast_if_small(needed), ["doc_id", "line_no"], "left_semi"
     )
+    words = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    sets = stored(lines.select("doc_id", "line_no", words.alias("words")), "line-words")
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(*[F.col(c).alias(f"{side}_{n}") for c, n in (("id1", "id"), ("at", "at"), ("words", "words"))]), f"{side}_id")
+        own = sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns])
+        pairs = pairs.join(own, [f"{side}_doc_id", f"{side}_line_no"])
     shared = F.size(F.array_intersect("a_words", "b_words"))
     union = F.size("a_words") + F.size("b_words") - shared
     matching = pairs.where(shared >= F.lit(similarity) * union - 1e-6)
-    return matching.select(F.greatest("a_at", "b_at").alias("later")).select("later.*").distinct()
+    return matching.select(F.col("b_doc_id").alias("doc_id"), F.col("b_line_no").alias("line_no")).distinct()
 
 
 def repeated_lines(
@@ -137,28 +165,30 @@ def repeated_lines(
     first = stored(
         lines.groupBy("id1", "id2", "size", "bitmap", "prefix")
         .agg(F.min(here).alias("first"), F.max(here).alias("last"))
-        .select("id1", "id2", "size", "bitmap", "prefix", "first.*", (F.col("first") != F.col("last")).alias("recurs")),
+        .select("id1", "id2", "size", "bitmap", "prefix", "first.doc_id", "first.line_no", (F.col("first") != F.col("last")).alias("recurs"), F.lit(False).alias("matches")),
         "first-lines",
     )
-    pairs = stored(candidate_pairs(first, similarity), "line-pairs")
-    matched = verified_matches(documents, first, pairs, similarity).withColumn("matches", F.lit(True))
-    return _later_lines(lines, first, matched).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    for find in (pairs_with_leaders, remaining_pairs):
+        matched = stored(verified_matches(documents, find(first, similarity), similarity), "matching-lines")
+        first = _mark(first, matched)
+    return _later_lines(lines, first).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
 
 
-def _later_lines(lines: DataFrame, first: DataFrame, matched: DataFrame) -> DataFrame:
+def _mark(first: DataFrame, matched: DataFrame) -> DataFrame:
+    """Set ``matches`` for the sets that ``matched`` names by their first line."""
+    now = broadcast_if_small(matched.withColumn("_now", F.lit(True)))
+    return first.join(now, ["doc_id", "line_no"], "left").withColumn("matches", F.col("matches") | F.col("_now").isNotNull()).drop("_now")
+
+
+def _later_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
     """``doc_id, line_no`` of the lines to remove.
 
     If an earlier set matches a set, all its lines go; otherwise all but the
-    first, as they repeat that one. ``matched`` names sets by their first line.
+    first, as they repeat that one.
     """
-    sets = first.join(matched, ["doc_id", "line_no"], "left").where("recurs or matches")
-    once = sets.where("not recurs").select("doc_id", "line_no")
-    often = stored(
-        sets.where("recurs").select(
-            "id1", "id2", F.when(F.col("matches"), F.lit(None)).otherwise(F.struct("doc_id", "line_no")).alias("stays")
-        ),
-        "recurring-lines",
-    )
+    once = first.where("matches and not recurs").select("doc_id", "line_no")
+    stays = F.when(~F.col("matches"), F.struct("doc_id", "line_no"))
+    often = stored(first.where("recurs").select("id1", "id2", stays.alias("stays")), "recurring-lines")
     again = (
         lines.select("id1", "id2", "doc_id", "line_no")
         .join(broadcast_if_small(often), ["id1", "id2"])
