@@ -32,6 +32,9 @@ RULES = {
 }
 
 
+LEAST_RATIO = 20.0
+
+
 def base_failed(counts: Column) -> Column:
     """Too short (under 20 words), or over 30 % of the words in repeated windows."""
     return (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])
@@ -55,12 +58,14 @@ def estimate_rules(
     ``patterns`` are the distinct vote vectors and ``n`` their frequencies.
     Rules vote independently given the quality. A rule looks for one fault, so
     a bad vote says much and a good one little: each rule starts out at voting
-    bad on 3 % of the good texts and 40 % of the bad ones. ``prior_rows``
+    bad on one in 200 good texts and on 30 % of the bad ones. ``prior_rows``
     imagined texts of either class hold it there, so a rule that hardly votes
-    stays harmless.
+    stays harmless. A good vote never counts against a text, and a bad one is
+    taken to be ``LEAST_RATIO`` times likelier on a bad text at least, as a
+    fault that occurs alone would otherwise pass for a trait of good texts.
     """
     cast = np.stack([patterns == 1, patterns == -1], axis=2).astype(float)
-    assumed = np.array([[0.97, 0.03], [0.6, 0.4]])  # by class: good votes, bad votes
+    assumed = np.array([[0.995, 0.005], [0.7, 0.3]])  # by class: good votes, bad votes
     add = np.tile(np.log(assumed[0] / assumed[1]), (patterns.shape[1], 1))
     start = np.log(4.0)
     imagined = prior_rows * assumed
@@ -70,7 +75,7 @@ def estimate_rules(
         tally = np.einsum("cp,prv->crv", of_class, cast) + imagined[:, None, :]
         rate = tally / tally.sum(2, keepdims=True)
         new = np.log(rate[0]) - np.log(rate[1])
-        new = np.stack([np.maximum(new[:, 0], 0), np.minimum(new[:, 1], 0)], axis=1)  # a vote never counts for the reverse
+        new = np.stack([np.maximum(new[:, 0], 0), np.minimum(new[:, 1], -np.log(LEAST_RATIO))], axis=1)
         totals = of_class.sum(1) + prior_rows * np.array([0.8, 0.2])
         moved = np.abs(new - add).max()
         add, start = new, float(np.log(totals[0] / totals[1]))
