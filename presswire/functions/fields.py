@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, then ASCII digits only: ' 12', '1.5' and '1e3' are rejected.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Optional sign, then ASCII digits only: ' 12', '1.5' and '1e3' are rejected. \z, unlike $,
+# does not match before a final line break.
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal with optional sign, point and exponent, or NaN / Infinity with an
 # optional sign; surrounding ASCII white space is allowed.
 _DOUBLE_TEXT = (
@@ -20,7 +21,7 @@ _DOUBLE_TEXT = (
     r"[ \t\n\x0B\f\r]*$"
 )
 # Exactly eight digits, read as yyyyMMdd.
-_DATE_TEXT = r"^[0-9]{8}$"
+_DATE_TEXT = r"^[0-9]{8}\z"
 
 
 def _nonempty(c: Column) -> Column:

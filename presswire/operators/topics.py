@@ -134,17 +134,17 @@ def topic_burst_detection(
     flagged, since a burst needs ``event_count >= min_count`` or a count above
     a non-negative baseline.
     """
-    first_date = counts.agg(F.min("date")).first()[0]
-    c = F.col("event_count").cast("bigint")
+    first_date = counts.agg(F.min("date")).scalar()
+    c = F.col("event_count").cast("decimal(19,0)")
     day_no = F.unix_date(F.col("date"))
     w = Window.partitionBy("event_code").orderBy(day_no).rangeBetween(-baseline_days, -1)
     moments = counts.select(
         "date",
         "event_code",
         "event_count",
-        F.coalesce(F.sum(c).over(w), F.lit(0)).alias("_s1"),
-        F.coalesce(F.sum(c * c).over(w), F.lit(0)).alias("_s2"),
-    ).where(F.col("date") >= F.date_add(F.lit(first_date), baseline_days))
+        F.coalesce(F.sum(c).over(w), F.lit(0)).cast("decimal(19,0)").alias("_s1"),
+        F.coalesce(F.sum(c * c).over(w), F.lit(0)).cast("decimal(36,0)").alias("_s2"),
+    ).where(F.col("date") >= F.date_add(first_date, baseline_days))
     # n * sum(x^2) - sum(x)^2 is exact in integers, so a flat baseline has std exactly 0.
     n = baseline_days
     spread = F.lit(n) * F.col("_s2") - F.col("_s1") * F.col("_s1")
@@ -152,7 +152,7 @@ def topic_burst_detection(
         "date",
         "event_code",
         "event_count",
-        (F.col("_s1") / F.lit(float(n))).alias("baseline_mean"),
+        (F.col("_s1").cast("double") / F.lit(float(n))).alias("baseline_mean"),
         (F.sqrt(spread.cast("double")) / F.lit(float(n))).alias("baseline_std"),
     )
     z = F.when(F.col("baseline_std") > 0, (F.col("event_count") - F.col("baseline_mean")) / F.col("baseline_std"))

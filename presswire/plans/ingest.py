@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presswire.operators import archive, quality
 from presswire.schema import EVENT_COLUMNS
-from presswire.session import use_utc
+from presswire.session import materialize, use_utc
 from presswire.sources import export_files, tables
 
 
@@ -81,25 +81,31 @@ def resume_ingest(
 ) -> DataFrame:
     """Load the files the commit log does not list, each exactly once; returns their accepted rows.
 
-    Pending files get consecutive batch ids after the log's largest, in
-    (arrived_at, file_name) order. Their accepted rows go to ``table`` and
-    rejects to ``quarantine``, both partitioned by ``batch_id`` (accepted rows
-    also by ``date_added``) and written with dynamic partition overwrite, and
-    only then is one commit entry per file appended to the log. A run stopped
-    before its commit entries are written redoes the same files under the
-    same batch ids on restart, overwriting its own partial output, so no file
-    is ever loaded twice and none is skipped.
+    Each pending file first gets a batch id of its own, in (arrived_at,
+    file_name) order, which is saved beside the log (``<commit_log>-batches``).
+    Accepted rows then go to ``table`` and rejects to ``quarantine``, both
+    partitioned by ``batch_id`` (accepted rows also by ``date_added``) and written
+    with dynamic partition overwrite, and only then is one commit entry per
+    file appended to the log. A run that follows a stopped one reuses the saved
+    ids, whatever files have arrived since, and so overwrites the partial
+    output: no file is ever loaded twice and none is skipped.
     """
     use_utc(spark)
     commits = spark.read.parquet(commit_log)
-    last = commits.agg(F.max("batch_id")).first()[0] or 0
     pending = pending_lines(lines, commits)
+    batches = f"{commit_log.rstrip('/')}-batches"
+    schema = "file_name string, batch_id bigint"
+    spark.createDataFrame([], schema).write.mode("append").parquet(batches)
+    saved = spark.read.schema(schema).parquet(batches)
+    last = commits.select("batch_id").union(saved.select("batch_id")).agg(F.max("batch_id")).first()[0] or 0
     # One row per pending file: the numbering window holds files, not lines.
     files = pending.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    numbered = files.select(
-        "file_name",
-        (F.lit(last) + F.row_number().over(Window.orderBy("arrived_at", "file_name"))).cast("bigint").alias("batch_id"),
-    )
+    order = Window.orderBy("arrived_at", "file_name")
+    files.join(saved, "file_name", "left_anti").select(
+        "file_name", (F.lit(last) + F.row_number().over(order)).cast("bigint").alias("batch_id")
+    ).write.mode("append").parquet(batches)
+    saved = spark.read.schema(schema).parquet(batches)
+    numbered = materialize(saved.join(files.select("file_name"), "file_name", "left_semi"))
     tagged = pending.join(numbered, "file_name")
     accepted = export_files.parse_events(tagged, keep=("batch_id", "file_name", "line_no"))
     accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -27,6 +27,8 @@ from presswire.session import RECOMMENDED_CONF, materialize, use_utc
 from presswire.sinks import docstore, jsonlines
 from presswire.sources import export_files
 from presswire.sources.domains import load_domain_countries, read_domain_file
+from presswire.streaming import jobs as stream_jobs
+from presswire.streaming.sources import read_export_file_stream
 
 
 def _publish(spark: SparkSession, docs: DataFrame, endpoint: str | None, json_out: str | None, transport) -> None:
@@ -88,9 +90,21 @@ def run_ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine_pat
     quarantine(lines, quarantine_path)
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the export files that land in a folder; each day's result is appended once the day closes."""
+    use_utc(spark)
+    lines = read_export_file_stream(spark, args.input)
+    if args.job == "trending-stream":
+        closed_days = stream_jobs.trending_topics(lines, spark.read.parquet(args.event_codes), args.k)
+    else:
+        outlets = load_domain_countries(read_domain_file(spark, args.domains))
+        closed_days = stream_jobs.country_tone(lines, outlets, spark.read.parquet(args.countries))
+    stream_jobs.start(closed_days, args.output, args.checkpoint, available_now=args.once).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="presswire.plans.run")
-    parser.add_argument("job", choices=["trending", "tone", "ingest"])
+    parser.add_argument("job", choices=["trending", "tone", "ingest", "trending-stream", "tone-stream"])
     parser.add_argument("--input", required=True, help="export files (folder or glob)")
     parser.add_argument("--endpoint", help="document store base URL")
     parser.add_argument("--k", type=int, default=5)
@@ -100,12 +114,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--json-out")
     parser.add_argument("--quarantine")
     parser.add_argument("--table")
+    parser.add_argument("--output", help="folder that a stream appends its closed days to")
+    parser.add_argument("--checkpoint", help="folder that keeps a stream's progress")
+    parser.add_argument("--once", action="store_true", help="end a stream once it has read the files that are there")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"presswire-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if args.job.endswith("-stream"):
+        run_stream(spark, args)
+        return
     lines = export_files.read_export_files(spark, args.input)
     if args.job == "trending":
         codes = spark.read.parquet(args.event_codes)
@@ -118,10 +138,6 @@ def main(argv: list[str] | None = None) -> None:
         run_ingest(spark, lines, args.table, args.quarantine)
 
 
-if __name__ == "__main__":
-    main()
-
-
 def run_dedupe_archive(spark: SparkSession, archive_root: str) -> int:
     """Compact the archive's current version to one row per id; returns the new version."""
     from presswire.operators.archive import dedupe_event_archive
@@ -131,14 +147,14 @@ def run_dedupe_archive(spark: SparkSession, archive_root: str) -> int:
     current = versioned.read_current(spark, archive_root)
     if current is None:
         raise FileNotFoundError(f"no committed archive version under {archive_root}")
-    return versioned.replace_table(dedupe_event_archive(current), archive_root)
+    return versioned.replace_table(dedupe_event_archive(current), archive_root, compact=True)
 
 
 def run_merge_updates(spark: SparkSession, archive_root: str, lines: DataFrame) -> int:
     """Upsert the accepted ``lines`` into the archive as a new committed version.
 
-    Committed versions hold one row per id, so only the ids the lines carry
-    are re-decided.
+    If the current version was committed as compact (one row per id), only the
+    ids that the lines carry are re-decided; otherwise all are.
     """
     from presswire.operators.archive import merge_event_updates
     from presswire.sinks import versioned
@@ -148,7 +164,8 @@ def run_merge_updates(spark: SparkSession, archive_root: str, lines: DataFrame)
     if current is None:
         raise FileNotFoundError(f"no committed archive version under {archive_root}")
     parsed = export_files.parse_events(lines, keep=("arrived_at", "file_name", "line_no"))
-    return versioned.replace_table(merge_event_updates(current, parsed, archive_is_compact=True), archive_root)
+    merged = merge_event_updates(current, parsed, archive_is_compact=versioned.is_compact(spark, archive_root))
+    return versioned.replace_table(merged, archive_root, compact=True)
 
 
 def run_store_migration(spark: SparkSession, store_documents: DataFrame, endpoint: str, transport=None) -> DataFrame:
@@ -158,3 +175,7 @@ def run_store_migration(spark: SparkSession, store_documents: DataFrame, endpoin
     survivors = materialize(dedupe_store_documents(store_documents))
     docstore.migrate_to_dated_ids(survivors, store_documents, endpoint, transport or docstore.HttpTransport)
     return survivors
+
+
+if __name__ == "__main__":
+    main()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 _MARKER_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType())]
+    [T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType()), T.StructField("compact", T.BooleanType())]
 )
 
 
@@ -53,23 +53,33 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(version_path(root, version))
 
 
-def commit_version(df: DataFrame, root: str, version: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as ``version`` and then mark it committed."""
+def is_compact(spark: SparkSession, root: str) -> bool:
+    """Whether the current version was committed as holding one row per key."""
+    version = current_version(spark, root)
+    if version is None:
+        return False
+    return bool(spark.read.schema(_MARKER_SCHEMA).json(_marker_path(root, version)).first().compact)
+
+
+def commit_version(
+    df: DataFrame, root: str, version: int, partition_by: tuple[str, ...] = (), compact: bool = False
+) -> None:
+    """Write ``df`` as ``version`` and then mark it committed, and ``compact`` if it has one row per key."""
     spark = df.sparkSession
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(root, version))
-    marker = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], _MARKER_SCHEMA)
+    marker = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc), compact)], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").json(_marker_path(root, version))
 
 
-def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> int:
+def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), compact: bool = False) -> int:
     """Make ``df`` the table's new current contents; returns the version written.
 
     ``df`` may read the current version: the new version goes to a new folder,
     so its input stays intact while it is computed.
     """
     version = (current_version(df.sparkSession, root) or 0) + 1
-    commit_version(df, root, version, partition_by)
+    commit_version(df, root, version, partition_by, compact)
     return version

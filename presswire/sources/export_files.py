@@ -11,7 +11,7 @@ Line tables have the columns ``file_name, arrived_at, line_no, line``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswire.functions.fields import CONVERTERS, strip_one_cr
@@ -24,27 +24,32 @@ _WIDTH = "_width"
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read export files under ``path`` into a line table.
 
-    Each file is read whole so that lines keep their 1-based numbers; export
-    files are short periodic drops, so a file is a natural unit of work.
-    ``arrived_at`` is the file's modification time. A final LF does not start
-    an extra line.
+    Large files are read by several tasks. Each counts lines from the start of
+    its block of the file; the lines of the blocks before it, one row per block,
+    are then added to give 1-based numbers within the file. ``arrived_at`` is
+    the file's modification time. A final LF does not start an extra line.
     """
-    files = (
+    lines = (
         spark.read.option("recursiveFileLookup", True)
-        .text(path, wholetext=True)
+        .option("lineSep", "\n")
+        .text(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
         )
     )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_name", "_block")
+        .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     )
-    return (
-        files.where(F.length("value") > 0)
-        .select("file_name", "arrived_at", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-        .select("file_name", "arrived_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    line_no = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return lines.join(blocks, ["file_name", "_block"]).select(
+        "file_name", "arrived_at", line_no.cast("bigint").alias("line_no"), "line"
     )
 
 

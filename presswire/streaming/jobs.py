@@ -33,6 +33,7 @@ def start(
     name: str | None = None,
     state_partitions: int | None = None,
     rocksdb_state: bool = True,
+    ends_feed: bool = False,
 ) -> StreamingQuery:
     """Append ``df`` to Parquet files under ``output`` with exactly-once commits.
 
@@ -41,6 +42,11 @@ def start(
     state a day's windows hold rather than to the input. ``rocksdb_state``
     keeps window state in RocksDB (off the JVM heap, incremental commits)
     instead of the default in-memory map; it too is fixed by the first run.
+
+    ``ends_feed`` says that no file will follow this run, which then also emits
+    the days that its last file closes. Otherwise they wait for the next file:
+    a batch without data would move the watermark ahead of where an uninterrupted
+    run has it, and rows of the next file could be dropped that were in time.
     """
     writer = (
         df.writeStream.format("parquet")
@@ -53,7 +59,7 @@ def start(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    overrides = {}
+    overrides = {"spark.sql.streaming.noDataMicroBatches.enabled": str(ends_feed).lower()}
     if state_partitions is not None:
         overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
     if rocksdb_state:
@@ -78,9 +84,10 @@ def run_until_caught_up(
     checkpoint: str,
     partition_by: tuple[str, ...] = (),
     state_partitions: int | None = None,
+    ends_feed: bool = False,
 ) -> StreamingQuery:
-    """Process every file available now, one per micro-batch, then stop."""
-    query = start(df, output, checkpoint, partition_by, state_partitions=state_partitions)
+    """Process every file available now, one per micro-batch, then stop (see ``start`` for ``ends_feed``)."""
+    query = start(df, output, checkpoint, partition_by, state_partitions=state_partitions, ends_feed=ends_feed)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -229,7 +236,7 @@ def deduplicated_daily_counts(lines: DataFrame, delay_days: int = 0) -> DataFram
     re-export or a copied line) is not counted again. The dedup state is
     bounded by the watermark, so it does not grow with the feed.
     """
-    stamped = W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days)
+    stamped = W.with_noon_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days)
     first_seen = stamped.where(F.col("global_event_id").isNotNull()).dropDuplicatesWithinWatermark(
         ["global_event_id"]
     )

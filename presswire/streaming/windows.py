@@ -67,6 +67,18 @@ def with_event_time(
     return stamped.withWatermark("event_time", watermark_delay(delay_days, per_row))
 
 
+def with_noon_event_time(events: DataFrame, time_column: str, delay_days: int = 0) -> DataFrame:
+    """As ``with_event_time``, with noon as the event time and an hour more delay.
+
+    For a per-row operator in front of a daily window: the watermark then stands
+    at 11:00 of the latest day, which leaves that day's rows in time and
+    yet closes the day before.
+    """
+    keep = F.col(time_column).isNotNull() & F.col("event_code").isNotNull()
+    noon = F.col(time_column).cast("timestamp") + F.expr("interval 12 hours")
+    return events.where(keep).withColumn("event_time", noon).withWatermark("event_time", f"{delay_days} days 1 hour")
+
+
 def drop_late_rows(stamped: DataFrame, key: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Drop rows whose day the watermark has already closed, keeping the rest as they are.
 

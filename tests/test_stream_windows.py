@@ -41,7 +41,7 @@ def test_late_rows_and_closing_days(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     stage(spark, landing)
     out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    jobs.run_until_caught_up(jobs.daily_event_counts(read_line_stream(spark, landing)), out, ck, state_partitions=2)
+    jobs.run_until_caught_up(jobs.daily_event_counts(read_line_stream(spark, landing)), out, ck, state_partitions=2, ends_feed=True)
     got = {(r["date"].isoformat(), r["event_code"]): r["event_count"] for r in spark.read.parquet(out).collect()}
     assert got == {
         ("2017-03-01", "a"): 2,
@@ -58,7 +58,7 @@ def test_rows_on_time_keep_the_same_rule(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     stage(spark, landing)
     out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    jobs.run_until_caught_up(jobs.events_on_time(read_line_stream(spark, landing)), out, ck, state_partitions=2)
+    jobs.run_until_caught_up(jobs.events_on_time(read_line_stream(spark, landing)), out, ck, state_partitions=2, ends_feed=True)
     kept = sorted((r["file_name"], r["event_code"]) for r in spark.read.parquet(out).collect())
     all_rows = sorted((f"file{n}", code) for n, rows in enumerate(FILES) for _, code in rows)
     assert kept == [row for row in all_rows if row != ("file3", "late2")]
