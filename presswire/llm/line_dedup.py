@@ -53,13 +53,13 @@ def rarity_classes(documents: DataFrame) -> bytes:
 
 
 def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
-    """Each line as ``doc_id, line_no, id1, id2, size, bitmap, prefix``.
+    """Each line as ``doc_id, line_no, id1, id2, size, bitmap1, bitmap2, prefix``.
 
     ``id1`` and ``id2`` together identify the word set. ``prefix`` holds the
     codes of its rarest words, rarest first; a word's code is its rarity class in
-    the top bits over its hash. A bit of ``bitmap`` tells whether an odd number
-    of words falls on it, so two bitmaps differ in no more bits than the sets
-    differ in words.
+    the top bits over its hash. A bit of a bitmap tells whether an odd number of
+    words falls on it, so the bitmaps of two sets differ in no more bits than the
+    sets differ in words. The second one tells most pairs apart that the first misses.
     """
     powers = F.lit(rarity_classes(documents))
 
@@ -67,8 +67,12 @@ def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
         power = F.ascii(F.substring(powers, hashed.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1, 1).cast("string"))
         return F.shiftleft(power.cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
-    def flip(bitmap: Column, word: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(F.lit(63)).cast("int")))
+    def bitmap(of_bits: int) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            place = F.shiftright(word, of_bits).bitwiseAND(F.lit(63)).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+        return F.aggregate("codes", F.lit(0).cast("bigint"), flip)
 
     hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     sets = _lines(documents).select("doc_id", "line_no", F.sort_array(F.transform(hashes, code)).alias("codes"))
@@ -79,7 +83,8 @@ def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
         F.xxhash64("codes").alias("id1"),
         F.xxhash64(F.lit("second"), "codes").alias("id2"),
         size.alias("size"),
-        F.aggregate("codes", F.lit(0).cast("bigint"), flip).alias("bitmap"),
+        bitmap(0).alias("bitmap1"),
+        bitmap(6).alias("bitmap2"),
         F.slice("codes", 1, size - F.ceil(size * F.lit(similarity)).cast("int") + 1).alias("prefix"),
     )
 
@@ -87,7 +92,7 @@ def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
 def _entries(first: DataFrame, longest: int | None = None) -> DataFrame:
     """A row for each of the (first ``longest``) prefix words of each set."""
     prefix = F.col("prefix") if longest is None else F.slice("prefix", 1, longest)
-    return first.select("doc_id", "line_no", "size", "bitmap", "matches", F.posexplode(prefix).alias("place", "code"))
+    return first.select("doc_id", "line_no", "size", "bitmap1", "bitmap2", "matches", F.posexplode(prefix).alias("place", "code"))
 
 
 def _side(entries: DataFrame, side: str) -> DataFrame:
@@ -100,7 +105,9 @@ def _may_match(similarity: float) -> Column:
     least_shared = words * (similarity / (1 + similarity)) - 1e-6
     alike = F.least("a_size", "b_size") >= F.lit(similarity) * F.greatest("a_size", "b_size")
     left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
-    differing = F.bit_count(F.col("a_bitmap").bitwiseXOR(F.col("b_bitmap")))
+    differing = F.greatest(
+        *[F.bit_count(F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))) for name in ("bitmap1", "bitmap2")]
+    )
     earlier = (F.col("a_doc_id") < F.col("b_doc_id")) | (
         (F.col("a_doc_id") == F.col("b_doc_id")) & (F.col("a_line_no") < F.col("b_line_no"))
     )
@@ -116,7 +123,7 @@ def pairs_with_leaders(first: DataFrame, similarity: float, rarest: int = 4) ->
     At most ``rarest`` pairs for each set, however many sets resemble each other.
     """
     entries = _entries(first, rarest)
-    at = F.struct("doc_id", "line_no", "size", "bitmap", "place")
+    at = F.struct("doc_id", "line_no", "size", "bitmap1", "bitmap2", "place")
     leaders = entries.groupBy("code").agg(F.min(at).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     leaders = _side(leaders.select("code", "leader.*"), "a")
     return leaders.join(_side(entries, "b"), "code").where(_may_match(similarity)).select(*_PAIR).distinct()
@@ -163,9 +170,9 @@ def repeated_lines(
     lines = stored(line_sets(documents, similarity), "line-sets").where(F.col("size") >= least_words)
     here = F.struct("doc_id", "line_no")
     first = stored(
-        lines.groupBy("id1", "id2", "size", "bitmap", "prefix")
+        lines.groupBy("id1", "id2", "size", "bitmap1", "bitmap2", "prefix")
         .agg(F.min(here).alias("first"), F.max(here).alias("last"))
-        .select("id1", "id2", "size", "bitmap", "prefix", "first.doc_id", "first.line_no", (F.col("first") != F.col("last")).alias("recurs"), F.lit(False).alias("matches")),
+        .select("id1", "id2", "size", "bitmap1", "bitmap2", "prefix", "first.doc_id", "first.line_no", (F.col("first") != F.col("last")).alias("recurs"), F.lit(False).alias("matches")),
         "first-lines",
     )
     for find in (pairs_with_leaders, remaining_pairs):
