@@ -117,7 +117,7 @@ def _may_match(similarity: float) -> Column:
 _PAIR = ("a_doc_id", "a_line_no", "b_doc_id", "b_line_no")
 
 
-def pairs_with_leaders(first: DataFrame, similarity: float, rarest: int = 4) -> DataFrame:
+def pairs_with_leaders(first: DataFrame, similarity: float, rarest: int = 12) -> DataFrame:
     """Candidate pairs of each set with the earliest set that has one of its ``rarest`` words among its own.
 
     At most ``rarest`` pairs for each set, however many sets resemble each other.
