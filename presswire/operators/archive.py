@@ -10,7 +10,7 @@ reduced before the shuffle), and breaks remaining ties deterministically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswire.schema import EVENT_COLUMNS
@@ -19,10 +19,10 @@ _ROW = "_row"
 _KEY = "_key"
 
 
-def _pick_latest(candidates: DataFrame, key_fields: list) -> DataFrame:
+def _pick_latest(candidates: DataFrame, key_fields: list, per: tuple[str, ...] = ("global_event_id",)) -> DataFrame:
     row = F.struct(*[F.col(c) for c in EVENT_COLUMNS]).alias(_ROW)
-    ranked = candidates.select("global_event_id", F.struct(*key_fields, row).alias(_KEY))
-    best = ranked.groupBy("global_event_id").agg(F.max(_KEY).alias(_KEY))
+    ranked = candidates.select(*per, F.struct(*key_fields, row).alias(_KEY))
+    best = ranked.groupBy(*per).agg(F.max(_KEY).alias(_KEY))
     return best.select(*[F.col(f"{_KEY}.{_ROW}.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
@@ -52,6 +52,28 @@ def merge_event_updates(archive: DataFrame, parsed_lines: DataFrame, archive_is_
         untouched = archive.join(touched, "global_event_id", "left_anti").select(*EVENT_COLUMNS)
         affected = archive.join(touched, "global_event_id", "left_semi")
         return untouched.unionByName(merge_event_updates(affected, parsed_lines))
+    return _pick_latest(*_candidates(archive, parsed_lines))
+
+
+def event_version_history(archive: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Every version of each event, numbered, with the date on which the next one replaced it.
+
+    An event has one version per ``date_added``; a missing date comes first. Rows
+    that share id and date are resolved as in :func:`merge_event_updates`. A
+    version holds from its ``date_added`` until the day before ``valid_to``,
+    which is null for the current one.
+    """
+    versions = _pick_latest(*_candidates(archive, parsed_lines), per=("global_event_id", "date_added"))
+    order = Window.partitionBy("global_event_id").orderBy(F.col("date_added").asc_nulls_first())
+    return versions.select(
+        *EVENT_COLUMNS,
+        F.row_number().over(order).alias("version"),
+        F.lead("date_added").over(order).alias("valid_to"),
+    )
+
+
+def _candidates(archive: DataFrame, parsed_lines: DataFrame) -> tuple[DataFrame, list]:
+    """Archive rows and lines with an id in one table, and the fields that say which is preferred."""
     null_ts = F.lit(None).cast("timestamp")
     null_str = F.lit(None).cast("string")
     null_long = F.lit(None).cast("bigint")
@@ -83,7 +105,7 @@ def merge_event_updates(archive: DataFrame, parsed_lines: DataFrame, archive_is_
         F.col("_mentions").alias("k6"),
         F.col("_articles").alias("k7"),
     ]
-    return _pick_latest(from_archive.unionByName(from_lines), keys)
+    return from_archive.unionByName(from_lines), keys
 
 
 def duplicate_event_report(archive: DataFrame) -> DataFrame:

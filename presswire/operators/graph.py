@@ -8,6 +8,8 @@ round, not the whole history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def country_interactions(events: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(weighted: DataFrame, damping: float = DAMPING, doublings: int = 7) -> DataFrame:
+def pagerank(weighted: DataFrame, damping: float = DAMPING, precision: float = 1e-9) -> DataFrame:
     """PageRank (``node, rank``) of a weighted directed graph with uniform teleport.
 
     ``weighted`` is ``src, dst, w`` aggregated per pair; self-pairs only make
@@ -34,11 +36,15 @@ def pagerank(weighted: DataFrame, damping: float = DAMPING, doublings: int = 7)
     ``r = alpha * 1 + r A`` with a scalar ``alpha`` (teleport plus dangling
     mass), so ``r`` is proportional to ``1 (I + A + A^2 + ...)``. That series
     is summed by doubling - ``y <- y (I + A^(2^j))``, ``A^(2^(j+1)) = (A^(2^j))^2``
-    - so ``doublings`` rounds of sparse matrix products cover ``2^doublings``
-    terms (error ``damping^(2^doublings)``) instead of hundreds of power
-    iterations. Products are joins on the shared node and sums per cell; the
-    matrices have at most one cell per node pair.
+    - so ``k`` rounds of sparse matrix products cover ``2^k`` terms instead of
+    ``2^k`` power iterations. The terms left out weigh ``damping^(2^k)``, and
+    ``k`` is the least that brings this to ``precision``. Products are joins on
+    the shared node and sums per cell. The matrices have up to one cell per
+    node pair, which suits graphs of countries rather than of single actors.
     """
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    doublings = max(1, math.ceil(math.log2(math.log(precision) / math.log(damping))))
     nodes = (
         weighted.select(F.col("src").alias("node"))
         .union(weighted.select(F.col("dst").alias("node")))

@@ -36,6 +36,22 @@ def daily_country_tone(observations: DataFrame) -> DataFrame:
     )
 
 
+def press_tone_gap(country_tone: DataFrame) -> DataFrame:
+    """How much milder each country's press is than other countries' on the same day and code, on average.
+
+    ``country_tone`` is the result of :func:`daily_country_tone`. Each country
+    weighs the same in a topic-day, and topic-days that only one covers don't
+    count. Tones that are not finite are left out.
+    """
+    finite = country_tone.where(F.abs("avg_tone") < float("inf"))
+    topic_day = Window.partitionBy("date", "event_code")
+    n = F.count(F.lit(1)).over(topic_day)
+    # tone less the mean of the others, in terms of the mean of all
+    gap = (F.col("avg_tone") - F.avg("avg_tone").over(topic_day)) * n / (n - 1)
+    gaps = finite.select("media_country", n.alias("_n"), F.when(n > 1, gap).alias("_gap")).where("_n > 1")
+    return gaps.groupBy("media_country").agg(F.count(F.lit(1)).alias("topic_days"), F.avg("_gap").alias("tone_gap"))
+
+
 def collect_country_tones(country_tone: DataFrame) -> DataFrame:
     """Per (date, code), the country means as one list sorted by country code.
 

@@ -61,6 +61,18 @@ def merge_event_updates(spark: SparkSession, folder: str) -> DataFrame:
     return archive.merge_event_updates(tables.event_records(spark, folder), parsed)
 
 
+def event_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each event in the archive and the export lines, with the dates it was current."""
+    parsed = accepted_with_arrival(_lines(spark, folder))
+    return archive.event_version_history(tables.event_records(spark, folder), parsed)
+
+
+def export_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's rows as lines of the feed's own format."""
+    use_utc(spark)
+    return export_files.export_lines(tables.event_records(spark, folder))
+
+
 def accepted_with_arrival(lines: DataFrame) -> DataFrame:
     """Accepted typed rows carrying ``arrived_at, file_name, line_no``."""
     return export_files.parse_events(lines, keep=("arrived_at", "file_name", "line_no"))

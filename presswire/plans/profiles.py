@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswire.operators import archive, outlets, quality
+from presswire.operators import archive, conflict, outlets, quality
 from presswire.operators import tone as TN
 from presswire.operators.topics import topic_occurrences
 from presswire.session import use_utc
@@ -74,3 +74,8 @@ def dedupe_event_archive(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids stored more than once, with copies, versions and first/last date added."""
     return archive.duplicate_event_report(_events(spark, folder))
+
+
+def country_conflict_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of days with material conflict between two countries' actors."""
+    return conflict.country_conflict_spells(_events(spark, folder))

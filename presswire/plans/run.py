@@ -7,6 +7,7 @@ Usage::
     python -m presswire.plans.run tone --input <export files> --domains <domain file> \
         --countries <country table> --endpoint <store URL> [--json-out ...] [--quarantine ...]
     python -m presswire.plans.run ingest --input <export files> --table <folder> --quarantine <folder>
+    python -m presswire.plans.run export --table <typed Parquet table> --output <folder> --quarantine <folder>
 
 Export files are read whole (each keeps its line numbers); rejected lines go
 to the quarantine with file, line number and width. Documents are written as
@@ -104,8 +105,8 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="presswire.plans.run")
-    parser.add_argument("job", choices=["trending", "tone", "ingest", "trending-stream", "tone-stream"])
-    parser.add_argument("--input", required=True, help="export files (folder or glob)")
+    parser.add_argument("job", choices=["trending", "tone", "ingest", "export", "trending-stream", "tone-stream"])
+    parser.add_argument("--input", help="export files (folder or glob); needed by every job but export")
     parser.add_argument("--endpoint", help="document store base URL")
     parser.add_argument("--k", type=int, default=5)
     parser.add_argument("--event-codes", help="Parquet table of event_code, label")
@@ -114,10 +115,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--json-out")
     parser.add_argument("--quarantine")
     parser.add_argument("--table")
-    parser.add_argument("--output", help="folder that a stream appends its closed days to")
+    parser.add_argument("--output", help="folder for export files, or the one that a stream appends its closed days to")
     parser.add_argument("--checkpoint", help="folder that keeps a stream's progress")
     parser.add_argument("--once", action="store_true", help="end a stream once it has read the files that are there")
     args = parser.parse_args(argv)
+    if args.job != "export" and not args.input:
+        parser.error("--input is required")
 
     builder = SparkSession.builder.appName(f"presswire-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
@@ -126,6 +129,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job.endswith("-stream"):
         run_stream(spark, args)
         return
+    if args.job == "export":
+        use_utc(spark)
+        export_files.write_export_files(spark.read.parquet(args.table), args.output, args.quarantine)
+        return
     lines = export_files.read_export_files(spark, args.input)
     if args.job == "trending":
         codes = spark.read.parquet(args.event_codes)

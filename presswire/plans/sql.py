@@ -335,3 +335,17 @@ stored AS (
   WHERE collection = 'trending_topics' GROUP BY doc_id)
 SELECT 'trending_topics' AS collection, d.doc_id, CAST(coalesce(s.gen, 0) + 1 AS INTEGER) AS generation, d.body
 FROM docs d LEFT JOIN stored s ON s.doc_id = d.doc_id"""
+
+PRESS_TONE_GAP = f"""WITH tones AS (SELECT * FROM ({DAILY_COUNTRY_TONE}) WHERE isfinite(avg_tone))
+SELECT a.media_country, count(*) AS topic_days, avg(a.avg_tone - a.others) AS tone_gap FROM (
+  SELECT a.date, a.event_code, a.media_country, a.avg_tone, avg(b.avg_tone) AS others
+  FROM tones a JOIN tones b ON a.date = b.date AND a.event_code = b.event_code AND a.media_country <> b.media_country
+  GROUP BY ALL) a GROUP BY a.media_country"""
+
+COUNTRY_CONFLICT_SPELLS = """WITH rows AS (
+  SELECT least(actor1_country_code, actor2_country_code) AS country_a,
+    greatest(actor1_country_code, actor2_country_code) AS country_b, day, global_event_id
+  FROM event_records WHERE quad_class = 4 AND day IS NOT NULL AND actor1_country_code <> actor2_country_code),
+numbered AS (SELECT *, day - CAST(dense_rank() OVER (PARTITION BY country_a, country_b ORDER BY day) AS INTEGER) AS run FROM rows)
+SELECT country_a, country_b, min(day) AS start_day, max(day) AS end_day, count(DISTINCT global_event_id) AS event_count
+FROM numbered GROUP BY country_a, country_b, run"""

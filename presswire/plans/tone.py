@@ -71,6 +71,11 @@ def daily_country_tone(spark: SparkSession, folder: str) -> DataFrame:
     return TN.daily_country_tone(tone_observations(spark, folder))
 
 
+def press_tone_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much milder each country's press is than other countries' on the same topics and days."""
+    return TN.press_tone_gap(daily_country_tone(spark, folder))
+
+
 def collect_country_tones(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and code, the country means as one list sorted by country."""
     return TN.collect_country_tones(daily_country_tone(spark, folder))

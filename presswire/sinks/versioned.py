@@ -17,7 +17,12 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 _MARKER_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType()), T.StructField("compact", T.BooleanType())]
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("compact", T.BooleanType()),
+        T.StructField("merged_files", T.ArrayType(T.StringType())),
+    ]
 )
 
 
@@ -61,25 +66,47 @@ def is_compact(spark: SparkSession, root: str) -> bool:
     return bool(spark.read.schema(_MARKER_SCHEMA).json(_marker_path(root, version)).first().compact)
 
 
+def merged_files(spark: SparkSession, root: str) -> set[str]:
+    """The files of updates that committed versions took in."""
+    if current_version(spark, root) is None:
+        return set()
+    markers = spark.read.schema(_MARKER_SCHEMA).json(f"{root.rstrip('/')}/_commits/*")
+    return {file for marker in markers.select("merged_files").collect() for file in marker.merged_files or ()}
+
+
 def commit_version(
-    df: DataFrame, root: str, version: int, partition_by: tuple[str, ...] = (), compact: bool = False
+    df: DataFrame,
+    root: str,
+    version: int,
+    partition_by: tuple[str, ...] = (),
+    compact: bool = False,
+    merged: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as ``version`` and then mark it committed, and ``compact`` if it has one row per key."""
+    """Write ``df`` as ``version`` and then mark it committed, and ``compact`` if it has one row per key.
+
+    The marker also names the files of updates that this version ``merged``.
+    """
     spark = df.sparkSession
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(root, version))
-    marker = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc), compact)], _MARKER_SCHEMA)
+    marker = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc), compact, merged or [])], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").json(_marker_path(root, version))
 
 
-def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), compact: bool = False) -> int:
+def replace_table(
+    df: DataFrame,
+    root: str,
+    partition_by: tuple[str, ...] = (),
+    compact: bool = False,
+    merged: list[str] | None = None,
+) -> int:
     """Make ``df`` the table's new current contents; returns the version written.
 
     ``df`` may read the current version: the new version goes to a new folder,
     so its input stays intact while it is computed.
     """
     version = (current_version(df.sparkSession, root) or 0) + 1
-    commit_version(df, root, version, partition_by, compact)
+    commit_version(df, root, version, partition_by, compact, merged)
     return version

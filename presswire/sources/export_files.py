@@ -114,3 +114,40 @@ def split_accepted_rejected(
 ) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, rejected lines); together they cover every input line once."""
     return parse_events(lines, keep), validate_records(lines)
+
+
+def _field_text(name: str, kind: str) -> Column:
+    c = F.col(name)
+    if kind == "date":
+        text = F.date_format(c, "yyyyMMdd")
+    elif kind == "boolean":
+        text = c.cast("int").cast("string")
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def has_line() -> Column:
+    """Whether an export line can carry a row so that parsing returns the same values."""
+    fits = ~F.coalesce(F.col(EVENT_LAYOUT[-1][0]).endswith("\r"), F.lit(False))
+    for name, kind in EVENT_LAYOUT:
+        if kind == "string":
+            fits = fits & F.coalesce((F.col(name) != "") & ~F.col(name).rlike(r"[\t\n]"), F.lit(True))
+        elif kind == "date":
+            fits = fits & F.coalesce(F.year(name).between(1, 9999), F.lit(True))
+    return fits
+
+
+def export_lines(events: DataFrame) -> DataFrame:
+    """``global_event_id, line``: typed rows as export lines without line ends.
+
+    Rows that no line can carry (see :func:`has_line`) are left out.
+    """
+    line = F.concat_ws("\t", *[_field_text(name, kind) for name, kind in EVENT_LAYOUT])
+    return events.where(has_line()).select("global_event_id", line.alias("line"))
+
+
+def write_export_files(events: DataFrame, path: str, quarantine: str) -> None:
+    """Write typed rows as export files (UTF-8, LF, no header), and those that no line can carry as Parquet."""
+    export_lines(events).select("line").write.option("lineSep", "\n").text(path)
+    events.where(~has_line()).write.parquet(quarantine)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.operators.archive import merge_event_updates
+from presswire.operators.archive import dedupe_event_archive, merge_event_updates
 from presswire.schema import EVENT_COLUMNS
 from presswire.sinks import versioned
 from presswire.streaming import jobs
@@ -39,6 +39,31 @@ def current_archive(spark: SparkSession, base: DataFrame, log_path: str) -> Data
     return merge_event_updates(base, spark.read.parquet(log_path).select(*UPDATE_COLUMNS))
 
 
-def compact(spark: SparkSession, base: DataFrame, log_path: str, archive_root: str) -> int:
-    """Write the merged archive as a new committed version; returns its number."""
-    return versioned.replace_table(current_archive(spark, base, log_path), archive_root)
+def pending_files(spark: SparkSession, log_path: str, archive_root: str) -> list[str]:
+    """The log's files that no committed archive version includes yet."""
+    return sorted(set(spark.read.parquet(log_path).inputFiles()) - versioned.merged_files(spark, archive_root))
+
+
+def _merge_files(spark: SparkSession, archive_root: str, files: list[str]) -> DataFrame:
+    archive = versioned.read_current(spark, archive_root)
+    if archive is None:
+        raise FileNotFoundError(f"no committed archive version under {archive_root}")
+    is_compact = versioned.is_compact(spark, archive_root)
+    if not files:
+        return archive if is_compact else dedupe_event_archive(archive)
+    return merge_event_updates(archive, spark.read.parquet(*files).select(*UPDATE_COLUMNS), is_compact)
+
+
+def read_archive(spark: SparkSession, log_path: str, archive_root: str) -> DataFrame:
+    """The archive as of the last committed step: its current version upserted with newer updates only."""
+    return _merge_files(spark, archive_root, pending_files(spark, log_path, archive_root))
+
+
+def compact(spark: SparkSession, log_path: str, archive_root: str) -> int:
+    """Fold the log's newer updates into a new archive version; returns its number.
+
+    One commit marker makes the version current and records the updates it
+    includes, so a run stopped before it changes nothing.
+    """
+    files = pending_files(spark, log_path, archive_root)
+    return versioned.replace_table(_merge_files(spark, archive_root, files), archive_root, compact=True, merged=files)
