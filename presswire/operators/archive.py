@@ -27,9 +27,21 @@ def _pick_latest(candidates: DataFrame, key_fields: list, per: tuple[str, ...] =
 
 
 def dedupe_event_archive(archive: DataFrame) -> DataFrame:
-    """One row per id: latest ``date_added``, then most mentions, then most articles."""
+    """One row per id: latest ``date_added``, then most mentions, then most articles.
+
+    Repeated ids are found from the id column alone; rows whose id occurs once
+    pass through, and only the others are compared.
+    """
     keys = [F.col("date_added").alias("k1"), F.col("num_mentions").alias("k2"), F.col("num_articles").alias("k3")]
-    return _pick_latest(archive, keys)
+    repeated = _repeated_ids(archive).select(F.col("global_event_id").alias("_id"))
+    same = F.col("global_event_id").eqNullSafe(F.col("_id"))
+    once = archive.join(repeated, same, "left_anti").select(*EVENT_COLUMNS)
+    return once.unionByName(_pick_latest(archive.join(repeated, same, "left_semi"), keys))
+
+
+def _repeated_ids(archive: DataFrame) -> DataFrame:
+    copies = archive.groupBy("global_event_id").agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.where(F.col("_copies") > 1).select("global_event_id")
 
 
 def merge_event_updates(archive: DataFrame, parsed_lines: DataFrame, archive_is_compact: bool = False) -> DataFrame:
@@ -115,13 +127,7 @@ def duplicate_event_report(archive: DataFrame) -> DataFrame:
     found from the id column alone and excluded with a semi-join first, so only
     the repeated ids' full rows are shuffled for the version count.
     """
-    repeated = (
-        archive.groupBy("global_event_id")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select("global_event_id")
-    )
-    dups = archive.join(repeated, "global_event_id", "left_semi")
+    dups = archive.join(_repeated_ids(archive), "global_event_id", "left_semi")
     row = F.struct(*[F.col(c) for c in EVENT_COLUMNS])
     per_version = dups.groupBy("global_event_id", row.alias("_row")).agg(
         F.count(F.lit(1)).alias("_n"),

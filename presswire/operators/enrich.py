@@ -30,7 +30,7 @@ def normalize_domains(events: DataFrame) -> DataFrame:
 def recode_countries(domain_countries: DataFrame, country_codes: DataFrame) -> DataFrame:
     """``domain, alpha2, alpha3``: three-letter code by exact two-letter match, else null."""
     countries = country_codes.select("alpha2", "alpha3")
-    return domain_countries.join(F.broadcast(countries), "alpha2", "left").select(
+    return domain_countries.join(countries, "alpha2", "left").select(
         "domain", "alpha2", "alpha3"
     )
 
@@ -68,7 +68,7 @@ def with_media_country(
 
 def label_event_codes(events: DataFrame, event_codes: DataFrame) -> DataFrame:
     """Add ``label`` by exact event-code match ('010' and '10' differ)."""
-    return events.join(F.broadcast(event_codes.select("event_code", "label")), "event_code", "left")
+    return events.join(event_codes.select("event_code", "label"), "event_code", "left")
 
 
 def codes_matching_keyword(event_codes: DataFrame, keyword: str) -> DataFrame:
@@ -78,5 +78,5 @@ def codes_matching_keyword(event_codes: DataFrame, keyword: str) -> DataFrame:
 
 def filter_by_topic_keyword(events: DataFrame, event_codes: DataFrame, keyword: str) -> DataFrame:
     """Events whose code's label contains ``keyword``; repeats are kept."""
-    matching = F.broadcast(codes_matching_keyword(event_codes, keyword))
+    matching = codes_matching_keyword(event_codes, keyword)
     return events.join(matching, "event_code", "left_semi").select(*events.columns)
