@@ -15,7 +15,7 @@ def code_consistency_report(events: DataFrame, event_codes: DataFrame) -> DataFr
     A row may carry several issues; each is counted. The known-code lookup is
     a broadcast of the bounded codebook.
     """
-    known = F.broadcast(event_codes.select("event_code", F.lit(True).alias("_known")))
+    known = event_codes.select("event_code", F.lit(True).alias("_known"))
     rows = events.where(F.col("event_code").isNotNull()).select("event_code", "event_base_code", "event_root_code")
     flagged = rows.join(known, "event_code", "left").select(
         "event_code",

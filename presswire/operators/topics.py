@@ -65,7 +65,7 @@ def daily_root_counts(occurrences: DataFrame, event_codes: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("event_count")
     )
     day_total = F.sum("event_count").over(Window.partitionBy("date"))
-    labels = F.broadcast(event_codes.select(F.col("event_code").alias("root_code"), "label"))
+    labels = event_codes.select(F.col("event_code").alias("root_code"), "label")
     return (
         roots.withColumn("share", F.col("event_count") / day_total)
         .join(labels, "root_code", "left")
