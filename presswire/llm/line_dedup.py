@@ -13,6 +13,8 @@ repeats costs no more than another. All work is done by built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,30 +28,37 @@ COUNTERS = 1 << 16
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line`` (from 0) of all documents with an id."""
+    """``doc_id, line_no, line`` (from 0) of all documents with an id. All white space in a line becomes spaces."""
+    text = F.col("text")
+    for other in "\t\v\f\r":
+        text = F.replace(text, F.lit(other), F.lit(" "))
     return documents.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
+        "doc_id", F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line")
     )
 
 
 def _words(line: Column) -> Column:
-    """The words of a line, split at spaces alone where it has no other white space, which is much faster."""
-    split = F.when(line.rlike(r"[\x09-\x0D]"), F.split(line, r"[\x20\x09-\x0D]+")).otherwise(F.split(line, " "))
-    return F.array_remove(split, "")
+    """The words of a line from ``_lines``. A split at single spaces is much faster than one at a pattern."""
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _table(values: Iterable[int]) -> Column:
+    """A constant array to look numbers up in, which costs a lambda less than to compute them."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
-def rarity_classes(documents: DataFrame) -> bytes:
-    """For each group of words the power of two that its count in the corpus reaches, one byte each."""
+def rarity_classes(documents: DataFrame) -> list[int]:
+    """For each group of words the power of two that its count in the corpus reaches."""
     counts = (
         _lines(documents)
         .select(F.explode(_words(F.col("line"))).alias("word"))
         .groupBy(F.xxhash64("word").bitwiseAND(F.lit(COUNTERS - 1)).alias("at"))
         .count()
     )
-    powers = bytearray(COUNTERS)
+    powers = [0] * COUNTERS
     for row in counts.select("at", F.floor(F.log2("count")).alias("power")).collect():
         powers[row["at"]] = row["power"]
-    return bytes(powers)
+    return powers
 
 
 def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
@@ -61,18 +70,20 @@ def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
     words falls on it, so the bitmaps of two sets differ in no more bits than the
     sets differ in words. The second one tells most pairs apart that the first misses.
     """
-    powers = F.lit(rarity_classes(documents))
+    powers = _table(rarity_classes(documents))
 
     def code(hashed: Column) -> Column:
-        power = F.ascii(F.substring(powers, hashed.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(power.cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
-
-    def bitmap(of_bits: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            place = F.shiftright(word, of_bits).bitwiseAND(F.lit(63)).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-
-        return F.aggregate("codes", F.lit(0).cast("bigint"), flip)
+        power = powers[hashed.bitwiseAND(F.lit(COUNTERS - 1))]
+        return F.shiftleft(power, 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
+
+    def bitmap(first_bit: int) -> Column:
+        """A word's place is the number in six bits of its code, from ``first_bit``."""
+        single = [1 << place for place in range(63)] + [-1 << 63]
+        flips = _table(single[code >> first_bit] for code in range(64 << first_bit))
+        six_bits = F.lit(63 << first_bit)
+        return F.aggregate(
+            "codes", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(flips[word.bitwiseAND(six_bits)])
+        )
 
     hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     sets = _lines(documents).select("doc_id", "line_no", F.sort_array(F.transform(hashes, code)).alias("codes"))
