@@ -87,8 +87,21 @@ def sampling_rates(documents: DataFrame, power: float = 0.8) -> DataFrame:
     values of their own. Texts without words carry no weight in the mixture and
     get probability 0. Columns of the three names are replaced.
     """
+    return _rated(_described(documents), power)
+
+
+def sampling_rates_by_id(documents: DataFrame, power: float = 0.8) -> DataFrame:
+    """As ``sampling_rates``, for ``doc_id``, ``source`` and ``lang`` alone: texts are read once."""
+    narrow = _described(documents).select("doc_id", *DIMENSIONS, "tokens")
+    return _rated(stored(narrow, "mixture-documents"), power)
+
+
+def _described(documents: DataFrame) -> DataFrame:
     words = F.when(F.col("text").isNull(), 0).otherwise(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
-    described = documents.withColumns({"topic": topic(F.coalesce("text", F.lit(""))), "tokens": words.cast("bigint")})
+    return documents.withColumns({"topic": topic(F.coalesce("text", F.lit(""))), "tokens": words.cast("bigint")})
+
+
+def _rated(described: DataFrame, power: float) -> DataFrame:
     cells = stored(
         described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixture-cells"
     )
