@@ -37,8 +37,8 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the target shares of sources, languages and topics."""
-    return mixing.mix(docs)
+    """Sample half of the tokens, to the target shares of sources, languages and topics."""
+    return mixing.mix(docs, keep=mixing.KEEP)
 
 
 STAGES = [

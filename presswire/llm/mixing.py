@@ -22,6 +22,9 @@ TOPICS = {
 
 DIMENSIONS = ("source", "lang", "topic")
 
+#: Share of the corpus's tokens that the training corpus takes.
+KEEP = 0.5
+
 
 def topic(text: Column) -> Column:
     """The first topic of ``TOPICS`` whose pattern occurs in the text."""
@@ -77,23 +80,29 @@ def _with(left: DataFrame, right: DataFrame, name: str) -> DataFrame:
     return left.join(other, left[name].eqNullSafe(other["_value"])).drop("_value")
 
 
-def sampling_rates(documents: DataFrame, power: float = 0.8) -> DataFrame:
+def sampling_rates(documents: DataFrame, power: float = 0.8, keep: float | None = None) -> DataFrame:
     """Every document with ``topic``, ``tokens`` and its ``probability`` to be sampled, beside its own columns.
 
     The targets of each dimension flatten the corpus's own shares with
-    ``power``: 1 leaves them, 0 weighs all values alike. The combination that
-    must grow most is taken whole and the others in proportion, so that the
-    expected sample has the raked shares. Null sources and languages count as
-    values of their own. Texts without words carry no weight in the mixture and
-    get probability 0. Columns of the three names are replaced.
+    ``power``: 1 leaves them, 0 weighs all values alike.
+
+    ``keep`` is the share of all tokens that the expected sample has. Combinations
+    too rare for their part of it are taken whole, and the others fill the sample
+    in proportion to their raked shares. Without ``keep`` the sample is the largest
+    that has exactly the raked shares; a single rare combination can make that
+    one very small.
+
+    Null sources and languages count as values of their own. Texts without words
+    carry no weight in the mixture and get probability 0. Columns of the three
+    names are replaced.
     """
-    return _rated(_described(documents), power)
+    return _rated(_described(documents), power, keep)
 
 
-def sampling_rates_by_id(documents: DataFrame, power: float = 0.8) -> DataFrame:
+def sampling_rates_by_id(documents: DataFrame, power: float = 0.8, keep: float | None = None) -> DataFrame:
     """As ``sampling_rates``, for ``doc_id``, ``source`` and ``lang`` alone: texts are read once."""
     narrow = _described(documents).select("doc_id", *DIMENSIONS, "tokens")
-    return _rated(stored(narrow, "mixture-documents"), power)
+    return _rated(stored(narrow, "mixture-documents"), power, keep)
 
 
 def _described(documents: DataFrame) -> DataFrame:
@@ -101,14 +110,38 @@ def _described(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"topic": topic(F.coalesce("text", F.lit(""))), "tokens": words.cast("bigint")})
 
 
-def _rated(described: DataFrame, power: float) -> DataFrame:
+def _scale(raked: DataFrame, keep: float | None) -> float | None:
+    """What to multiply each combination's growth (``share`` over ``tokens``) by for its probability, at most 1.
+
+    Starts as if no combination were too rare, and makes up for what those that
+    are lack. The scale only rises, and ends at the one that gives ``keep``.
+    """
+    growth = F.col("share") / F.col("tokens")
+    if keep is None:
+        return raked.agg(1 / F.max(growth)).first()[0]
+    scale = 0.0
+    while True:
+        whole = growth * scale >= 1
+        sums = raked.agg(
+            F.sum("tokens").alias("all"),
+            F.sum(F.when(whole, F.col("tokens")).otherwise(0)).alias("whole"),
+            F.sum(F.when(~whole, F.col("share"))).alias("others"),
+        ).first()
+        if not sums["others"]:
+            return scale
+        higher = (keep * sums["all"] - sums["whole"]) / sums["others"]
+        if higher <= scale * (1 + 1e-9):
+            return scale
+        scale = higher
+
+
+def _rated(described: DataFrame, power: float, keep: float | None) -> DataFrame:
     cells = stored(
         described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixture-cells"
     )
     raked = rake(cells, {name: flattened_targets(cells, name, power) for name in DIMENSIONS})
-    growth = raked.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], (F.col("share") / F.col("tokens")).alias("_g"))
-    growth = stored(growth, "mixture-weights")
-    rates = growth.withColumn("_rate", F.col("_g") / growth.agg(F.max("_g")).scalar()).drop("_g")
+    rate = F.col("share") / F.col("tokens") * F.lit(_scale(raked, keep))
+    rates = raked.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], rate.alias("_rate"))
     same = [described[d].eqNullSafe(rates[f"_{d}"]) for d in DIMENSIONS]
     rated = described.join(rates, same, "left")
     chance = F.when(F.col("tokens") > 0, F.least(F.col("_rate"), F.lit(1.0))).otherwise(0.0)
@@ -124,6 +157,6 @@ def sampled(seed: int = 17) -> Column:
     return place < F.col("probability")
 
 
-def mix(documents: DataFrame, power: float = 0.8, seed: int = 17) -> DataFrame:
+def mix(documents: DataFrame, power: float = 0.8, seed: int = 17, keep: float | None = None) -> DataFrame:
     """The sampled documents, with their own columns."""
-    return sampling_rates(documents, power).where(sampled(seed)).select(documents.columns)
+    return sampling_rates(documents, power, keep).where(sampled(seed)).select(documents.columns)

@@ -43,7 +43,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's topic, tokens, probability to be sampled at the target mixture, and whether it is."""
-    return mixing.sampling_rates_by_id(documents(spark, folder)).select(
+    return mixing.sampling_rates_by_id(documents(spark, folder), keep=mixing.KEEP).select(
         "doc_id", "source", "lang", "topic", "tokens", "probability", mixing.sampled().alias("sampled")
     )
 

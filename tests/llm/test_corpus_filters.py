@@ -134,3 +134,19 @@ def test_sample_is_flatter_than_the_corpus(spark):
     assert sample.columns == table.columns
     assert 120 < sample.where("source = 'big'").count() < 280
     assert mixing.mix(table.limit(0)).count() == 0
+
+
+def test_a_rare_combination_does_not_shrink_the_sample(spark):
+    draw = random.Random(8)
+    rows = [(i, sentence(draw, 20), "en", "big" if i % 10 else "small", 0) for i in range(1000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    rare = spark.createDataFrame([(1000, "single", "xx", "new", 0)], SCHEMA)
+    for documents in (table, table.union(rare)):
+        rates = mixing.sampling_rates(documents, power=0.5, keep=0.5).where("tokens > 0").toPandas()
+        kept = (rates["tokens"] * rates["probability"]).sum() / rates["tokens"].sum()
+        assert kept == pytest.approx(0.5, abs=1e-6)
+        chance = rates.groupby("source")["probability"].first()
+        assert chance["small"] == pytest.approx(1.0) and chance["big"] == pytest.approx(4 / 9, abs=1e-3)
+    assert chance["new"] == pytest.approx(1.0)
+    assert min(r.probability for r in mixing.sampling_rates(table, keep=1.0).collect()) == pytest.approx(1.0)
+    assert mixing.mix(table.limit(0), keep=0.5).count() == 0
