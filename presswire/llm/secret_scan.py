@@ -86,24 +86,26 @@ def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The spans that count by themselves, and weak ones with a complementary part within ``scope``.
 
     Parts meet in stretches of ``scope`` code points of one text, which hold a
-    bounded number of spans; a part looks in its own stretch and in those beside it. A
-    weak candidate that overlaps a span counting by itself is part of that, and left out.
+    bounded number of spans; a candidate looks in all stretches from its start to its end,
+    and parts are also listed in those beside their own. A weak candidate that overlaps a
+    span counting by itself is part of that, and left out.
     """
     strong = F.col("kind").isin(*BASE)
-    stretch = F.floor(F.col("start") / scope)
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
     parts = spans.select(
         F.col("row").alias("_row"), F.col("kind").alias("_kind"), F.col("start").alias("_start"), F.col("end").alias("_end"),
-        F.explode(F.sequence(stretch - 1, F.floor(F.col("end") / scope) + 1)).alias("_stretch"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("_stretch"),
     )
-    weak = spans.where(~strong).withColumn("stretch", stretch)
+    weak = spans.where(~strong).withColumn("stretch", F.explode(F.sequence(first, last)))
     here = (F.col("row") == F.col("_row")) & (F.col("stretch") == F.col("_stretch"))
     overlaps = (F.col("_start") < F.col("end")) & (F.col("start") < F.col("_end"))
-    alone = weak.join(parts.where(F.col("_kind").isin(*BASE)), here & overlaps, "left_anti")
     fits = F.lit(False)
     for kind, others in COMPLEMENTS.items():
         fits = fits | ((F.col("kind") == kind) & F.col("_kind").isin(*others))
     near = (F.col("_start") - F.col("end") <= scope) & (F.col("start") - F.col("_end") <= scope)
-    linked = alone.join(parts, here & fits & near & ~overlaps, "left_semi").drop("stretch")
+    covers = F.col("_kind").isin(*BASE) & overlaps
+    met = weak.join(parts, here & (covers | (fits & near & ~overlaps)))
+    linked = met.groupBy(*spans.columns).agg(F.bool_or(covers).alias("covered")).where("not covered").drop("covered")
     return spans.where(strong).unionByName(linked)
 
 

@@ -144,6 +144,35 @@ def test_weak_secrets_need_a_complement(spark):
     assert (summary[1].n_access, summary[1].n_hex, summary[1].spans) == (1, 1, "access:0:20,hex:21:37")
 
 
+def test_linked_parts_match_all_pairs(spark):
+    draw = random.Random(9)
+    texts = []
+    for offset in range(200):
+        for length in (30, 190, 450):
+            for gap in (0, 199, 200, 201):
+                end = offset + length
+                texts.append([("key", offset, end), ("endpoint", end + gap, end + gap + draw.choice([20, 700]))])
+    for _ in range(200):
+        starts = [draw.randrange(3000) for _ in range(8)]
+        texts.append([(draw.choice(list(secret_scan.KINDS)), s, s + draw.choice([20, 150, 900])) for s in sorted(set(starts))])
+
+    def apart(a, b):
+        return max(a[1] - b[2], b[1] - a[2])
+
+    expected = set()
+    for row, spans in enumerate(texts):
+        certain = [s for s in spans if s[0] in secret_scan.BASE]
+        for span in spans:
+            others = [s for s in spans if s[0] in secret_scan.COMPLEMENTS.get(span[0], ())]
+            alone = all(apart(span, s) >= 0 for s in certain)
+            if span in certain or alone and any(0 <= apart(span, s) <= 200 for s in others):
+                expected.add((row, *span))
+    table = [(row, *span) for row, spans in enumerate(texts) for span in spans]
+    linked = secret_scan.link_parts(spark.createDataFrame(table, "row bigint, kind string, start bigint, end bigint"))
+    got = [tuple(r) for r in linked.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_archives_round_trip(spark, scratch_dir):
     big, small = "<p>é</p>" * 300, "<p>tiny</p>"
     rows = [(1, "http://a.example", big), (7, None, big), (3, "x\r\ny", big), (4, "u", small), (5, "u", small), (6, "u", None)]
