@@ -13,11 +13,11 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswire.llm.common import broadcast_if_small, limit_text_batches, stored
@@ -64,25 +64,44 @@ class Postings:
         self.top = max(self.block_tops)
 
 
+@dataclass
+class WordStatistics:
+    """What BM25 weighs words by: the number of items, their mean length, and how many of them use each word."""
+
+    items: int
+    mean_length: float
+    used: Mapping[str, int]
+
+
 class ItemIndex:
     """BM25 over test items, with each item's scores divided by what its own text scores.
 
     A passage that holds all of an item's words scores 1 or so whatever the
-    item's length, which gives one threshold a meaning for all items.
+    item's length, which gives one threshold a meaning for all items. An index of
+    some of the items needs the ``statistics`` of all of them.
     """
 
-    def __init__(self, texts: list[str | None], threshold: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self,
+        texts: list[str | None],
+        threshold: float,
+        k1: float = 1.2,
+        b: float = 0.75,
+        statistics: WordStatistics | None = None,
+    ):
         self.threshold = threshold
         tokens = [words(t) for t in texts]
-        mean = sum(map(len, tokens)) / max(len(tokens), 1) or 1.0
-        used = Counter(w for t in tokens for w in set(t))
+        if statistics is None:
+            mean = sum(map(len, tokens)) / max(len(tokens), 1) or 1.0
+            statistics = WordStatistics(len(texts), mean, Counter(w for t in tokens for w in set(t)))
+        n_items, mean, used = statistics.items, statistics.mean_length, statistics.used
         self.postings: dict[str, Postings] = defaultdict(Postings)
         self.telling: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.needed: list[float] = []
         for item, own in enumerate(tokens):
             counts = Counter(own)
             weight = {
-                w: math.log(1 + (len(texts) - used[w] + 0.5) / (used[w] + 0.5))
+                w: math.log(1 + (n_items - used[w] + 0.5) / (used[w] + 0.5))
                 * n * (k1 + 1) / (n + k1 * (1 - b + b * len(own) / mean))
                 for w, n in counts.items()
             }
@@ -163,8 +182,10 @@ class Match:
 class ItemFinder:
     """Finds items in whole texts: retrieves by passage, then verifies."""
 
-    def __init__(self, texts: list[str | None], threshold: float, overlap: float):
-        self.index = ItemIndex(texts, threshold)
+    def __init__(
+        self, texts: list[str | None], threshold: float, overlap: float, statistics: WordStatistics | None = None
+    ):
+        self.index = ItemIndex(texts, threshold, statistics=statistics)
         self.overlap = overlap
         parts = [tuple(map(words, split_answer(t))) for t in texts]
         self.questions = [shingles(q) for q, _ in parts]
@@ -206,7 +227,8 @@ def find_benchmark_items(
     """``doc_id, item_id, score, question_overlap, answer_overlap`` for each item that a document contains.
 
     ``benchmark`` has ``item_id, text``. Items are indexed ``items_at_once`` at
-    a time, each time against all documents, so an index has a bounded size.
+    a time, each time against all documents, so an index has a bounded size;
+    words are weighed by their use in all items.
     ``threshold`` is the least share of an item's own BM25 score, ``overlap``
     the least share of its five-word runs. Items without words match nothing,
     as do null and empty texts; repeated rows are reported one by one. Other
@@ -215,19 +237,50 @@ def find_benchmark_items(
     limit_text_batches(documents.sparkSession)
     n = benchmark.count()
     blocks = max(-(-n // items_at_once), 1)
-    found = [_find_block(documents, benchmark, k, blocks, threshold, overlap) for k in range(blocks)]
+    weigh = _statistics_by_block(benchmark, blocks) if blocks > 1 else lambda block: None
+    found = [_find_block(documents, benchmark, k, blocks, threshold, overlap, weigh(k)) for k in range(blocks)]
     result = found[0]
     for more in found[1:]:
         result = result.unionByName(more)
     return result
 
 
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(blocks))
+
+
+def _statistics_by_block(benchmark: DataFrame, blocks: int) -> Callable[[int], WordStatistics]:
+    """For a block's number the statistics of all items, with the counts of the words that the block uses."""
+
+    @F.pandas_udf("array<string>")
+    def split(texts: pd.Series) -> pd.Series:
+        return texts.map(words)
+
+    items = stored(benchmark.select(_block(blocks).alias("block"), split("text").alias("words")), "benchmark-words")
+    items = items.where(F.size("words") > 0)
+    totals = items.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("mean")).first()
+    each = items.select("block", F.explode(F.array_distinct("words")).alias("word"))
+    used = stored(each.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks")), "benchmark-word-counts")
+
+    def of_block(block: int) -> WordStatistics:
+        own = used.where(F.array_contains("blocks", F.lit(block).cast("bigint"))).select("word", "n").collect()
+        return WordStatistics(totals["n"], totals["mean"] or 1.0, {r["word"]: r["n"] for r in own})
+
+    return of_block
+
+
 def _find_block(
-    documents: DataFrame, benchmark: DataFrame, block: int, blocks: int, threshold: float, overlap: float
+    documents: DataFrame,
+    benchmark: DataFrame,
+    block: int,
+    blocks: int,
+    threshold: float,
+    overlap: float,
+    statistics: WordStatistics | None,
 ) -> DataFrame:
-    items = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select(F.col("item_id").cast("string"), "text").collect()
+    items = benchmark.where(_block(blocks) == block).select(F.col("item_id").cast("string"), "text").collect()
     items = [(r["item_id"], r["text"]) for r in items if words(r["text"])]
-    finder = ItemFinder([text for _, text in items], threshold, overlap)
+    finder = ItemFinder([text for _, text in items], threshold, overlap, statistics)
     ids = [item_id for item_id, _ in items]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -103,6 +103,18 @@ def test_benchmark_items_are_found_whole_only(spark):
     assert decontamination.find_benchmark_items(corpus(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_items_are_indexed_at_once(spark):
+    draw = random.Random(10)
+    items = [sentence(draw, draw.randint(10, 30)) + " common words.\n" + sentence(draw, 8) for _ in range(20)]
+    partly = [" ".join(w for k, w in enumerate(item.split(" ")) if k) for item in items]
+    benchmark = spark.createDataFrame([*enumerate(items), (20, None)], "item_id bigint, text string")
+    scores = []
+    for at_once in (50_000, 7):
+        found = decontamination.find_benchmark_items(corpus(spark, partly), benchmark, overlap=0.5, items_at_once=at_once)
+        scores.append({(r.doc_id, r.item_id): round(r.score, 9) for r in found.collect()})
+    assert len(scores[0]) == 20 and scores[0] == scores[1]
+
+
 def test_search_returns_every_item_above_the_threshold():
     draw = random.Random(4)
     items = [" ".join(draw.choices([f"w{i}" for i in range(60)], k=12)) for _ in range(200)]
