@@ -41,6 +41,15 @@ def flattened_targets(cells: DataFrame, dimension: str, power: float) -> DataFra
     return sums.select(dimension, (F.pow("sum", F.lit(power)) / total.scalar()).alias("target"))
 
 
+def given_targets(cells: DataFrame, dimension: str, targets: DataFrame) -> DataFrame:
+    """The ``target`` of each value that occurs, scaled to one in total; 0 for values that ``targets`` lacks."""
+    present = cells.select(dimension).distinct()
+    given = targets.select(F.col(dimension).alias("_value"), "target")
+    known = present.join(given, present[dimension].eqNullSafe(given["_value"]), "left")
+    known = known.select(dimension, F.coalesce("target", F.lit(0.0)).alias("target"))
+    return known.withColumn("target", F.col("target") / known.agg(F.sum("target")).scalar())
+
+
 def rake(
     cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, max_rounds: int = 30
 ) -> DataFrame:
@@ -61,7 +70,7 @@ def rake(
         raked = raked.withColumn("off", F.lit(0.0))
         for name in targets:
             sums = raked.groupBy(name).agg(F.sum("share").alias("sum"))
-            factor = F.col(f"{name}_target") / F.col("sum")
+            factor = F.when(F.col("sum") > 0, F.col(f"{name}_target") / F.col("sum")).otherwise(1.0)
             raked = (
                 _with(raked, sums, name)
                 .withColumns({"off": F.greatest("off", F.abs(factor - 1)), "share": F.col("share") * factor})
@@ -80,11 +89,15 @@ def _with(left: DataFrame, right: DataFrame, name: str) -> DataFrame:
     return left.join(other, left[name].eqNullSafe(other["_value"])).drop("_value")
 
 
-def sampling_rates(documents: DataFrame, power: float = 0.8, keep: float | None = None) -> DataFrame:
+def sampling_rates(
+    documents: DataFrame, power: float = 0.8, keep: float | None = None, targets: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Every document with ``topic``, ``tokens`` and its ``probability`` to be sampled, beside its own columns.
 
     The targets of each dimension flatten the corpus's own shares with
-    ``power``: 1 leaves them, 0 weighs all values alike.
+    ``power``: 1 leaves them, 0 weighs all values alike. ``targets`` replaces
+    those of the dimensions it names (source, lang, topic) by tables of that column and
+    ``target``, a weight; values that a table lacks are not sampled.
 
     ``keep`` is the share of all tokens that the expected sample has. Combinations
     too rare for their part of it are taken whole, and the others fill the sample
@@ -96,13 +109,13 @@ def sampling_rates(documents: DataFrame, power: float = 0.8, keep: float | None
     carry no weight in the mixture and get probability 0. Columns of the three
     names are replaced.
     """
-    return _rated(_described(documents), power, keep)
+    return _rated(_described(documents), power, keep, targets or {})
 
 
 def sampling_rates_by_id(documents: DataFrame, power: float = 0.8, keep: float | None = None) -> DataFrame:
     """As ``sampling_rates``, for ``doc_id``, ``source`` and ``lang`` alone: texts are read once."""
     narrow = _described(documents).select("doc_id", *DIMENSIONS, "tokens")
-    return _rated(stored(narrow, "mixture-documents"), power, keep)
+    return _rated(stored(narrow, "mixture-documents"), power, keep, {})
 
 
 def _described(documents: DataFrame) -> DataFrame:
@@ -135,11 +148,15 @@ def _scale(raked: DataFrame, keep: float | None) -> float | None:
         scale = higher
 
 
-def _rated(described: DataFrame, power: float, keep: float | None) -> DataFrame:
+def _rated(described: DataFrame, power: float, keep: float | None, given: dict[str, DataFrame]) -> DataFrame:
     cells = stored(
         described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixture-cells"
     )
-    raked = rake(cells, {name: flattened_targets(cells, name, power) for name in DIMENSIONS})
+    targets = {
+        name: given_targets(cells, name, given[name]) if name in given else flattened_targets(cells, name, power)
+        for name in DIMENSIONS
+    }
+    raked = rake(cells, targets)
     rate = F.col("share") / F.col("tokens") * F.lit(_scale(raked, keep))
     rates = raked.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], rate.alias("_rate"))
     same = [described[d].eqNullSafe(rates[f"_{d}"]) for d in DIMENSIONS]
@@ -157,6 +174,12 @@ def sampled(seed: int = 17) -> Column:
     return place < F.col("probability")
 
 
-def mix(documents: DataFrame, power: float = 0.8, seed: int = 17, keep: float | None = None) -> DataFrame:
+def mix(
+    documents: DataFrame,
+    power: float = 0.8,
+    seed: int = 17,
+    keep: float | None = None,
+    targets: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """The sampled documents, with their own columns."""
-    return sampling_rates(documents, power, keep).where(sampled(seed)).select(documents.columns)
+    return sampling_rates(documents, power, keep, targets).where(sampled(seed)).select(documents.columns)

@@ -150,3 +150,13 @@ def test_a_rare_combination_does_not_shrink_the_sample(spark):
     assert chance["new"] == pytest.approx(1.0)
     assert min(r.probability for r in mixing.sampling_rates(table, keep=1.0).collect()) == pytest.approx(1.0)
     assert mixing.mix(table.limit(0), keep=0.5).count() == 0
+
+
+def test_sample_follows_given_targets(spark):
+    draw = random.Random(11)
+    rows = [(i, sentence(draw, 20), "en", "abc"[i % 3], 0) for i in range(300)]
+    targets = {"source": spark.createDataFrame([("a", 3.0), ("b", 1.0), ("absent", 4.0)], "source string, target double")}
+    table = spark.createDataFrame(rows, SCHEMA)
+    rates = mixing.sampling_rates(table, targets=targets).toPandas().groupby("source")["probability"].first()
+    assert rates.to_dict() == pytest.approx({"a": 1.0, "b": 1 / 3, "c": 0.0})
+    assert {r.source for r in mixing.mix(table, targets=targets).collect()} == {"a", "b"}
