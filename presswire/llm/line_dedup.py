@@ -62,9 +62,10 @@ def rarity_classes(documents: DataFrame) -> list[int]:
 
 
 def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
-    """Each line as ``doc_id, line_no, id1, id2, size, bitmap1, bitmap2, prefix``.
+    """Each line as ``doc_id, line_no, n_words, id1, id2, size, bitmap1, bitmap2, prefix``.
 
-    ``id1`` and ``id2`` together identify the word set. ``prefix`` holds the
+    ``n_words`` counts repeated words too, ``size`` does not. ``id1`` and ``id2``
+    together identify the word set. ``prefix`` holds the
     codes of its rarest words, rarest first; a word's code is its rarity class in
     the top bits over its hash. A bit of a bitmap tells whether an odd number of
     words falls on it, so the bitmaps of two sets differ in no more bits than the
@@ -85,12 +86,16 @@ def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
             "codes", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(flips[word.bitwiseAND(six_bits)])
         )
 
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    sets = _lines(documents).select("doc_id", "line_no", F.sort_array(F.transform(hashes, code)).alias("codes"))
+    words = _words(F.col("line"))
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    sets = _lines(documents).select(
+        "doc_id", "line_no", F.size(words).alias("n_words"), F.sort_array(F.transform(hashes, code)).alias("codes")
+    )
     size = F.size("codes")
     return sets.select(
         "doc_id",
         "line_no",
+        "n_words",
         F.xxhash64("codes").alias("id1"),
         F.xxhash64(F.lit("second"), "codes").alias("id2"),
         size.alias("size"),
@@ -174,11 +179,11 @@ def repeated_lines(
 
     Lines are in order of ``doc_id``, then place. It doesn't matter whether the
     earlier line is itself removed. Lines with fewer than ``least_words``
-    different words never match. Documents without a match have no row.
+    words, repeated ones included, never match. Documents without a match have no row.
     Repeated rows of one ``doc_id`` stand at equal places, so neither removes
     the other's lines.
     """
-    lines = stored(line_sets(documents, similarity), "line-sets").where(F.col("size") >= least_words)
+    lines = stored(line_sets(documents, similarity), "line-sets").where(F.col("n_words") >= least_words)
     here = F.struct("doc_id", "line_no")
     first = stored(
         lines.groupBy("id1", "id2", "size", "bitmap1", "bitmap2", "prefix")

@@ -87,6 +87,12 @@ def test_repeated_lines_match_all_pairs(spark):
     assert line_dedup.remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_long_lines_of_few_different_words_are_removed(spark):
+    texts = ["The " * 119, "other\n" + "The " * 119, "The", "a b a b a", "a b a b a", "a b", "a b"]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(corpus(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [texts[0], "other", "The", "a b a b a", "", "a b", "a b"]
+
+
 def test_benchmark_items_are_found_whole_only(spark):
     draw = random.Random(3)
     items = [sentence(draw, 20) + ".\n" + sentence(draw, 8) for _ in range(30)] + [None, ""]
