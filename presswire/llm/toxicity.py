@@ -64,15 +64,16 @@ def _forms(word: str) -> list[str]:
     return [word[:k] for k in _STEMS if len(word) >= k] + [word + " "]
 
 
-def significance(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> np.ndarray:
-    """Signed log-likelihood ratio of a form's document frequencies; positive if toxic texts use it more."""
+def significance(n_toxic: int, n_other: int) -> Column:
+    """Signed log-likelihood ratio of a form's frequencies ``toxic`` and ``other``; positive if toxic texts use it more."""
+    toxic, other = F.col("toxic").cast("double"), F.col("other").cast("double")
     total = n_toxic + n_other
-    result = np.zeros(len(toxic))
+    result = F.lit(0.0)
     for seen, size in ((toxic, n_toxic), (other, n_other)):
         for observed, margin in ((seen, toxic + other), (size - seen, total - toxic - other)):
-            expected = np.maximum(margin * size / total, 1e-12)
-            result += 2 * np.where(observed > 0, observed * np.log(np.maximum(observed, 1e-12) / expected), 0)
-    return np.where(toxic * n_other > other * n_toxic, result, -result)
+            expected = F.greatest(margin * size / total, F.lit(1e-12))
+            result += 2 * F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
+    return F.when(toxic * n_other > other * n_toxic, result).otherwise(-result)
 
 
 def learn_lexicon(
@@ -102,28 +103,27 @@ def learn_lexicon(
             )
 
     share = F.col("toxic") / n_toxic / (F.col("toxic") / n_toxic + F.col("other") / n_other)
-    counted = (
+    counted = stored(
         labelled.select("text", F.col("label").cast("int").alias("label"))
         .mapInPandas(tally, "form string, toxic bigint, other bigint")
         .groupBy("form")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= 3) & (share >= least_share))
-        .orderBy(F.desc("toxic"), "other", "form")
-        .limit(4 * max_entries)
+        .where((F.col("toxic") >= 3) & (share >= least_share)),
+        "toxicity-forms",
+    )
+    beginnings = F.array(*[F.when(F.length("form") > k, F.substring("form", 1, k)) for k in _STEMS])
+    longer = counted.select(F.explode(beginnings).alias("form"), "toxic").groupBy("form").agg(F.max("toxic").alias("longer"))
+    entries = (
+        counted.withColumn("weight", significance(n_toxic, n_other))
+        .where(F.col("weight") >= least_significance)
+        .join(longer, "form", "left")
+        .where(F.col("toxic") * 0.9 > F.coalesce("longer", F.lit(0)))
+        .orderBy(F.desc("weight"), F.desc("toxic"), "other", "form")
+        .limit(max_entries)
         .toPandas()
     )
-    if counted.empty:
-        return {}
-    longer: dict[str, int] = {}
-    for form, n in zip(counted["form"], counted["toxic"]):
-        for k in _STEMS:
-            if k < len(form):
-                longer[form[:k]] = max(n, longer.get(form[:k], 0))
-    counted = counted[counted["toxic"] * 0.9 > counted["form"].map(longer).fillna(0)]
-    weight = significance(counted["toxic"].to_numpy(float), counted["other"].to_numpy(float), n_toxic, n_other)
-    counted = counted.assign(weight=weight)[weight >= least_significance].nlargest(max_entries, "weight")
-    odds = np.log((counted["toxic"] + 0.5) / n_toxic) - np.log((counted["other"] + 0.5) / n_other)
-    return dict(zip(counted["form"], odds))
+    odds = np.log((entries["toxic"] + 0.5) / n_toxic) - np.log((entries["other"] + 0.5) / n_other)
+    return dict(zip(entries["form"], odds))
 
 
 def text_features(texts: Iterable[str | None], lexicon: dict[str, float]) -> np.ndarray:

@@ -152,6 +152,16 @@ def test_a_rare_combination_does_not_shrink_the_sample(spark):
     assert mixing.mix(table.limit(0), keep=0.5).count() == 0
 
 
+def test_lexicon_takes_the_most_significant_forms(spark):
+    # "common" is in more toxic texts, but "rare" is in toxic texts only
+    rows = [("common", 1)] * 60 + [("rare", 1)] * 40 + [("common", 0)] * 15 + [("plain", 0)] * 185
+    labelled = spark.createDataFrame(rows, "text string, label int")
+    every = toxicity.learn_lexicon(labelled, least_significance=5.0, least_share=0.5)
+    assert set(every) == {"common ", "rare "}
+    # every beginning of "common" is in more toxic texts than "rare"
+    assert set(toxicity.learn_lexicon(labelled, least_significance=5.0, least_share=0.5, max_entries=1)) == {"rare "}
+
+
 def test_sample_follows_given_targets(spark):
     draw = random.Random(11)
     rows = [(i, sentence(draw, 20), "en", "abc"[i % 3], 0) for i in range(300)]
