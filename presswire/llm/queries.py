@@ -10,6 +10,7 @@ from presswire.llm import (
     language_id,
     line_dedup,
     mixing,
+    personal_data,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -91,3 +92,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier one."""
     return line_dedup.remove_repeated_lines(documents(spark, folder))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts by kind and a digest of the well-formed spans, and all spans."""
+    return personal_data.summarize(personal_data.find_personal_data(documents(spark, folder)))
