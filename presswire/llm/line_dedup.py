@@ -1,11 +1,13 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words. Two lines match if the Jaccard similarity of
-their sets reaches a threshold. Words are put in order of rarity; then matching
-sets share a word among the first few (prefix filter), have similar sizes
-(length filter), and have enough words left after the first shared one
-(positional filter). Bitmaps of the sets bound how many words two sets can
-share before those words are fetched to verify the rest.
+their sets reaches a threshold. Words are put in order of rarity. Sets that match
+differ in few words, so near the beginning of both stand two shared words with no
+other word between them, or, for low thresholds, at least one shared word. Those
+beginnings (prefix filter) are all that is shuffled, as one number for each pair of
+neighbouring words. Sets that meet there must have similar sizes (length filter)
+and enough words left after the first shared one (positional filter) before their
+words are fetched to verify the rest.
 
 Equal sets are folded into one before the join, so a line that half the corpus
 repeats costs no more than another. All work is done by built-in functions.
@@ -18,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswire.llm.common import broadcast_if_small, stored
+from presswire.llm.common import broadcast_if_small, free_name, stored
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
@@ -26,6 +28,9 @@ LEAST_WORDS = 5
 #: Word counts are kept for this many groups of words, by hash; common words dominate their group.
 COUNTERS = 1 << 16
 
+#: From this similarity on, matching sets always have two neighbouring words in common.
+_NEIGHBOURS_FROM = 0.7
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, line_no, line`` (from 0) of all documents with an id. All white space in a line becomes spaces."""
@@ -61,15 +66,29 @@ def rarity_classes(documents: DataFrame) -> list[int]:
     return powers
 
 
-def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
-    """Each line as ``doc_id, line_no, n_words, id1, id2, size, bitmap1, bitmap2, prefix``.
+def longest_beginning(size: Column, similarity: float) -> Column:
+    """How many words of a set, rarest first, it takes to meet every set that matches it.
+
+    A match lacks ``own`` of the set's words and has ``others`` instead, where
+    ``own + similarity * others <= (1 - similarity) * size``. Single words: the first
+    shared one comes after ``own`` words at most. Neighbours: each differing word
+    parts at most one pair of shared ones, so the first pair that is whole comes
+    after ``2 * own + others`` words at most.
+    """
+    differing = (1 - similarity) * size + 1e-6
+    own = F.floor(differing).cast("int")
+    if similarity < _NEIGHBOURS_FROM:
+        return own + 1
+    return 2 * own + F.when(differing - own >= similarity, 1).otherwise(0) + 2
+
+
+def line_sets(documents: DataFrame, similarity: float, least_words: int, shift: int) -> DataFrame:
+    """The set of each line of ``least_words`` or more as ``at, id1, id2, size, prefix``.
 
-    ``n_words`` counts repeated words too, ``size`` does not. ``id1`` and ``id2``
-    together identify the word set. ``prefix`` holds the
-    codes of its rarest words, rarest first; a word's code is its rarity class in
-    the top bits over its hash. A bit of a bitmap tells whether an odd number of
-    words falls on it, so the bitmaps of two sets differ in no more bits than the
-    sets differ in words. The second one tells most pairs apart that the first misses.
+    ``at`` is the document's id times two to the power of ``shift``, plus the line's number.
+    ``id1`` and ``id2`` together identify the word set. ``prefix`` holds the codes
+    of its rarest words, rarest first: a word's code is its rarity class in
+    the top bits over its hash, cut to 31 bits. Words that share a code can only add candidates.
     """
     powers = _table(rarity_classes(documents))
 
@@ -77,99 +96,112 @@ def line_sets(documents: DataFrame, similarity: float) -> DataFrame:
         power = powers[hashed.bitwiseAND(F.lit(COUNTERS - 1))]
         return F.shiftleft(power, 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
-    def bitmap(first_bit: int) -> Column:
-        """A word's place is the number in six bits of its code, from ``first_bit``."""
-        single = [1 << place for place in range(63)] + [-1 << 63]
-        flips = _table(single[code >> first_bit] for code in range(64 << first_bit))
-        six_bits = F.lit(63 << first_bit)
-        return F.aggregate(
-            "codes", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(flips[word.bitwiseAND(six_bits)])
-        )
-
     words = _words(F.col("line"))
     hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
     sets = _lines(documents).select(
-        "doc_id", "line_no", F.size(words).alias("n_words"), F.sort_array(F.transform(hashes, code)).alias("codes")
+        (F.shiftleft(F.col("doc_id").cast("bigint"), shift) + F.col("line_no")).alias("at"),
+        F.size(words).alias("n_words"),
+        F.sort_array(F.transform(hashes, code)).alias("codes"),
     )
     size = F.size("codes")
-    return sets.select(
-        "doc_id",
-        "line_no",
-        "n_words",
+    rarest = F.slice("codes", F.lit(1), longest_beginning(size, similarity))
+    return sets.where(F.col("n_words") >= least_words).select(
+        "at",
         F.xxhash64("codes").alias("id1"),
         F.xxhash64(F.lit("second"), "codes").alias("id2"),
         size.alias("size"),
-        bitmap(0).alias("bitmap1"),
-        bitmap(6).alias("bitmap2"),
-        F.slice("codes", 1, size - F.ceil(size * F.lit(similarity)).cast("int") + 1).alias("prefix"),
+        F.transform(rarest, lambda word: F.shiftright(word, 32).cast("int")).alias("prefix"),
     )
 
 
-def _entries(first: DataFrame, longest: int | None = None) -> DataFrame:
-    """A row for each of the (first ``longest``) prefix words of each set."""
-    prefix = F.col("prefix") if longest is None else F.slice("prefix", 1, longest)
-    return first.select("doc_id", "line_no", "size", "bitmap1", "bitmap2", "matches", F.posexplode(prefix).alias("place", "code"))
+def _meeting_keys(sets: DataFrame, similarity: float) -> DataFrame:
+    """``key, at``: a row for each pair of neighbours in a set's prefix, or for each word if ``similarity`` is low."""
+    if similarity < _NEIGHBOURS_FROM:
+        return sets.select(F.explode(F.col("prefix").cast("array<bigint>")).alias("key"), "at")
+    numbers = F.transform(
+        "prefix", lambda word, i: F.shiftleft(word.cast("bigint"), 32).bitwiseOR(F.get("prefix", i + 1).cast("bigint"))
+    )
+    return sets.select(F.explode(F.slice(numbers, F.lit(1), F.greatest(F.size("prefix") - 1, F.lit(0)))).alias("key"), "at")
 
 
-def _side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.select("code", *[F.col(c).alias(f"{side}_{c}") for c in entries.columns if c != "code"])
+def plausible_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` that the length and positional filters let through."""
+    needed = broadcast_if_small(_both_ends(pairs))
+    sets = stored(sets.join(needed, "at", "left_semi").select("at", "size", "prefix"), "candidate-sets")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("at").alias(side), F.struct("size", "prefix").alias(f"{side}_set")), side)
+    sizes = F.col("a_set.size"), F.col("b_set.size")
+    alike = F.least(*sizes) >= F.lit(similarity) * F.greatest(*sizes) - 1e-6
+    prefixes = F.col("a_set.prefix"), F.col("b_set.prefix")
+    first = F.get(F.array_intersect(*prefixes), F.lit(0))
+    left = F.least(*[size - F.array_position(prefix, first) + 1 for size, prefix in zip(sizes, prefixes)])
+    least_shared = (sizes[0] + sizes[1]) * (similarity / (1 + similarity)) - 1e-6
+    return pairs.where(alike & (left >= least_shared)).select("a", "b")
+
+
+def _both_ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct()
+
+
+def verified_matches(documents: DataFrame, pairs: DataFrame, similarity: float, shift: int) -> DataFrame:
+    """``at`` of the later line of each pair whose Jaccard similarity, counted on its words, is enough."""
+    needed = stored(_both_ends(pairs), "lines-to-verify")
+    of_documents = broadcast_if_small(needed.select(F.shiftright("at", shift).alias("doc_id")).distinct())
+    lines = _lines(documents.select("doc_id", "text").join(of_documents, "doc_id", "left_semi"))
+    lines = lines.withColumn("at", F.shiftleft(F.col("doc_id").cast("bigint"), shift) + F.col("line_no"))
+    lines = lines.join(broadcast_if_small(needed), "at", "left_semi")
+    words = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    sets = stored(lines.select("at", words.alias("words")), "line-words")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("at").alias(side), F.col("words").alias(f"{side}_words")), side)
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    union = F.size("a_words") + F.size("b_words") - shared
+    return pairs.where(shared >= F.lit(similarity) * union - 1e-6).select(F.col("b").alias("at")).distinct()
 
 
-def _may_match(similarity: float) -> Column:
-    """Whether set ``a`` begins earlier than ``b`` and the length, positional and bitmap filters let the pair through."""
-    words = F.col("a_size") + F.col("b_size")
-    least_shared = words * (similarity / (1 + similarity)) - 1e-6
-    alike = F.least("a_size", "b_size") >= F.lit(similarity) * F.greatest("a_size", "b_size")
-    left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
-    differing = F.greatest(
-        *[F.bit_count(F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))) for name in ("bitmap1", "bitmap2")]
-    )
-    earlier = (F.col("a_doc_id") < F.col("b_doc_id")) | (
-        (F.col("a_doc_id") == F.col("b_doc_id")) & (F.col("a_line_no") < F.col("b_line_no"))
+def later_matches(documents: DataFrame, sets: DataFrame, similarity: float, shift: int) -> DataFrame:
+    """``at`` of the sets that match an earlier one; no two of ``sets`` are equal.
+
+    Where two sets meet, they are a pair. Where more do, each is first compared
+    with the earliest, which finds most matches in a group of alike lines without
+    pairing all of it. Only sets without a match then meet all earlier ones.
+    """
+    keys = _meeting_keys(sets, similarity)
+    met = stored(
+        keys.groupBy("key").agg(F.min("at").alias("a"), F.max("at").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b"),
+        "meeting-lines",
     )
-    return earlier & alike & (left >= least_shared) & (words - differing >= 2 * least_shared)
+    crowded = met.where("n > 2").select("key", F.col("a").alias("leader"))
+    crowd = stored(keys.join(broadcast_if_small(crowded, 2_000_000), "key"), "crowded-lines")
 
+    def matches(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.distinct(), "line-pairs")
+        pairs = stored(plausible_pairs(pairs, sets, similarity), "plausible-pairs")
+        return stored(verified_matches(documents, pairs, similarity, shift), "matching-lines")
 
-_PAIR = ("a_doc_id", "a_line_no", "b_doc_id", "b_line_no")
+    led = crowd.where("leader < at").select(F.col("leader").alias("a"), F.col("at").alias("b"))
+    matched = matches(met.select("a", "b").union(led))
+    left = crowd.join(broadcast_if_small(matched), "at", "left_anti")
+    others = crowd.where("leader < at").select("key", F.col("at").alias("a"))
+    rest = matches(others.join(left.select("key", F.col("at").alias("b")), "key").where("a < b").select("a", "b"))
+    return matched.union(rest)
 
 
-def pairs_with_leaders(first: DataFrame, similarity: float, rarest: int = 12) -> DataFrame:
-    """Candidate pairs of each set with the earliest set that has one of its ``rarest`` words among its own.
+def _line_bits(documents: DataFrame) -> int | None:
+    """How many low bits number a document's lines if its id takes the others; None if 64 bits are too few for both."""
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    most, *ids = documents.agg(F.max(lines), F.min("doc_id"), F.max("doc_id")).first()
+    shift = (most or 1).bit_length()
+    return shift if max((abs(i or 0) for i in ids)).bit_length() + shift < 63 else None
 
-    At most ``rarest`` pairs for each set, however many sets resemble each other.
-    """
-    entries = _entries(first, rarest)
-    at = F.struct("doc_id", "line_no", "size", "bitmap1", "bitmap2", "place")
-    leaders = entries.groupBy("code").agg(F.min(at).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    leaders = _side(leaders.select("code", "leader.*"), "a")
-    return leaders.join(_side(entries, "b"), "code").where(_may_match(similarity)).select(*_PAIR).distinct()
-
-
-def remaining_pairs(first: DataFrame, similarity: float) -> DataFrame:
-    """All candidate pairs whose later set has no match yet."""
-    entries = _entries(first)
-    pairs = _side(entries, "a").join(_side(entries, "b"), "code")
-    return pairs.where(~F.col("b_matches") & _may_match(similarity)).select(*_PAIR).distinct()
-
-
-def verified_matches(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id, line_no`` of the later line of each pair whose Jaccard similarity, counted on its words, is enough."""
-    pairs = stored(pairs, "line-pairs")
-    needed = pairs.select("a_doc_id", "a_line_no").union(pairs.select("b_doc_id", "b_line_no")).distinct()
-    needed = stored(needed.toDF("doc_id", "line_no"), "lines-to-verify")
-    of_documents = broadcast_if_small(needed.select("doc_id").distinct())
-    lines = _lines(documents.join(of_documents, "doc_id", "left_semi")).join(
-        broadcast_if_small(needed), ["doc_id", "line_no"], "left_semi"
-    )
-    words = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    sets = stored(lines.select("doc_id", "line_no", words.alias("words")), "line-words")
-    for side in ("a", "b"):
-        own = sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns])
-        pairs = pairs.join(own, [f"{side}_doc_id", f"{side}_line_no"])
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    union = F.size("a_words") + F.size("b_words") - shared
-    matching = pairs.where(shared >= F.lit(similarity) * union - 1e-6)
-    return matching.select(F.col("b_doc_id").alias("doc_id"), F.col("b_line_no").alias("line_no")).distinct()
+
+def _renumbered(documents: DataFrame) -> DataFrame:
+    """``doc_id, number``: small numbers for all ids, in their order."""
+    ids = documents.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().orderBy("doc_id")
+    ids = stored(ids.select("doc_id", F.monotonically_increasing_id().alias("number")), "document-numbers")
+    place = F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
+    bits = (ids.agg(F.max(place)).first()[0] or 0).bit_length()
+    return ids.select("doc_id", (F.shiftleft(F.shiftright("number", 33), bits) + place).alias("number"))
 
 
 def repeated_lines(
@@ -183,41 +215,23 @@ def repeated_lines(
     Repeated rows of one ``doc_id`` stand at equal places, so neither removes
     the other's lines.
     """
-    lines = stored(line_sets(documents, similarity), "line-sets").where(F.col("n_words") >= least_words)
-    here = F.struct("doc_id", "line_no")
-    first = stored(
-        lines.groupBy("id1", "id2", "size", "bitmap1", "bitmap2", "prefix")
-        .agg(F.min(here).alias("first"), F.max(here).alias("last"))
-        .select("id1", "id2", "size", "bitmap1", "bitmap2", "prefix", "first.doc_id", "first.line_no", (F.col("first") != F.col("last")).alias("recurs"), F.lit(False).alias("matches")),
-        "first-lines",
-    )
-    for find in (pairs_with_leaders, remaining_pairs):
-        matched = stored(verified_matches(documents, find(first, similarity), similarity), "matching-lines")
-        first = _mark(first, matched)
-    return _later_lines(lines, first).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
-
-
-def _mark(first: DataFrame, matched: DataFrame) -> DataFrame:
-    """Set ``matches`` for the sets that ``matched`` names by their first line."""
-    now = broadcast_if_small(matched.withColumn("_now", F.lit(True)))
-    return first.join(now, ["doc_id", "line_no"], "left").withColumn("matches", F.col("matches") | F.col("_now").isNotNull()).drop("_now")
-
-
-def _later_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` of the lines to remove.
-
-    If an earlier set matches a set, all its lines go; otherwise all but the
-    first, as they repeat that one.
-    """
-    once = first.where("matches and not recurs").select("doc_id", "line_no")
-    stays = F.when(~F.col("matches"), F.struct("doc_id", "line_no"))
-    often = stored(first.where("recurs").select("id1", "id2", stays.alias("stays")), "recurring-lines")
-    again = (
-        lines.select("id1", "id2", "doc_id", "line_no")
-        .join(broadcast_if_small(often), ["id1", "id2"])
-        .where(F.col("stays").isNull() | (F.struct("doc_id", "line_no") != F.col("stays")))
-    )
-    return once.union(again.select("doc_id", "line_no"))
+    documents = documents.select("doc_id", "text")
+    shift = _line_bits(documents)
+    if shift is None:
+        numbers = _renumbered(documents)
+        small = documents.join(numbers, "doc_id").select(F.col("number").alias("doc_id"), "text")
+        found = repeated_lines(small, similarity, least_words).withColumnRenamed("doc_id", "number")
+        return found.join(numbers, "number").select("doc_id", "line_nos")
+    lines = stored(line_sets(documents, similarity, least_words, shift), "line-sets")
+    equal = lines.groupBy("id1", "id2").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
+    equal = stored(equal.select("id1", "id2", "first"), "equal-lines")
+    again = lines.select("id1", "id2", "at").join(broadcast_if_small(equal), ["id1", "id2"]).where("at > first")
+    again = stored(again.select("at", "first"), "lines-said-again")
+    sets = lines.join(broadcast_if_small(again.select("at"), 2_000_000), "at", "left_anti").select("at", "size", "prefix")
+    matched = later_matches(documents, sets, similarity, shift)
+    removed = again.select("at").union(matched).distinct()
+    line_no = F.col("at").bitwiseAND(F.lit((1 << shift) - 1)).cast("int")
+    return removed.groupBy(F.shiftright("at", shift).alias("doc_id")).agg(F.collect_set(line_no).alias("line_nos"))
 
 
 def remove_repeated_lines(
@@ -226,23 +240,26 @@ def remove_repeated_lines(
     """All documents with their columns; ``text`` lacks the lines that match an earlier one.
 
     A text may end up empty. Null texts and rows without a ``doc_id`` are left
-    as they are. ``n_chars``, if there, is counted anew where lines went.
+    as they are; ids are whole numbers. ``n_chars``, if there, is counted anew where lines went.
+    Texts are read whole, whatever their length. Other columns may have any name.
     """
     removed = stored(repeated_lines(documents, similarity, least_words), "repeated-lines")
-    removed = removed.select(F.col("doc_id").alias("_doc"), F.col("line_nos").alias("_gone"))
-    joined = documents.join(broadcast_if_small(removed), documents["doc_id"] == F.col("_doc"), "left")
+    gone = F.col(free_name(documents, "gone"))
+    own_id = free_name(documents, "id_of_gone")
+    removed = removed.toDF(own_id, free_name(documents, "gone"))
+    joined = documents.join(broadcast_if_small(removed), documents["doc_id"] == removed[own_id], "left")
     # the text is split once: as the only element of an array it becomes the lambda's variable
     remaining = F.transform(
         F.array(F.split("text", "\n", -1)),
         lambda lines: F.array_join(
             F.transform(
-                F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)
+                F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)
             ),
             "\n",
         ),
     )[0]
-    changed = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(remaining))
+    changed = joined.withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(remaining))
     if "n_chars" in documents.columns:
-        n_chars = F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        n_chars = F.when(gone.isNull(), F.col("n_chars")).otherwise(F.length("text"))
         changed = changed.withColumn("n_chars", n_chars.cast("bigint"))
     return changed.select(documents.columns)

@@ -7,6 +7,7 @@ import random
 import re
 
 import corpus_pipeline
+import pytest
 import xxhash
 from presswire.llm import decontamination, line_dedup, secret_scan, simhash, warc
 from presswire.llm.common import stored
@@ -57,14 +58,15 @@ def test_one_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(table.limit(0)).count() == 0
 
 
-def test_repeated_lines_match_all_pairs(spark):
+@pytest.mark.parametrize("similarity", [0.8, 0.7, 0.55])
+def test_repeated_lines_match_all_pairs(spark, similarity):
     draw = random.Random(2)
     pool = [sentence(draw, draw.randint(3, 25)) for _ in range(40)]
 
     def edited(line):
         words = line.split()
-        if draw.random() < 0.5:
-            words[draw.randrange(len(words))] = draw.choice(["new", "word\t", ""])
+        while draw.random() < 0.6:
+            words[draw.randrange(len(words))] = draw.choice(["new", "word\t", "", "more words"])
         return " ".join(words)
 
     texts = ["\n".join(edited(draw.choice(pool)) for _ in range(draw.randint(1, 8))) for _ in range(60)] + [None, "", "\n\n"]
@@ -73,20 +75,38 @@ def test_repeated_lines_match_all_pairs(spark):
         stay = []
         for line in (text or "").split("\n"):
             words = set(line.split())
-            if len(words) < 5:
+            if len(line.split()) < 5:
                 stay.append(line)
                 continue
-            if not any(len(words & o) >= 0.8 * len(words | o) - 1e-9 for o in earlier):
+            if not any(len(words & o) >= similarity * len(words | o) - 1e-9 for o in earlier):
                 stay.append(line)
             earlier.append(words)
         expected.append(None if text is None else "\n".join(stay))
     table = corpus(spark, texts)
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(table).collect()}
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(table, similarity).collect()}
     assert [got[i].text for i in range(len(texts))] == expected
     assert all(r.n_chars == len(r.text or "") for r in got.values())
     assert line_dedup.remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_lines_of_exactly_the_similarity_match(spark):
+    line = [f"w{i}" for i in range(31)]
+    texts = [" ".join(line[:20]), " ".join(line[:11]), " ".join(line[20:] + ["a"])]  # 11 of 20 words
+    got = line_dedup.remove_repeated_lines(corpus(spark, texts), 0.55).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "", texts[2]]
+
+
+def test_lines_of_documents_with_any_ids_and_columns(spark):
+    line = "one two three four five six"
+    rows = [(2**62, line), (-(2**62), "x\n" + line), (None, line), (5, line + " seven"), (2**62, line), (7, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as gone", "2 as _gone", "3 as at", "4 as _doc")
+    got = line_dedup.remove_repeated_lines(table)
+    assert got.columns == table.columns
+    assert {tuple(r) for r in got.collect()} == {
+        (2**62, "", 1, 2, 3, 4), (-(2**62), "x\n" + line, 1, 2, 3, 4), (None, line, 1, 2, 3, 4), (5, "", 1, 2, 3, 4), (7, None, 1, 2, 3, 4)
+    }
+
+
 def test_long_lines_of_few_different_words_are_removed(spark):
     texts = ["The " * 119, "other\n" + "The " * 119, "The", "a b a b a", "a b a b a", "a b", "a b"]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(corpus(spark, texts)).collect()}
