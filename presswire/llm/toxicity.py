@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswire.llm.common import fit_isotonic, fold, limit_text_batches, stored
+from presswire.llm.common import fit_isotonic, fold, stored
 
 #: Common insults that count as offensive before anything is learned.
 INSULTS = frozenset(
@@ -41,6 +41,13 @@ DISGUISE = str.maketrans("013457@$!", "oieastasi")
 
 NEAR = 4  # words between an offensive word and a form of address
 
+#: The score is learned from about this many labelled documents at most.
+MAX_LABELLED = 100_000
+#: Longer words are left out of the lexicon.
+LONGEST_WORD = 40
+#: A task passes its counts on when it has so many forms.
+_FORMS_AT_ONCE = 1_000_000
+
 _WORD = re.compile(r"[^\W_](?:[^\s.,;:?\"()|]*[^\W_])?")
 _ODD_INSIDE = re.compile(r"[^\W\d_][\d@$!*#]+[^\W\d_]")
 #: Word beginnings of these lengths can enter the lexicon; an entry for a whole word ends in a space.
@@ -64,6 +71,11 @@ def _forms(word: str) -> list[str]:
     return [word[:k] for k in _STEMS if len(word) >= k] + [word + " "]
 
 
+def _counts(other: Counter, toxic: Counter) -> pd.DataFrame:
+    forms = list(toxic.keys() | other.keys())
+    return pd.DataFrame({"form": forms, "toxic": [toxic[f] for f in forms], "other": [other[f] for f in forms]})
+
+
 def significance(n_toxic: int, n_other: int) -> Column:
     """Signed log-likelihood ratio of a form's frequencies ``toxic`` and ``other``; positive if toxic texts use it more."""
     toxic, other = F.col("toxic").cast("double"), F.col("other").cast("double")
@@ -83,7 +95,7 @@ def learn_lexicon(
 
     An entry must pass the significance bound, and after weighting both
     classes alike at least ``least_share`` of the texts that use it must be
-    toxic. A beginning gives way to a longer form that stands for nearly all
+    toxic. Words of more than ``LONGEST_WORD`` letters are left out. A beginning gives way to a longer form that stands for nearly all
     its toxic texts. Of the rest the ``max_entries`` most significant ones are taken.
     """
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
@@ -92,15 +104,15 @@ def learn_lexicon(
         return {}
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = Counter(), Counter()
         for batch in batches:
-            seen = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"]):
                 words = {w.lower() for w in _WORD.findall(text or "")}
-                seen[label].update({form for word in words if len(word) <= 40 for form in _forms(word)})
-            forms = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame(
-                {"form": forms, "toxic": [seen[1][f] for f in forms], "other": [seen[0][f] for f in forms]}
-            )
+                seen[label].update({form for word in words if len(word) <= LONGEST_WORD for form in _forms(word)})
+            if len(seen[0]) + len(seen[1]) > _FORMS_AT_ONCE:
+                yield _counts(*seen)
+                seen = Counter(), Counter()
+        yield _counts(*seen)
 
     share = F.col("toxic") / n_toxic / (F.col("toxic") / n_toxic + F.col("other") / n_other)
     counted = stored(
@@ -166,18 +178,28 @@ def text_features(texts: Iterable[str | None], lexicon: dict[str, float]) -> np.
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column, trees: int = 12) -> DataFrame:
+def _some_labels(known: DataFrame, max_labelled: int) -> DataFrame:
+    """``known``, or a random part of about ``max_labelled`` rows by id, marked for broadcast."""
+    share = max_labelled / max(known.count(), max_labelled)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(29)), 11) / float(1 << 53)
+    return F.broadcast(known.where(place <= share))
+
+
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, may_learn: Column, trees: int = 12, max_labelled: int = MAX_LABELLED
+) -> DataFrame:
     """``doc_id, score`` for each document: the probability that its toxicity label is 1.
 
     ``labels`` has ``doc_id, toxic``; only rows of documents for which
     ``may_learn`` (over ``doc_id``) holds are used, four fifths for the
-    lexicon and the trees, the rest for the isotonic calibration. Null labels
-    are skipped. Null and empty texts share one score; repeated rows are
+    lexicon and the trees, the rest for the isotonic calibration. Of more than
+    ``max_labelled`` such rows a random part of about that size is used; all documents are scored. Null labels
+    are skipped. Texts are read whole, whatever their length. Null and empty texts share one score; repeated rows are
     scored one by one. Without labels of both classes, all scores are the
     share of toxic labels, or 0. Other columns of either table play no part.
     """
-    limit_text_batches(documents.sparkSession)
     known = labels.where(F.col("toxic").isNotNull() & may_learn).select("doc_id", F.col("toxic").cast("int").alias("label"))
+    known = _some_labels(known, max_labelled)
     calibrates = fold(F.concat(F.lit("calibrate"), F.col("doc_id")), 5) == 0
     lexicon = learn_lexicon(documents.select("doc_id", "text").join(known.where(~calibrates), "doc_id"))
 
