@@ -2,10 +2,10 @@
 
 A line is the set of its words. Two lines match if the Jaccard similarity of
 their sets reaches a threshold. Words are put in order of rarity. Sets that match
-differ in few words, so near the beginning of both stand two shared words with no
-other word between them, or, for low thresholds, at least one shared word. Those
-beginnings (prefix filter) are all that is shuffled, as one number for each pair of
-neighbouring words. Sets that meet there must have similar sizes (length filter)
+differ in few words, so near the beginning of both stand three shared words with no
+other word between them, or, for lower thresholds, two or one. Those
+beginnings (prefix filter) are all that is shuffled, as one number for each three
+neighbouring words. Lines that have little in common hardly ever meet there. Sets that meet there must have similar sizes (length filter)
 and enough words left after the first shared one (positional filter) before their
 words are fetched to verify the rest.
 
@@ -28,8 +28,8 @@ LEAST_WORDS = 5
 #: Word counts are kept for this many groups of words, by hash; common words dominate their group.
 COUNTERS = 1 << 16
 
-#: From this similarity on, matching sets always have two neighbouring words in common.
-_NEIGHBOURS_FROM = 0.7
+#: Sets of up to so many words may match without having three neighbouring words in common.
+_FEW = 5
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -66,20 +66,23 @@ def rarity_classes(documents: DataFrame) -> list[int]:
     return powers
 
 
+def neighbours(similarity: float) -> int:
+    """How many neighbouring words all matching sets of more than ``_FEW`` words have in common."""
+    return 3 if similarity >= 0.8 else 2 if similarity >= 0.7 else 1
+
+
 def longest_beginning(size: Column, similarity: float) -> Column:
     """How many words of a set, rarest first, it takes to meet every set that matches it.
 
     A match lacks ``own`` of the set's words and has ``others`` instead, where
-    ``own + similarity * others <= (1 - similarity) * size``. Single words: the first
-    shared one comes after ``own`` words at most. Neighbours: each differing word
-    parts at most one pair of shared ones, so the first pair that is whole comes
-    after ``2 * own + others`` words at most.
+    ``own + similarity * others <= (1 - similarity) * size``. With keys of ``n``
+    neighbouring words each differing word spoils ``n - 1`` keys of shared ones at
+    most, so ``n * own + (n - 1) * others`` keys come before the first that both sets have.
     """
+    n = neighbours(similarity)
     differing = (1 - similarity) * size + 1e-6
     own = F.floor(differing).cast("int")
-    if similarity < _NEIGHBOURS_FROM:
-        return own + 1
-    return 2 * own + F.when(differing - own >= similarity, 1).otherwise(0) + 2
+    return n * own + F.when(differing - own >= 2 * similarity - 1, n - 1).otherwise(0) + n
 
 
 def line_sets(documents: DataFrame, similarity: float, least_words: int, shift: int) -> DataFrame:
@@ -115,13 +118,17 @@ def line_sets(documents: DataFrame, similarity: float, least_words: int, shift:
 
 
 def _meeting_keys(sets: DataFrame, similarity: float) -> DataFrame:
-    """``key, at``: a row for each pair of neighbours in a set's prefix, or for each word if ``similarity`` is low."""
-    if similarity < _NEIGHBOURS_FROM:
-        return sets.select(F.explode(F.col("prefix").cast("array<bigint>")).alias("key"), "at")
-    numbers = F.transform(
-        "prefix", lambda word, i: F.shiftleft(word.cast("bigint"), 32).bitwiseOR(F.get("prefix", i + 1).cast("bigint"))
-    )
-    return sets.select(F.explode(F.slice(numbers, F.lit(1), F.greatest(F.size("prefix") - 1, F.lit(0)))).alias("key"), "at")
+    """``key, at``: a row for every few neighbouring words at the beginning of each set."""
+
+    def keys(n: int) -> Column:
+        following = F.transform("prefix", lambda word, i: F.xxhash64(word, *[F.get("prefix", i + k) for k in range(1, n)]))
+        return F.slice(following, F.lit(1), F.greatest(F.size("prefix") - (n - 1), F.lit(0)))
+
+    n = neighbours(similarity)
+    own = keys(n)
+    if n == 3:
+        own = F.when(F.col("size") <= _FEW, F.concat(own, keys(2))).otherwise(own)
+    return sets.select(F.explode(own).alias("key"), "at")
 
 
 def plausible_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
