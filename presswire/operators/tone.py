@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswire.functions.urls import outlet_domain, source_host
+
 
 def tone_observations(events_with_country: DataFrame) -> DataFrame:
     """``event_code, media_country, avg_tone, date``: events whose outlet country is known.
@@ -36,6 +38,27 @@ def daily_country_tone(observations: DataFrame) -> DataFrame:
     )
 
 
+def outlet_tone_sums(events: DataFrame, keys: tuple[str, ...] = ("day", "event_code")) -> DataFrame:
+    """``domain``, ``keys``, ``tone_sum``, ``tone_count``, ``event_count``: events summed by their outlet's domain.
+
+    Far fewer rows than events meet the outlet table afterwards, and one outlet's
+    many events are combined before any shuffle.
+    """
+    domain = outlet_domain(source_host(F.col("source_url")))
+    return events.groupBy(domain.alias("domain"), *keys).agg(
+        F.sum("avg_tone").alias("tone_sum"), F.count("avg_tone").alias("tone_count"), F.count(F.lit(1)).alias("event_count")
+    )
+
+
+def country_tone_of_outlets(sums: DataFrame, outlets: DataFrame) -> DataFrame:
+    """As :func:`daily_country_tone`, from :func:`outlet_tone_sums` and an ``outlet_countries`` table."""
+    counted = F.col("day").isNotNull() & F.col("event_code").isNotNull() & (F.col("tone_count") > 0)
+    known = sums.where(counted).join(outlets.where(F.col("media_country").isNotNull()), "domain")
+    return known.groupBy(F.col("day").alias("date"), "event_code", "media_country").agg(
+        (F.sum("tone_sum") / F.sum("tone_count")).alias("avg_tone"), F.sum("tone_count").alias("event_count")
+    )
+
+
 def press_tone_gap(country_tone: DataFrame) -> DataFrame:
     """How much milder each country's press is than other countries' on the same day and code, on average.
 

@@ -7,9 +7,11 @@ Usage::
     python -m presswire.plans.run tone --input <export files> --domains <domain file> \
         --countries <country table> --endpoint <store URL> [--json-out ...] [--quarantine ...]
     python -m presswire.plans.run ingest --input <export files> --table <folder> --quarantine <folder>
+    python -m presswire.plans.run refresh --input <landing folder> --table <typed archive> --event-codes <table> \
+        --domains <domain file> --countries <country table> --endpoint <store URL> --output <folder> --checkpoint <folder>
     python -m presswire.plans.run export --table <typed Parquet table> --output <folder> --quarantine <folder>
 
-Export files are read whole (each keeps its line numbers); rejected lines go
+Large export files are read by several tasks; rejected lines go
 to the quarantine with file, line number and width. Documents are written as
 JSON lines and published to the store from one materialised result, so the
 published set and the files agree and the aggregation runs once. A missing
@@ -29,6 +31,7 @@ from presswire.sinks import docstore, jsonlines
 from presswire.sources import export_files
 from presswire.sources.domains import load_domain_countries, read_domain_file
 from presswire.streaming import jobs as stream_jobs
+from presswire.streaming import refresh
 from presswire.streaming.sources import read_export_file_stream
 
 
@@ -91,21 +94,50 @@ def run_ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine_pat
     quarantine(lines, quarantine_path)
 
 
-def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow the export files that land in a folder; each day's result is appended once the day closes."""
+def run_stream(spark: SparkSession, args: argparse.Namespace, transport=None) -> None:
+    """Follow the export files that land in a folder.
+
+    The trending and tone streams append each day's result once the day closes, and
+    publish its documents instead if there is an endpoint. ``refresh`` publishes every
+    document that new files touch.
+    """
     use_utc(spark)
-    lines = read_export_file_stream(spark, args.input)
+    if args.job == "refresh":
+        query = refresh.refresh_documents(
+            read_export_file_stream(spark, args.input, files_per_trigger=1000),
+            spark.read.parquet(args.table),
+            spark.read.parquet(args.event_codes),
+            load_domain_countries(read_domain_file(spark, args.domains)),
+            spark.read.parquet(args.countries),
+            args.output,
+            args.checkpoint,
+            args.endpoint,
+            transport,
+            args.once,
+            args.k,
+        )
+        stream_jobs.finish(query)
+        return
+    lines = read_export_file_stream(spark, args.input, numbered=False)
     if args.job == "trending-stream":
         closed_days = stream_jobs.trending_topics(lines, spark.read.parquet(args.event_codes), args.k)
+        to_documents = documents.trending_store_documents
     else:
         outlets = load_domain_countries(read_domain_file(spark, args.domains))
         closed_days = stream_jobs.country_tone(lines, outlets, spark.read.parquet(args.countries))
-    stream_jobs.start(closed_days, args.output, args.checkpoint, available_now=args.once).awaitTermination()
+        to_documents = documents.tone_store_documents
+    if args.endpoint:
+        query = stream_jobs.publish_closed_documents(
+            to_documents(closed_days), args.output, args.checkpoint, args.endpoint, transport, args.once
+        )
+    else:
+        query = stream_jobs.start(closed_days, args.output, args.checkpoint, available_now=args.once)
+    stream_jobs.finish(query)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="presswire.plans.run")
-    parser.add_argument("job", choices=["trending", "tone", "ingest", "export", "trending-stream", "tone-stream"])
+    parser.add_argument("job", choices=["trending", "tone", "ingest", "export", "trending-stream", "tone-stream", "refresh"])
     parser.add_argument("--input", help="export files (folder or glob); needed by every job but export")
     parser.add_argument("--endpoint", help="document store base URL")
     parser.add_argument("--k", type=int, default=5)
@@ -126,7 +158,7 @@ def main(argv: list[str] | None = None) -> None:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if args.job.endswith("-stream"):
+    if args.job.endswith("-stream") or args.job == "refresh":
         run_stream(spark, args)
         return
     if args.job == "export":

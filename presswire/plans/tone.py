@@ -68,7 +68,8 @@ def tone_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_country_tone(spark: SparkSession, folder: str) -> DataFrame:
     """Mean tone and events per event day, code and outlet country."""
-    return TN.daily_country_tone(tone_observations(spark, folder))
+    outlets_known = enrich.outlet_countries(load_domain_countries(spark, folder), tables.country_codes(spark, folder))
+    return TN.country_tone_of_outlets(TN.outlet_tone_sums(_events(spark, folder)), outlets_known)
 
 
 def press_tone_gap(spark: SparkSession, folder: str) -> DataFrame:

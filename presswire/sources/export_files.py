@@ -26,8 +26,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read by several tasks. Each counts lines from the start of
     its block of the file; the lines of the blocks before it, one row per block,
-    are then added to give 1-based numbers within the file. ``arrived_at`` is
-    the file's modification time. A final LF does not start an extra line.
+    are then added to give 1-based numbers within the file. The planner leaves
+    that out where nothing uses ``line_no``, and numbers only the lines that pass
+    a filter. ``arrived_at`` is the file's modification time. A final LF does
+    not start an extra line.
     """
     lines = (
         spark.read.option("recursiveFileLookup", True)
@@ -42,13 +44,11 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("file_name", "_block")
-        .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    )
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     line_no = F.col("_id") - F.col("_first") + F.col("_before") + 1
-    return lines.join(blocks, ["file_name", "_block"]).select(
+    # a left join, as the planner can drop one whose right side is not used
+    return lines.join(blocks, ["file_name", "_block"], "left").select(
         "file_name", "arrived_at", line_no.cast("bigint").alias("line_no"), "line"
     )
 

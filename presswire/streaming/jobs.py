@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from presswire.operators import documents, enrich
 from presswire.schema import EVENT_COLUMNS
@@ -24,6 +24,42 @@ from presswire.streaming import windows as W
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _started(
+    writer: DataStreamWriter,
+    spark: SparkSession,
+    available_now: bool,
+    state_partitions: int | None = None,
+    rocksdb_state: bool = True,
+    ends_feed: bool = False,
+) -> StreamingQuery:
+    """Start ``writer`` with the settings that every stream here needs; see :func:`start`."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    overrides = {"spark.sql.streaming.noDataMicroBatches.enabled": str(ends_feed).lower()}
+    if state_partitions is not None:
+        overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if rocksdb_state:
+        overrides["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+    previous = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def finish(query: StreamingQuery) -> StreamingQuery:
+    """Wait until ``query`` ends, and fail if it did."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return query
+
+
 def start(
     df: DataFrame,
     output: str,
@@ -58,24 +94,7 @@ def start(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    overrides = {"spark.sql.streaming.noDataMicroBatches.enabled": str(ends_feed).lower()}
-    if state_partitions is not None:
-        overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
-    if rocksdb_state:
-        overrides["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
-    conf = df.sparkSession.conf
-    previous = {key: conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        conf.set(key, value)
-    try:
-        return writer.start()
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
+    return _started(writer, df.sparkSession, available_now, state_partitions, rocksdb_state, ends_feed)
 
 
 def run_until_caught_up(
@@ -87,11 +106,7 @@ def run_until_caught_up(
     ends_feed: bool = False,
 ) -> StreamingQuery:
     """Process every file available now, one per micro-batch, then stop (see ``start`` for ``ends_feed``)."""
-    query = start(df, output, checkpoint, partition_by, state_partitions=state_partitions, ends_feed=ends_feed)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return query
+    return finish(start(df, output, checkpoint, partition_by, state_partitions=state_partitions, ends_feed=ends_feed))
 
 
 class LateRowCounter(StreamingQueryListener):
@@ -135,13 +150,16 @@ def publish_closed_documents(
     endpoint: str,
     transport_factory=None,
     available_now: bool = True,
+    state_partitions: int | None = None,
+    ends_feed: bool = False,
 ) -> StreamingQuery:
     """Upsert each closed day's documents into the store as its micro-batch commits.
 
     ``documents_stream`` has ``collection, doc_id, document``. Each batch is
     also written to ``output/batch_id=<n>`` (overwritten on a replay), then
     upserted; upserts by date-keyed id make a replayed batch harmless, so the
-    store ends with one document per collection and date.
+    store ends with one document per collection and date. The other arguments
+    are those of :func:`start`; wherever the stream stops, the documents are the same.
     """
     from presswire.sinks import docstore
 
@@ -152,8 +170,7 @@ def publish_closed_documents(
         docstore.publish_documents(batch, endpoint, factory)
 
     writer = documents_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _started(writer, documents_stream.sparkSession, available_now, state_partitions, ends_feed=ends_feed)
 
 
 def event_file_lines(lines: DataFrame) -> DataFrame:

@@ -32,14 +32,19 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     )
 
 
-def read_export_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def read_export_file_stream(
+    spark: SparkSession, landing: str, files_per_trigger: int = 1, numbered: bool = True
+) -> DataFrame:
     """Streaming line records from raw export files landing under ``landing``.
 
-    Each file is read whole so its lines keep their 1-based numbers.
+    To give lines their 1-based numbers, each file is read whole, by one task, which
+    limits files to 2 GB. Jobs that don't use the numbers take ``numbered=False``:
+    large files are then read by several tasks, and ``line_no`` is null.
     """
     files = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("wholetext", numbered)
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(landing)
         .select(
@@ -48,6 +53,8 @@ def read_export_file_stream(spark: SparkSession, landing: str, files_per_trigger
             "value",
         )
     )
+    if not numbered:
+        return files.select("file_name", "arrived_at", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )

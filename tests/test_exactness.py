@@ -1,21 +1,26 @@
 """No row lost or repeated: large files, restarts, stopped ingests and merges. All export lines are made up."""
 
 import datetime as dt
+import functools
+import json
 import os
 
-from presswire.operators import archive, topics
+import pytest
+from fake_store import FileStoreTransport
+from presswire.operators import archive, documents, topics
 from presswire.plans import ingest, run
+from presswire.plans import jobs as batch_jobs
 from presswire.schema import EVENT_COLUMNS, LINE_SCHEMA
 from presswire.sinks import versioned
 from presswire.sources import export_files, tables
-from presswire.streaming import jobs
-from presswire.streaming.sources import read_line_stream
+from presswire.streaming import jobs, refresh
+from presswire.streaming.sources import read_export_file_stream, read_line_stream
 from pyspark.sql import functions as F
 
 
-def export_line(event_id, date, code="010"):
+def export_line(event_id, date, code="010", **more):
     fields = dict.fromkeys(EVENT_COLUMNS, "")
-    fields |= {"global_event_id": str(event_id), "date_added": date, "event_code": code}
+    fields |= {"global_event_id": str(event_id), "date_added": date, "event_code": code, **more}
     return "\t".join(fields[c] for c in EVENT_COLUMNS)
 
 
@@ -82,9 +87,9 @@ def test_a_stopped_ingest_resumes_although_an_earlier_file_arrived(spark, scratc
     assert sorted(r.global_event_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
 
 
-def _feed(spark, folder, files, stop_after_each, build):
-    """Land the files one by one, and run the stream after each or only at the end."""
-    landing, out, checkpoint = (f"{folder}/{name}" for name in ("landing", "out", "checkpoint"))
+def _land(spark, folder, files):
+    """Land the files one by one; after each, gives the landing folder and whether it was the last."""
+    landing = f"{folder}/landing"
     os.makedirs(landing)
     for i, rows in enumerate(files):
         staged = f"{folder}/staged-{i}"
@@ -93,7 +98,13 @@ def _feed(spark, folder, files, stop_after_each, build):
         part = next(p for p in os.listdir(staged) if p.endswith(".parquet"))
         os.utime(f"{staged}/{part}", (1_700_000_000 + i,) * 2)
         os.rename(f"{staged}/{part}", f"{landing}/{i}.parquet")
-        last = i == len(files) - 1
+        yield landing, i == len(files) - 1
+
+
+def _feed(spark, folder, files, stop_after_each, build):
+    """Run the stream after each file or only at the end."""
+    out, checkpoint = f"{folder}/out", f"{folder}/checkpoint"
+    for landing, last in _land(spark, folder, files):
         if stop_after_each or last:
             jobs.run_until_caught_up(build(read_line_stream(spark, landing)), out, checkpoint, state_partitions=1, ends_feed=last)
     return sorted(map(tuple, spark.read.parquet(out).collect()))
@@ -111,3 +122,126 @@ def test_only_repeated_ids_are_dropped(spark, scratch_dir):
     files = [[export_line(i, "20260302"), export_line(0, "20260302")] for i in range(5)] + [[export_line(9, "20260304")]]
     counts = _feed(spark, scratch_dir, files, False, jobs.deduplicated_daily_counts)
     assert [(str(date), n) for date, _, n in counts] == [("2026-03-02", 5)]
+
+
+DATES = (["20260302"], ["20260303"], ["20260302", "20260303"], ["20260305"], ["20260304"], ["20260307"])
+
+
+def _tone_files():
+    urls = ("http://a.example/1", "http://b.example/2", "http://c.example/3")
+    return [
+        [export_line(10 * i + k, d, day=d, avg_tone=str(i + k / 2), source_url=urls[(i + k) % 3]) for k, d in enumerate(ds)]
+        for i, ds in enumerate(DATES)
+    ]
+
+
+def _lookups(spark):
+    outlets = spark.createDataFrame([("a.example", "AA"), ("b.example", "BB")], "domain string, alpha2 string")
+    countries = spark.createDataFrame([("AA", "AAA"), ("BB", "BBB")], "alpha2 string, alpha3 string")
+    codes = spark.createDataFrame([("010", "Statement")], "event_code string, label string")
+    return codes, outlets, countries
+
+
+@pytest.mark.parametrize("kind", ["trending", "tone"])
+def test_published_documents_do_not_depend_on_stops(spark, scratch_dir, kind):
+    codes, outlets, countries = _lookups(spark)
+    stores = []
+    for stop_after_each in (False, True):
+        folder = f"{scratch_dir}/{stop_after_each}"
+        store = FileStoreTransport(f"{folder}/store")
+        for landing, last in _land(spark, folder, _tone_files()):
+            if not (stop_after_each or last):
+                continue
+            lines = read_line_stream(spark, landing)
+            if kind == "trending":
+                docs = documents.trending_store_documents(jobs.trending_topics(lines, codes))
+            else:
+                docs = documents.tone_store_documents(jobs.country_tone(lines, outlets, countries))
+            args = f"{folder}/out", f"{folder}/checkpoint", "http://store.example", functools.partial(FileStoreTransport, store.root)
+            jobs.finish(jobs.publish_closed_documents(docs, *args, state_partitions=1, ends_feed=last))
+        stores.append({key: {k: v for k, v in doc.items() if k != "_rev"} for key, doc in store.documents().items()})
+    assert stores[0] == stores[1] and {date for _, date in stores[0]} >= {"2026-03-02", "2026-03-03"}
+
+
+def test_tone_lists_do_not_depend_on_stops(spark, scratch_dir):
+    _, outlets, countries = _lookups(spark)
+    build = lambda lines: jobs.country_tone(lines, outlets, countries)
+    whole = _feed(spark, f"{scratch_dir}/whole", _tone_files(), False, build)
+    assert whole == _feed(spark, f"{scratch_dir}/stopped", _tone_files(), True, build) and whole
+
+
+def test_refreshed_documents_cover_late_rows_whatever_the_steps(spark, scratch_dir):
+    codes, outlets, countries = _lookups(spark)
+    old = [export_line(900, "20260302", day="20260302", avg_tone="8", source_url="http://a.example/0"), export_line(901, "20260101")]
+    table = spark.createDataFrame([("old", dt.datetime(2026, 3, 2), i, line) for i, line in enumerate(old)], LINE_SCHEMA)
+    archive = export_files.parse_events(table).select(*EVENT_COLUMNS)
+    files = [*_tone_files(), ["cut short"]]
+    results = []
+    for at_once, stop_after_each, order in ((1, True, files), (100, False, files[::-1])):
+        folder = f"{scratch_dir}/{at_once}"
+        store = FileStoreTransport(f"{folder}/store")
+        for landing, last in _land(spark, folder, order):
+            if stop_after_each or last:
+                query = refresh.refresh_documents(
+                    read_line_stream(spark, landing, at_once), archive, codes, outlets, countries, f"{folder}/out",
+                    f"{folder}/checkpoint", "http://store.example", functools.partial(FileStoreTransport, store.root),
+                )
+                jobs.finish(query)
+        entries = documents.document_entries(refresh.latest_documents(spark, f"{folder}/out"))
+        results.append(sorted(map(tuple, entries.collect())))
+        published = store.documents()
+        assert {key for key in published} == {(collection, doc_id) for collection, doc_id, *_ in results[-1]}
+        assert spark.read.parquet(f"{folder}/out/rejected").count() == 1
+        assert refresh.loaded_events(spark, f"{folder}/out").count() == sum(map(len, DATES))
+    assert results[0] == results[1]
+    assert ("trending_topics", "2026-03-02", 1, "010 - Statement", 3.0) in results[0]
+    assert ("events_010", "2026-03-02", 1, "AAA", 4.0) in results[0]  # 8 from the archive and 0
+    assert "2026-01-01" not in {doc_id for _, doc_id, *_ in results[0]}
+
+
+def test_a_failing_store_fails_the_stream(spark, scratch_dir):
+    codes, *_ = _lookups(spark)
+    landing = [landing for landing, _ in _land(spark, scratch_dir, _tone_files())][0]
+    docs = documents.trending_store_documents(jobs.trending_topics(read_line_stream(spark, landing), codes))
+    broken = functools.partial(FileStoreTransport, f"{scratch_dir}/store", 500)
+    query = jobs.publish_closed_documents(docs, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", "http://store.example", broken, ends_feed=True)
+    with pytest.raises(Exception, match="500"):
+        jobs.finish(query)
+
+
+def test_raw_files_are_parsed_in_one_scan_without_moving_lines(spark, scratch_dir):
+    with open(f"{scratch_dir}/lines", "w") as file:
+        file.writelines(line + "\n" for lines in _tone_files() for line in lines)
+    codes, *_ = _lookups(spark)
+    topics_of_days = batch_jobs.trending_topic_lists(export_files.read_export_files(spark, scratch_dir), codes)
+    plan = topics_of_days._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan text") == 1 and "monotonically" not in plan
+    assert topics_of_days.count() == 5
+
+
+def test_a_large_streamed_file_is_read_by_several_tasks(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/landing")
+    with open(f"{scratch_dir}/landing/large", "w") as file:
+        file.writelines(export_line(i, "20260302") + "\r\n" for i in range(3000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = jobs.event_file_lines(read_export_file_stream(spark, f"{scratch_dir}/landing", numbered=False))
+        tasks = lines.withColumn("task", F.spark_partition_id())
+        jobs.run_until_caught_up(tasks, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    assert got.count() == 3000 and got.select("task").distinct().count() > 1
+
+
+def test_tone_documents_are_routed_by_code_and_continue_stored_revisions(spark, small_folder):
+    expected = {(f"events_{r.event_code}", str(r.date)) for r in batch_jobs.country_tone(spark, small_folder).collect()}
+    stored = {}
+    for r in tables.store_documents(spark, small_folder).collect():
+        key = (r.collection, r.doc_id)
+        stored[key] = max(stored.get(key, 0), int(r.rev.split("-")[0]))
+    got = {(r.collection, r.doc_id): r for r in batch_jobs.write_routed_documents(spark, small_folder).collect()}
+    assert got.keys() == expected
+    assert all(r.generation == stored.get(key, 0) + 1 for key, r in got.items())
+    assert all(json.loads(r.body)["eventCode"] == r.collection.removeprefix("events_") for r in got.values())
