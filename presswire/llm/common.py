@@ -62,6 +62,14 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def packed(documents: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns, and all columns together as ``document``, safe from names that an operator adds.
+
+    ``select("document.*")`` gives the rows back as they were.
+    """
+    return documents.select(*needed, F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"))
+
+
 def limit_text_batches(spark: SparkSession) -> None:
     """Keep the texts that a Python worker holds at once to a few megabytes."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))

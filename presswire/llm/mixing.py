@@ -8,10 +8,12 @@ document's chance to be sampled follows from the weight of its combination.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswire.llm.common import stored
+from presswire.llm.common import packed, stored
 
 #: Topics in order of precedence, by a pattern in the text; other texts are "general".
 TOPICS = {
@@ -42,12 +44,16 @@ def flattened_targets(cells: DataFrame, dimension: str, power: float) -> DataFra
 
 
 def given_targets(cells: DataFrame, dimension: str, targets: DataFrame) -> DataFrame:
-    """The ``target`` of each value that occurs, scaled to one in total; 0 for values that ``targets`` lacks."""
+    """The ``target`` of each value that occurs, scaled to one in total; 0 for values that ``targets`` lacks.
+
+    If it names none of them, nothing is sampled.
+    """
     present = cells.select(dimension).distinct()
     given = targets.select(F.col(dimension).alias("_value"), "target")
     known = present.join(given, present[dimension].eqNullSafe(given["_value"]), "left")
     known = known.select(dimension, F.coalesce("target", F.lit(0.0)).alias("target"))
-    return known.withColumn("target", F.col("target") / known.agg(F.sum("target")).scalar())
+    total = known.agg(F.nullif(F.sum("target"), F.lit(0.0))).scalar()
+    return known.withColumn("target", F.coalesce(F.col("target") / total, F.lit(0.0)))
 
 
 def rake(
@@ -59,7 +65,7 @@ def rake(
     column of it to a table of that column and ``target``. Each round scales the
     shares to the targets of one column after the other, until no total is off
     by more than ``tolerance`` of its target. Targets that contradict each other
-    end after ``max_rounds`` with the last column's met.
+    end after ``max_rounds`` with the last column's met, and a warning.
     """
     total = cells.agg(F.sum("tokens")).scalar()
     raked = cells.withColumn("share", F.col("tokens") / total)
@@ -80,6 +86,8 @@ def rake(
         worst = raked.agg(F.max("off")).first()[0]
         if worst is None or worst <= tolerance:
             break
+    else:
+        warnings.warn(f"after {max_rounds} rounds a total is still off by {worst:.1%} of its target")
     return raked.select(*cells.columns, "share")
 
 
@@ -131,7 +139,7 @@ def _scale(raked: DataFrame, keep: float | None) -> float | None:
     """
     growth = F.col("share") / F.col("tokens")
     if keep is None:
-        return raked.agg(1 / F.max(growth)).first()[0]
+        return raked.agg(1 / F.nullif(F.max(growth), F.lit(0.0))).first()[0] or 0.0
     scale = 0.0
     while True:
         whole = growth * scale >= 1
@@ -181,5 +189,6 @@ def mix(
     keep: float | None = None,
     targets: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """The sampled documents, with their own columns."""
-    return sampling_rates(documents, power, keep, targets).where(sampled(seed)).select(documents.columns)
+    """The sampled documents, with their own columns, whatever their names."""
+    needed = packed(documents, "doc_id", "text", "source", "lang")
+    return sampling_rates(needed, power, keep, targets).where(sampled(seed)).select("document.*")

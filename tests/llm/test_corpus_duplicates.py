@@ -241,3 +241,17 @@ def test_pipeline_keeps_the_columns_and_drops_duplicates(spark, scratch_dir):
         kept.append({r.doc_id for r in docs.collect()})
     assert kept == [set(range(71)), set(range(60)) | {70}, set(range(60)) | {70}, set(range(60))]
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} <= set(range(60))
+
+
+def test_stages_pass_other_columns_on_whatever_their_names(spark, scratch_dir):
+    draw = random.Random(6)
+    line = sentence(draw, 12)
+    texts = [f"{sentence(draw, 60)}\n{line}" for _ in range(30)]
+    spark.createDataFrame([(1, sentence(draw, 30))], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    names = ("tokens", "topic", "counts", "probability", "kept", "_source", "_rate", "_doc", "_gone", "gone", "document")
+    table = corpus(spark, texts).selectExpr("*", *[f"concat('{name}', doc_id) as {name}" for name in names])
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, table, scratch_dir)
+        assert rows.columns == table.columns
+        rows = rows.collect()
+        assert rows and all(r[column] == f"{column}{r.doc_id}" for r in rows for column in names), name

@@ -170,3 +170,5 @@ def test_sample_follows_given_targets(spark):
     rates = mixing.sampling_rates(table, targets=targets).toPandas().groupby("source")["probability"].first()
     assert rates.to_dict() == pytest.approx({"a": 1.0, "b": 1 / 3, "c": 0.0})
     assert {r.source for r in mixing.mix(table, targets=targets).collect()} == {"a", "b"}
+    nowhere = {"source": targets["source"].where("source = 'absent'")}
+    assert mixing.mix(table, targets=nowhere).count() == mixing.mix(table, targets=nowhere, keep=0.5).count() == 0
