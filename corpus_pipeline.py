@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire.llm import decontamination, line_dedup, mixing, quality_rules, simhash
-from presswire.llm.common import documents, stored
+from presswire.llm.common import documents, packed, stored
 from presswire.sources.tables import read_table
 
 
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return quality_rules.judge(packed(docs, "doc_id", "text")).where("kept").select("document.*")
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return decontamination.without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, to the target shares of sources, languages and topics."""
-    return mixing.mix(docs, keep=mixing.KEEP)
+def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str, keep: float = mixing.KEEP) -> DataFrame:
+    """Sample the share ``keep`` of the tokens, to the target shares of sources, languages and topics."""
+    return mixing.mix(docs, keep=keep)
 
 
 STAGES = [
@@ -50,9 +50,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns the training corpus."""
+def run(spark: SparkSession, sf_dir: str, keep: float = mixing.KEEP) -> DataFrame:
+    """Apply all stages to the documents of a folder; returns the training corpus.
+
+    The last stage keeps the share ``keep`` of the tokens that reach it.
+    """
+    options = {"mixing": {"keep": keep}}
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+        docs = stored(stage(spark, docs, sf_dir, **options.get(name, {})), f"corpus-{name}")
     return docs
