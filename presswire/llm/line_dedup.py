@@ -5,7 +5,7 @@ their sets reaches a threshold. Words are put in order of rarity. Sets that matc
 differ in few words, so near the beginning of both stand three shared words with no
 other word between them, or, for lower thresholds, two or one. Those
 beginnings (prefix filter) are all that is shuffled, as one number for each three
-neighbouring words. Lines that have little in common hardly ever meet there. Sets that meet there must have similar sizes (length filter)
+neighbouring words. Lines that have little in common hardly ever meet there. Sets that meet there must have similar sizes (length filter), similar bitmaps
 and enough words left after the first shared one (positional filter) before their
 words are fetched to verify the rest.
 
@@ -86,12 +86,14 @@ def longest_beginning(size: Column, similarity: float) -> Column:
 
 
 def line_sets(documents: DataFrame, similarity: float, least_words: int, shift: int) -> DataFrame:
-    """The set of each line of ``least_words`` or more as ``at, id1, id2, size, prefix``.
+    """The set of each line of ``least_words`` or more as ``at, id1, id2, size, bitmap1, bitmap2, prefix``.
 
     ``at`` is the document's id times two to the power of ``shift``, plus the line's number.
     ``id1`` and ``id2`` together identify the word set. ``prefix`` holds the codes
     of its rarest words, rarest first: a word's code is its rarity class in
-    the top bits over its hash, cut to 31 bits. Words that share a code can only add candidates.
+    the top bits over its hash, cut to 31 bits. Words that share a code can only add candidates. A bit of a bitmap
+    tells whether an odd number of words falls on it, so the bitmaps of two sets
+    differ in no more bits than the sets differ in words.
     """
     powers = _table(rarity_classes(documents))
 
@@ -99,6 +101,15 @@ def line_sets(documents: DataFrame, similarity: float, least_words: int, shift:
         power = powers[hashed.bitwiseAND(F.lit(COUNTERS - 1))]
         return F.shiftleft(power, 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
+    def bitmap(first_bit: int) -> Column:
+        """A word's place is the number in six bits of its code, from ``first_bit``."""
+        single = [1 << place for place in range(63)] + [-1 << 63]
+        flips = _table(single[code >> first_bit] for code in range(64 << first_bit))
+        six_bits = F.lit(63 << first_bit)
+        return F.aggregate(
+            "codes", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(flips[word.bitwiseAND(six_bits)])
+        )
+
     words = _words(F.col("line"))
     hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
     sets = _lines(documents).select(
@@ -113,12 +124,26 @@ def line_sets(documents: DataFrame, similarity: float, least_words: int, shift:
         F.xxhash64("codes").alias("id1"),
         F.xxhash64(F.lit("second"), "codes").alias("id2"),
         size.alias("size"),
+        bitmap(0).alias("bitmap1"),
+        bitmap(6).alias("bitmap2"),
         F.transform(rarest, lambda word: F.shiftright(word, 32).cast("int")).alias("prefix"),
     )
 
 
+_SKETCH = ("size", "bitmap1", "bitmap2")
+
+
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the sizes and bitmaps of two sets, in struct columns ``a`` and ``b``, allow a match."""
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    least_shared = (sizes[0] + sizes[1]) * (similarity / (1 + similarity)) - 1e-6
+    differing = F.greatest(*[F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in _SKETCH[1:]])
+    close = F.least(*sizes) >= F.lit(similarity) * F.greatest(*sizes) - 1e-6
+    return close & (sizes[0] + sizes[1] - differing >= 2 * least_shared)
+
+
 def _meeting_keys(sets: DataFrame, similarity: float) -> DataFrame:
-    """``key, at``: a row for every few neighbouring words at the beginning of each set."""
+    """``key, at, sketch``: a row for every few neighbouring words at the beginning of each set."""
 
     def keys(n: int) -> Column:
         following = F.transform("prefix", lambda word, i: F.xxhash64(word, *[F.get("prefix", i + k) for k in range(1, n)]))
@@ -128,22 +153,21 @@ def _meeting_keys(sets: DataFrame, similarity: float) -> DataFrame:
     own = keys(n)
     if n == 3:
         own = F.when(F.col("size") <= _FEW, F.concat(own, keys(2))).otherwise(own)
-    return sets.select(F.explode(own).alias("key"), "at")
+    return sets.select(F.explode(own).alias("key"), "at", F.struct(*_SKETCH).alias("sketch"))
 
 
 def plausible_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` that the length and positional filters let through."""
+    """The ``pairs`` that the length, bitmap and positional filters let through."""
     needed = broadcast_if_small(_both_ends(pairs))
-    sets = stored(sets.join(needed, "at", "left_semi").select("at", "size", "prefix"), "candidate-sets")
+    sets = stored(sets.join(needed, "at", "left_semi").select("at", *_SKETCH, "prefix"), "candidate-sets")
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("at").alias(side), F.struct("size", "prefix").alias(f"{side}_set")), side)
+        pairs = pairs.join(sets.select(F.col("at").alias(side), F.struct(*_SKETCH, "prefix").alias(f"{side}_set")), side)
     sizes = F.col("a_set.size"), F.col("b_set.size")
-    alike = F.least(*sizes) >= F.lit(similarity) * F.greatest(*sizes) - 1e-6
     prefixes = F.col("a_set.prefix"), F.col("b_set.prefix")
     first = F.get(F.array_intersect(*prefixes), F.lit(0))
     left = F.least(*[size - F.array_position(prefix, first) + 1 for size, prefix in zip(sizes, prefixes)])
     least_shared = (sizes[0] + sizes[1]) * (similarity / (1 + similarity)) - 1e-6
-    return pairs.where(alike & (left >= least_shared)).select("a", "b")
+    return pairs.where(_alike("a_set", "b_set", similarity) & (left >= least_shared)).select("a", "b")
 
 
 def _both_ends(pairs: DataFrame) -> DataFrame:
@@ -189,8 +213,10 @@ def later_matches(documents: DataFrame, sets: DataFrame, similarity: float, shif
     led = crowd.where("leader < at").select(F.col("leader").alias("a"), F.col("at").alias("b"))
     matched = matches(met.select("a", "b").union(led))
     left = crowd.join(broadcast_if_small(matched), "at", "left_anti")
-    others = crowd.where("leader < at").select("key", F.col("at").alias("a"))
-    rest = matches(others.join(left.select("key", F.col("at").alias("b")), "key").where("a < b").select("a", "b"))
+    earlier = crowd.where("leader < at").select("key", F.col("at").alias("a"), F.col("sketch").alias("a_sketch"))
+    later = left.where("leader < at").select("key", F.col("at").alias("b"), F.col("sketch").alias("b_sketch"))
+    may_match = (F.col("a") < F.col("b")) & _alike("a_sketch", "b_sketch", similarity)
+    rest = matches(earlier.join(later, "key").where(may_match).select("a", "b"))
     return matched.union(rest)
 
 
@@ -234,7 +260,7 @@ def repeated_lines(
     equal = stored(equal.select("id1", "id2", "first"), "equal-lines")
     again = lines.select("id1", "id2", "at").join(broadcast_if_small(equal), ["id1", "id2"]).where("at > first")
     again = stored(again.select("at", "first"), "lines-said-again")
-    sets = lines.join(broadcast_if_small(again.select("at"), 2_000_000), "at", "left_anti").select("at", "size", "prefix")
+    sets = lines.join(broadcast_if_small(again.select("at"), 2_000_000), "at", "left_anti").select("at", *_SKETCH, "prefix")
     matched = later_matches(documents, sets, similarity, shift)
     removed = again.select("at").union(matched).distinct()
     line_no = F.col("at").bitwiseAND(F.lit((1 << shift) - 1)).cast("int")
