@@ -11,6 +11,8 @@ so a step costs only its own rows rather than a rewrite of the archive.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def current_archive(spark: SparkSession, base: DataFrame, log_path: str) -> Data
 
 def pending_files(spark: SparkSession, log_path: str, archive_root: str) -> list[str]:
     """The log's files that no committed archive version includes yet."""
-    return sorted(set(spark.read.parquet(log_path).inputFiles()) - versioned.merged_files(spark, archive_root))
+    files = {unquote(file) for file in spark.read.parquet(log_path).inputFiles()}  # given as encoded URIs
+    return sorted(files - versioned.merged_files(spark, archive_root))
 
 
 def _merge_files(spark: SparkSession, archive_root: str, files: list[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def test_versions_follow_each_other_and_end_with_the_current_row(spark, odd_fold
 
 
 def test_compaction_keeps_the_archive_and_shortens_the_log(spark, odd_folder, scratch_dir):
-    log, root = f"{scratch_dir}/log", f"{scratch_dir}/archive"
+    log, root = f"{scratch_dir}/update log", f"{scratch_dir}/archive"
     updates = update_log.update_rows(tables.event_lines(spark, odd_folder))
     first, last = updates.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     middle = first + (last - first) / 2
