@@ -143,17 +143,30 @@ def _alike(a: str, b: str, similarity: float) -> Column:
 
 
 def _meeting_keys(sets: DataFrame, similarity: float) -> DataFrame:
-    """``key, at, sketch``: a row for every few neighbouring words at the beginning of each set."""
+    """``key, before, at, sketch``: a row for every few neighbouring words at the beginning of each set.
+
+    ``before`` is the code of the word in front of them, -1 if there is none. Two sets
+    that share a key and the word before it share the previous key too, so
+    such a meeting adds nothing.
+    """
 
     def keys(n: int) -> Column:
-        following = F.transform("prefix", lambda word, i: F.xxhash64(word, *[F.get("prefix", i + k) for k in range(1, n)]))
+        following = F.transform(
+            "prefix",
+            lambda word, i: F.struct(
+                F.xxhash64(word, *[F.get("prefix", i + k) for k in range(1, n)]).alias("key"),
+                F.coalesce(F.get("prefix", i - 1), F.lit(-1)).alias("before"),
+            ),
+        )
         return F.slice(following, F.lit(1), F.greatest(F.size("prefix") - (n - 1), F.lit(0)))
 
     n = neighbours(similarity)
     own = keys(n)
     if n == 3:
         own = F.when(F.col("size") <= _FEW, F.concat(own, keys(2))).otherwise(own)
-    return sets.select(F.explode(own).alias("key"), "at", F.struct(*_SKETCH).alias("sketch"))
+    return sets.select(F.explode(own).alias("word"), "at", F.struct(*_SKETCH).alias("sketch")).select(
+        "word.key", "word.before", "at", "sketch"
+    )
 
 
 def plausible_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -205,6 +218,9 @@ def later_matches(documents: DataFrame, sets: DataFrame, similarity: float, shif
     crowded = met.where("n > 2").select("key", F.col("a").alias("leader"))
     crowd = stored(keys.join(broadcast_if_small(crowded, 2_000_000), "key"), "crowded-lines")
 
+    def named(side: str) -> list[Column]:
+        return [F.col("at").alias(side), F.col("before").alias(f"{side}_before"), F.col("sketch").alias(f"{side}_sketch")]
+
     def matches(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.distinct(), "line-pairs")
         pairs = stored(plausible_pairs(pairs, sets, similarity), "plausible-pairs")
@@ -213,9 +229,10 @@ def later_matches(documents: DataFrame, sets: DataFrame, similarity: float, shif
     led = crowd.where("leader < at").select(F.col("leader").alias("a"), F.col("at").alias("b"))
     matched = matches(met.select("a", "b").union(led))
     left = crowd.join(broadcast_if_small(matched), "at", "left_anti")
-    earlier = crowd.where("leader < at").select("key", F.col("at").alias("a"), F.col("sketch").alias("a_sketch"))
-    later = left.where("leader < at").select("key", F.col("at").alias("b"), F.col("sketch").alias("b_sketch"))
-    may_match = (F.col("a") < F.col("b")) & _alike("a_sketch", "b_sketch", similarity)
+    earlier = crowd.where("leader < at").select("key", *named("a"))
+    later = left.where("leader < at").select("key", *named("b"))
+    first_meeting = (F.col("a_before") != F.col("b_before")) | (F.col("a_before") < 0)
+    may_match = (F.col("a") < F.col("b")) & first_meeting & _alike("a_sketch", "b_sketch", similarity)
     rest = matches(earlier.join(later, "key").where(may_match).select("a", "b"))
     return matched.union(rest)
 
