@@ -64,11 +64,17 @@ def outlet_country_classifier(labelled: DataFrame, targets: DataFrame) -> Classi
     ``labelled`` has ``domain, alpha3``. Training excludes the 1-in-5 holdout;
     the holdout accuracy and the share of the most common training label are
     reported alongside the predictions. The model is a multinomial logistic
-    regression, so ``probability`` is the predicted class's probability.
+    regression, so ``probability`` is the predicted class's probability. With
+    nothing to learn from, all predictions are null and there is no model.
     """
     data = _featurise(labelled.select("domain", "alpha3")).withColumn("_holdout", domain_holdout(F.col("domain")))
     train = data.where(~F.col("_holdout"))
     holdout = data.where(F.col("_holdout"))
+    most, total = train.groupBy("alpha3").count().agg(F.max("count"), F.sum("count")).first()
+    if not total:
+        unknown = [F.lit(None).cast("string").alias("predicted_country"), F.lit(None).cast("double").alias("probability")]
+        return ClassifierResult(targets.select("domain", *unknown), 0.0, 0.0, None)
+    baseline = most / total
     indexer = StringIndexer(inputCol="alpha3", outputCol="label").fit(train)
     classifier = LogisticRegression(family="multinomial", regParam=0.02, maxIter=60).fit(indexer.transform(train))
     names = F.array(*[F.lit(x) for x in indexer.labels])
@@ -84,8 +90,6 @@ def outlet_country_classifier(labelled: DataFrame, targets: DataFrame) -> Classi
         F.count(F.lit(1)).alias("n"), F.sum((F.col("predicted_country") == F.col("alpha3")).cast("int")).alias("ok")
     ).first()
     accuracy = (totals["ok"] or 0) / totals["n"] if totals["n"] else 0.0
-    top = train.groupBy("alpha3").count().agg(F.max("count"), F.sum("count")).first()
-    baseline = top[0] / top[1] if top[1] else 0.0
     log.info("outlet country classifier: holdout accuracy %.4f, majority baseline %.4f", accuracy, baseline)
     scored = decode(_featurise(targets.select("domain")))
     predictions = scored.select("domain", "predicted_country", F.col("confidence").alias("probability"))
@@ -95,16 +99,18 @@ def outlet_country_classifier(labelled: DataFrame, targets: DataFrame) -> Classi
 @dataclass
 class RegressionResult:
     predictions: DataFrame
-    holdout_rmse: float
-    mean_baseline_rmse: float
-    model: PipelineModel
+    holdout_rmse: float | None
+    mean_baseline_rmse: float | None
+    model: PipelineModel | None
 
 
 def tone_regression(events: DataFrame) -> RegressionResult:
     """Predict ``avg_tone`` from code family, class, score and coverage counts.
 
     Rows with a finite tone are used; ids divisible by 5 are held out. Missing
-    numeric inputs become 0 with an indicator feature.
+    numeric inputs become 0 with an indicator feature. With nothing to learn
+    from, predictions are null and there is no model; with nothing held
+    out, there are no errors to report.
     """
     tone = F.col("avg_tone")
     finite = tone.isNotNull() & ~F.isnan(tone) & (F.abs(tone) != F.lit(float("inf")))
@@ -121,6 +127,10 @@ def tone_regression(events: DataFrame) -> RegressionResult:
     holdout_flag = (F.col("global_event_id") % 5) == 0
     train = rows.where(~holdout_flag)
     holdout = rows.where(holdout_flag)
+    mean_tone = train.agg(F.avg("avg_tone")).first()[0]
+    if mean_tone is None:
+        unknown = F.lit(None).cast("double").alias("predicted_tone")
+        return RegressionResult(holdout.select("global_event_id", "avg_tone", unknown), None, None, None)
     stages = [
         StringIndexer(inputCols=["root", "quad"], outputCols=["root_i", "quad_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["root_i", "quad_i"], outputCols=["root_v", "quad_v"], handleInvalid="keep"),
@@ -131,13 +141,12 @@ def tone_regression(events: DataFrame) -> RegressionResult:
         LinearRegression(featuresCol="features", labelCol="avg_tone", regParam=0.01, elasticNetParam=0.0),
     ]
     model = Pipeline(stages=stages).fit(train)
-    mean_tone = train.agg(F.avg("avg_tone")).first()[0]
     scored = model.transform(holdout).select("global_event_id", "avg_tone", F.col("prediction").alias("predicted_tone"))
     err = scored.agg(
         F.sqrt(F.avg((F.col("predicted_tone") - F.col("avg_tone")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.lit(mean_tone) - F.col("avg_tone")) ** 2)).alias("base"),
     ).first()
-    log.info("tone regression: holdout rmse %.4f, mean baseline %.4f", err["rmse"], err["base"])
+    log.info("tone regression: holdout rmse %s, mean baseline %s", err["rmse"], err["base"])
     return RegressionResult(scored, err["rmse"], err["base"], model)
 
 
@@ -146,7 +155,8 @@ def event_location_clusters(events: DataFrame, k: int = 25, seed: int = 7) -> Da
 
     Points are placed on the unit sphere so distances respect longitude wrap
     and convergence near the poles. Output: id, location, cluster and the
-    cluster centre (as latitude/longitude) with its size.
+    cluster centre (as latitude/longitude) with its size. Without located
+    events there are no rows.
     """
     located = events.where(F.col("event_geo_lat").isNotNull() & F.col("event_geo_long").isNotNull()).where(
         F.col("event_geo_lat").between(-90, 90) & F.col("event_geo_long").between(-180, 180)
@@ -162,6 +172,16 @@ def event_location_clusters(events: DataFrame, k: int = 25, seed: int = 7) -> Da
         F.sin(lat).alias("z"),
     )
     assembled = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points)
+    if located.isEmpty():
+        return located.selectExpr(
+            "global_event_id",
+            "event_geo_lat",
+            "event_geo_long",
+            "int(null) as cluster",
+            "double(null) as centre_lat",
+            "double(null) as centre_long",
+            "bigint(null) as cluster_size",
+        )
     model = KMeans(k=k, seed=seed, maxIter=30).fit(assembled)
     labelled = model.transform(assembled).withColumnRenamed("prediction", "cluster")
     centres = labelled.groupBy("cluster").agg(
@@ -190,14 +210,14 @@ def daily_volume_forecast(occurrences: DataFrame, horizon_days: int = 7, weeks:
     daily = occurrences.groupBy(F.substring("event_code", 1, 2).alias("root_code"), "date").agg(
         F.count(F.lit(1)).alias("n")
     )
-    last = occurrences.agg(F.max("date")).first()[0]
+    last = F.lit(occurrences.agg(F.max("date")).first()[0]).cast("date")
     span = weeks * 7
     history = (
         daily.select("root_code")
         .distinct()
         .select(
             "root_code",
-            F.explode(F.sequence(F.date_sub(F.lit(last), span - 1), F.lit(last))).alias("date"),
+            F.explode(F.sequence(F.date_sub(last, span - 1), last)).alias("date"),
         )
         .join(daily, ["root_code", "date"], "left")
         .select("root_code", "date", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n"))
@@ -208,7 +228,7 @@ def daily_volume_forecast(occurrences: DataFrame, horizon_days: int = 7, weeks:
     future = (
         daily.select("root_code")
         .distinct()
-        .select("root_code", F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon_days))).alias("date"))
+        .select("root_code", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("date"))
         .withColumn("dow", F.dayofweek("date"))
     )
     forecast = future.join(profile, ["root_code", "dow"])

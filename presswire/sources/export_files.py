@@ -21,13 +21,23 @@ _TOKENS = "_tokens"
 _WIDTH = "_width"
 
 
+#: Tables of file blocks are broadcast up to this many rows, a path and a few numbers each.
+MAX_BROADCAST_BLOCKS = 200_000
+
+
+def _most_blocks(lines: DataFrame) -> int:
+    """At least as many as the blocks that files are read in: one that doesn't end its file takes a task of its own."""
+    return lines.rdd.getNumPartitions() + len(lines.inputFiles())
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read export files under ``path`` into a line table.
 
     Large files are read by several tasks. Each counts lines from the start of
     its block of the file; the lines of the blocks before it, one row per block,
-    are then added to give 1-based numbers within the file. The planner leaves
-    that out where nothing uses ``line_no``, and numbers only the lines that pass
+    are then added to give 1-based numbers within the file. Up to
+    ``MAX_BROADCAST_BLOCKS`` blocks, lines stay where they are read. The planner leaves
+    the numbers out where nothing uses ``line_no``, and numbers only the lines that pass
     a filter. ``arrived_at`` is the file's modification time. A final LF does
     not start an extra line.
     """
@@ -46,6 +56,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if _most_blocks(lines) <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
     line_no = F.col("_id") - F.col("_first") + F.col("_before") + 1
     # a left join, as the planner can drop one whose right side is not used
     return lines.join(blocks, ["file_name", "_block"], "left").select(

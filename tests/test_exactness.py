@@ -24,7 +24,7 @@ def export_line(event_id, date, code="010", **more):
     return "\t".join(fields[c] for c in EVENT_COLUMNS)
 
 
-def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, scratch_dir):
+def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, scratch_dir, monkeypatch):
     expected = {}
     for name, n in (("large", 5000), ("small", 3), ("empty", 0)):
         expected |= {(name, i + 1): f"{name} {i} " + "x" * (i % 50) for i in range(n)}
@@ -36,6 +36,9 @@ def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, scratch
         lines = export_files.read_export_files(spark, scratch_dir)
         got = {(os.path.basename(r.file_name), r.line_no): r.line for r in lines.collect()}
         assert spark.read.text(f"{scratch_dir}/large").rdd.getNumPartitions() > 3
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(export_files, "MAX_BROADCAST_BLOCKS", 0)
+        assert sorted(export_files.read_export_files(spark, scratch_dir).collect()) == sorted(lines.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == expected

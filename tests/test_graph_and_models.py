@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 
 from presswire.operators import graph, learn
+from presswire.operators.topics import topic_occurrences
 from presswire.plans import models
 from presswire.sources import tables
 
@@ -121,3 +122,16 @@ def test_location_clusters_cover_every_located_event(spark, small_folder):
     out = models.event_location_clusters(spark, small_folder)
     assert out.count() == located
     assert out.select("cluster").distinct().count() <= 25
+
+
+def test_models_without_rows_to_learn_from(spark, small_folder):
+    events = tables.event_records(spark, small_folder)
+    none = events.limit(0)
+    targets = spark.createDataFrame([("news.gb.example",)], "domain string")
+    labelled = spark.createDataFrame([], "domain string, alpha3 string")
+    guess = learn.outlet_country_classifier(labelled, targets)
+    assert [tuple(r) for r in guess.predictions.collect()] == [("news.gb.example", None, None)]
+    assert learn.tone_regression(none).predictions.count() == 0
+    assert learn.event_location_clusters(none).count() == 0
+    assert learn.event_location_clusters(none).dtypes == learn.event_location_clusters(events).dtypes
+    assert learn.daily_volume_forecast(topic_occurrences(none)).count() == 0
