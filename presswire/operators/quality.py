@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswire.functions.urls import outlet_domain, source_host
@@ -73,6 +73,42 @@ def unmapped_domain_report(
     )
 
 
+def _folded_domain(domain: Column) -> Column:
+    """Without surrounding white space, capitals and every 'www.'."""
+    return outlet_domain(F.lower(F.regexp_replace(domain, r"^\s+|\s+$", "")))
+
+
+def recoverable_domains(unmapped: DataFrame, entries: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Outlet domains without a country that the domain file knows in another spelling or by a parent domain.
+
+    ``unmapped`` is the result of :func:`unmapped_domain_report`, ``entries`` that of
+    ``domain_entries``. The longest entry decides, the last line among equal ones; if
+    its country is unknown, the domain isn't recovered. Domains with a comma or line break
+    can't stand in the file and are left out.
+    """
+    country = F.upper(F.regexp_replace("alpha2", r"^\s+|\s+$", ""))
+    known = entries.groupBy(_folded_domain(F.col("domain")).alias("matched_domain")).agg(
+        F.max_by(country, "line_no").alias("alpha2")
+    )
+    labels = F.split("_folded", r"\.", -1)
+    dropped = F.sequence(F.lit(0), F.greatest(F.size("_labels") - 2, F.lit(0)))
+    names = (
+        unmapped.where(~F.col("domain").rlike("[,\r\n]"))
+        .select("domain", "event_count", _folded_domain(F.col("domain")).alias("_folded"))
+        .select("domain", "event_count", labels.alias("_labels"))
+        .select("domain", "event_count", "_labels", F.explode(dropped).alias("_dropped"))
+    )
+    parent = F.array_join(F.slice("_labels", F.col("_dropped") + 1, F.size("_labels")), ".")
+    found = names.withColumn("matched_domain", parent).join(known, "matched_domain")
+    longest = found.groupBy("domain", "event_count").agg(
+        F.min_by(F.struct("matched_domain", "alpha2"), "_dropped").alias("_match")
+    )
+    matches = longest.select("domain", "_match.matched_domain", "_match.alpha2", "event_count")
+    return matches.join(country_codes.select("alpha2"), "alpha2", "left_semi").select(
+        "domain", "matched_domain", "alpha2", "event_count"
+    )
+
+
 def ingest_file_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per export file: lines, accepted, rejected, added-date range, late lines and null fields.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswire.operators import archive, conflict, outlets, quality
+from presswire.operators import archive, conflict, drivers, outlets, quality
 from presswire.operators import tone as TN
 from presswire.operators.topics import topic_occurrences
 from presswire.session import use_utc
@@ -79,3 +79,8 @@ def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
 def country_conflict_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Unbroken runs of days with material conflict between two countries' actors."""
     return conflict.country_conflict_spells(_events(spark, folder))
+
+
+def event_follow_ups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of events follow which between two countries within a week, more often than usual."""
+    return drivers.event_follow_ups(_events(spark, folder))

@@ -349,3 +349,64 @@ COUNTRY_CONFLICT_SPELLS = """WITH rows AS (
 numbered AS (SELECT *, day - CAST(dense_rank() OVER (PARTITION BY country_a, country_b ORDER BY day) AS INTEGER) AS run FROM rows)
 SELECT country_a, country_b, min(day) AS start_day, max(day) AS end_day, count(DISTINCT global_event_id) AS event_count
 FROM numbered GROUP BY country_a, country_b, run"""
+
+EVENT_FOLLOW_UPS = """WITH counted AS (
+  SELECT DISTINCT least(actor1_country_code, actor2_country_code) AS a, greatest(actor1_country_code, actor2_country_code) AS b,
+    day, event_root_code AS code
+  FROM event_records WHERE day IS NOT NULL AND event_root_code IS NOT NULL AND actor1_country_code <> actor2_country_code),
+contacts AS (SELECT DISTINCT a, b, day FROM counted WHERE day <= (SELECT max(day) FROM counted) - 7),
+follows AS (SELECT DISTINCT c.a, c.b, c.day, n.code FROM contacts c JOIN counted n
+  ON n.a = c.a AND n.b = c.b AND n.day BETWEEN c.day + 1 AND c.day + 7),
+usual AS (SELECT code, count(*) / (SELECT count(*) FROM contacts) AS share FROM follows GROUP BY code),
+firsts AS (SELECT code, count(*) AS days FROM counted SEMI JOIN contacts USING (a, b, day) GROUP BY code),
+both_codes AS (SELECT c.code AS code, f.code AS next_code, count(*) AS n FROM counted c JOIN follows f USING (a, b, day) GROUP BY ALL)
+SELECT p.code AS event_root_code, p.next_code AS next_root_code, f.days, p.n AS followed_days, p.n / f.days / u.share AS lift
+FROM both_codes p JOIN firsts f ON f.code = p.code JOIN usual u ON u.code = p.next_code"""
+
+TONE_CHANGE_DRIVERS = f"""WITH obs AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, media_country, event_code, avg_tone FROM ({_OBS}) WHERE isfinite(avg_tone)),
+months AS (SELECT month, media_country, avg(avg_tone) AS tone, count(*) AS n FROM obs GROUP BY ALL),
+codes AS (SELECT o.month, o.media_country, o.event_code, avg(o.avg_tone) AS t, count(*) / any_value(m.n) AS s
+  FROM obs o JOIN months m USING (month, media_country) GROUP BY ALL),
+pairs AS (SELECT m.month, m.media_country, m.tone AS tone, p.tone AS previous, p.month AS previous_month
+  FROM months m JOIN months p ON p.media_country = m.media_country AND p.month = m.month - INTERVAL 1 MONTH),
+compared AS (
+  SELECT p.*, c.event_code, coalesce(x.s, 0) AS s1, coalesce(y.s, 0) AS s0, coalesce(x.t, y.t) AS t1, coalesce(y.t, x.t) AS t0
+  FROM pairs p
+  JOIN (SELECT DISTINCT media_country, event_code FROM codes) c USING (media_country)
+  LEFT JOIN codes x ON x.month = p.month AND x.media_country = p.media_country AND x.event_code = c.event_code
+  LEFT JOIN codes y ON y.month = p.previous_month AND y.media_country = p.media_country AND y.event_code = c.event_code
+  WHERE x.s IS NOT NULL OR y.s IS NOT NULL)
+SELECT month, media_country, any_value(tone) AS avg_tone, any_value(previous) AS previous_tone,
+  sum((s1 - s0) * (t1 + t0) / 2) AS topic_effect, sum((t1 - t0) * (s1 + s0) / 2) AS wording_effect
+FROM compared GROUP BY month, media_country"""
+
+TOPIC_BURST_DRIVERS = f"""WITH bursts AS ({TOPIC_BURST_DETECTION}),
+valued AS (
+  SELECT event_code, date_added, unnest([
+    {{'dimension': 'actor', 'value': actor1_country_code}},
+    {{'dimension': 'place', 'value': event_geo_country_code}},
+    {{'dimension': 'outlet', 'value': {_domain('source_url')}}}]) AS v FROM event_records)
+SELECT b.date, b.event_code, v.v.dimension AS dimension, v.v.value AS value,
+  count(*) FILTER (WHERE v.date_added = b.date) AS event_count,
+  count(*) FILTER (WHERE v.date_added < b.date) / 28 AS baseline_mean,
+  count(*) FILTER (WHERE v.date_added = b.date) - count(*) FILTER (WHERE v.date_added < b.date) / 28 AS excess
+FROM bursts b JOIN valued v ON v.event_code = b.event_code AND v.date_added BETWEEN b.date - 28 AND b.date GROUP BY ALL"""
+
+
+def _folded(domain: str) -> str:
+    return f"replace(lower(regexp_replace({domain}, '^\\s+|\\s+$', '', 'g')), 'www.', '')"
+
+
+EXTEND_DOMAIN_FILE = f"""WITH entries AS (
+  SELECT {_folded('f[1]')} AS domain, arg_max(upper(regexp_replace(f[2], '^\\s+|\\s+$', '', 'g')), line_no) AS alpha2 FROM (
+    SELECT line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM domain_lines)
+  WHERE len(f) >= 2 AND f[2] <> '' GROUP BY 1),
+targets AS (SELECT domain, event_count, {_folded('domain')} AS folded FROM ({UNMAPPED_DOMAIN_REPORT})
+  WHERE NOT regexp_matches(domain, '[,\\r\\n]')),
+matches AS (
+  SELECT t.domain, t.event_count, e.domain AS matched_domain, e.alpha2,
+    row_number() OVER (PARTITION BY t.domain ORDER BY length(e.domain) DESC) AS place
+  FROM targets t JOIN entries e ON e.domain = t.folded OR (contains(e.domain, '.') AND ends_with(t.folded, '.' || e.domain)))
+SELECT domain, matched_domain, alpha2, event_count FROM matches
+WHERE place = 1 AND alpha2 IN (SELECT alpha2 FROM country_codes)"""

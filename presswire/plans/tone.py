@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.operators import documents, enrich, outlets, quality
+from presswire.operators import documents, drivers, enrich, outlets, quality
 from presswire.operators import tone as TN
 from presswire.operators.topics import rank_codes
 from presswire.session import use_utc
 from presswire.sources import tables
+from presswire.sources.domains import domain_entries
 from presswire.sources.domains import load_domain_countries as _load_domains
 
 
@@ -97,6 +98,11 @@ def monthly_country_tone(spark: SparkSession, folder: str) -> DataFrame:
     return TN.monthly_country_tone(tone_observations(spark, folder))
 
 
+def tone_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in a country's press tone, split into other topics and other wording."""
+    return drivers.tone_change_drivers(tone_observations(spark, folder))
+
+
 def tone_by_root_and_country(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean tone per two-digit code family and outlet country."""
     return TN.tone_by_root_and_country(tone_observations(spark, folder))
@@ -132,6 +138,12 @@ def unmapped_domain_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extend_domain_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlet domains that the domain file misses only by spelling or subdomain, with the country to add."""
+    entries = domain_entries(tables.domain_lines(spark, folder))
+    return quality.recoverable_domains(unmapped_domain_report(spark, folder), entries, tables.country_codes(spark, folder))
+
+
 def outlet_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet domain and day added: events, mentions and mean tone."""
     return outlets.outlet_daily_volume(_events(spark, folder))

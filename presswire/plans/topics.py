@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.operators import documents, enrich
+from presswire.operators import documents, drivers, enrich
 from presswire.operators import topics as T
-from presswire.session import use_utc
+from presswire.session import materialize, use_utc
 from presswire.sources import tables
 
 #: Example topic keyword for the keyword reports.
@@ -76,6 +76,12 @@ def topic_burst_detection(spark: SparkSession, folder: str) -> DataFrame:
     return T.topic_burst_detection(T.daily_event_counts(_occurrences(spark, folder)))
 
 
+def topic_burst_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which actor countries, places and outlets account for each topic burst."""
+    bursts = materialize(topic_burst_detection(spark, folder).select("date", "event_code"))
+    return drivers.topic_burst_drivers(tables.event_records(spark, folder), bursts)
+
+
 def filter_by_topic_keyword(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Events whose code's label contains ``keyword``, ignoring case."""
     use_utc(spark)
