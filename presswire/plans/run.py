@@ -10,6 +10,12 @@ Usage::
     python -m presswire.plans.run refresh --input <landing folder> --table <typed archive> --event-codes <table> \
         --domains <domain file> --countries <country table> --endpoint <store URL> --output <folder> --checkpoint <folder>
     python -m presswire.plans.run export --table <typed Parquet table> --output <folder> --quarantine <folder>
+    python -m presswire.plans.run repair-store --input <export files> --event-codes <table> \
+        --domains <domain file> --countries <country table> --endpoint <store URL>
+    python -m presswire.plans.run withdraw-outlet --outlet <host> --table <versioned archive> --event-codes <table> \
+        --domains <domain file> --countries <country table> --endpoint <store URL>
+    python -m presswire.plans.run extend-domains --table <typed archive> --domains <domain file> \
+        --countries <country table> --output <folder for the new domain file>
 
 Large export files are read by several tasks; rejected lines go
 to the quarantine with file, line number and width. Documents are written as
@@ -24,12 +30,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswire.operators import documents
-from presswire.plans import jobs
+from presswire.operators import documents, quality
+from presswire.plans import jobs, repair
 from presswire.session import RECOMMENDED_CONF, materialize, use_utc
 from presswire.sinks import docstore, jsonlines
 from presswire.sources import export_files
-from presswire.sources.domains import load_domain_countries, read_domain_file
+from presswire.sources.domains import domain_entries, load_domain_countries, read_domain_file, write_domain_file
 from presswire.streaming import jobs as stream_jobs
 from presswire.streaming import refresh
 from presswire.streaming.sources import read_export_file_stream
@@ -135,10 +141,39 @@ def run_stream(spark: SparkSession, args: argparse.Namespace, transport=None) ->
     stream_jobs.finish(query)
 
 
+def run_extend_domains(spark: SparkSession, events: DataFrame, domain_lines: DataFrame, country_codes: DataFrame, path: str) -> None:
+    """Write a domain file that also has the outlets of ``events`` it missed only by spelling or subdomain."""
+    unmapped = quality.unmapped_domain_report(events, load_domain_countries(domain_lines), country_codes)
+    write_domain_file(domain_lines, quality.recoverable_domains(unmapped, domain_entries(domain_lines), country_codes), path)
+
+
+def run_repair(spark: SparkSession, args: argparse.Namespace, transport=None) -> None:
+    """The jobs that mend the store, the archive or the domain file."""
+    use_utc(spark)
+    domains, countries = read_domain_file(spark, args.domains), spark.read.parquet(args.countries)
+    if args.job == "extend-domains":
+        run_extend_domains(spark, spark.read.parquet(args.table), domains, countries, args.output)
+        return
+    codes = spark.read.parquet(args.event_codes)
+    if args.job == "withdraw-outlet":
+        repair.run_withdraw_outlet(spark, args.table, args.outlet, codes, domains, countries, args.endpoint, transport)
+    else:
+        lines = export_files.read_export_files(spark, args.input)
+        repair.run_store_repair(spark, lines, codes, domains, countries, args.endpoint, transport)
+
+
+#: The command-line jobs of ``run_repair``, with the options that each can't do without.
+REPAIRS = {
+    "repair-store": ("input", "event_codes", "domains", "countries", "endpoint"),
+    "withdraw-outlet": ("outlet", "table", "event_codes", "domains", "countries", "endpoint"),
+    "extend-domains": ("table", "domains", "countries", "output"),
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="presswire.plans.run")
-    parser.add_argument("job", choices=["trending", "tone", "ingest", "export", "trending-stream", "tone-stream", "refresh"])
-    parser.add_argument("--input", help="export files (folder or glob); needed by every job but export")
+    parser.add_argument("job", choices=["trending", "tone", "ingest", "export", "trending-stream", "tone-stream", "refresh", *REPAIRS])
+    parser.add_argument("--input", help="export files (folder or glob)")
     parser.add_argument("--endpoint", help="document store base URL")
     parser.add_argument("--k", type=int, default=5)
     parser.add_argument("--event-codes", help="Parquet table of event_code, label")
@@ -147,12 +182,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--json-out")
     parser.add_argument("--quarantine")
     parser.add_argument("--table")
+    parser.add_argument("--outlet", help="host of the outlet to withdraw; its subdomains go too")
     parser.add_argument("--output", help="folder for export files, or the one that a stream appends its closed days to")
     parser.add_argument("--checkpoint", help="folder that keeps a stream's progress")
     parser.add_argument("--once", action="store_true", help="end a stream once it has read the files that are there")
     args = parser.parse_args(argv)
-    if args.job != "export" and not args.input:
-        parser.error("--input is required")
+    needed = REPAIRS.get(args.job, () if args.job == "export" else ("input",))
+    missing = [f"--{name.replace('_', '-')}" for name in needed if not getattr(args, name)]
+    if missing:
+        parser.error(f"{args.job} needs {', '.join(missing)}")
 
     builder = SparkSession.builder.appName(f"presswire-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
@@ -161,6 +199,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job.endswith("-stream") or args.job == "refresh":
         run_stream(spark, args)
         return
+    if args.job in REPAIRS:
+        run_repair(spark, args)
+        return
     if args.job == "export":
         use_utc(spark)
         export_files.write_export_files(spark.read.parquet(args.table), args.output, args.quarantine)

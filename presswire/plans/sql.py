@@ -410,3 +410,28 @@ matches AS (
   FROM targets t JOIN entries e ON e.domain = t.folded OR (contains(e.domain, '.') AND ends_with(t.folded, '.' || e.domain)))
 SELECT domain, matched_domain, alpha2, event_count FROM matches
 WHERE place = 1 AND alpha2 IN (SELECT alpha2 FROM country_codes)"""
+
+WITHDRAW_OUTLET = f"""WITH events AS (
+  SELECT *, coalesce(host = 'newswire-central.example' OR ends_with(host, '.newswire-central.example'), false) AS gone
+  FROM (SELECT *, lower({_host('source_url')}) AS host FROM ({_MEDIA}))),
+topics AS (
+  SELECT date_added AS date, event_code, count(*) FILTER (WHERE NOT gone) AS n, bool_or(gone) AS due
+  FROM events WHERE date_added IS NOT NULL AND event_code IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT date, event_code, n, row_number() OVER (PARTITION BY date ORDER BY n DESC, event_code) AS position
+  FROM topics WHERE n > 0 AND date IN (SELECT date FROM topics WHERE due)),
+tones AS (
+  SELECT day AS date, event_code, media_country, avg(avg_tone) FILTER (WHERE NOT gone) AS tone,
+    count(*) FILTER (WHERE NOT gone) AS n, bool_or(gone) AS due
+  FROM events WHERE day IS NOT NULL AND event_code IS NOT NULL AND avg_tone IS NOT NULL AND media_country IS NOT NULL GROUP BY ALL),
+due AS (
+  SELECT DISTINCT 'trending_topics' AS collection, date, NULL AS event_code FROM topics WHERE due
+  UNION ALL SELECT DISTINCT 'events_' || event_code, date, event_code FROM tones WHERE due),
+entries AS (
+  SELECT 'trending_topics' AS collection, date, position, r.event_code || ' - ' || coalesce(c.label, 'null') AS entry, CAST(n AS DOUBLE) AS score
+  FROM ranked r LEFT JOIN event_codes c ON c.event_code = r.event_code WHERE position <= 5
+  UNION ALL
+  SELECT 'events_' || event_code, date, row_number() OVER (PARTITION BY date, event_code ORDER BY media_country), media_country, tone
+  FROM tones WHERE n > 0)
+SELECT d.collection, strftime(d.date, '%Y-%m-%d') AS doc_id, CAST(coalesce(e.position, 0) AS INTEGER) AS position, e.entry, e.score
+FROM due d LEFT JOIN entries e ON e.collection = d.collection AND e.date = d.date"""

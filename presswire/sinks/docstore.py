@@ -23,10 +23,11 @@ from __future__ import annotations
 import json
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -71,6 +72,8 @@ class DocumentStoreClient:
         """Current ``(rev, deleted)`` of each id the store knows, live or deleted."""
         payload = json.dumps({"keys": ids}).encode("utf-8")
         status, body = self.transport.request("POST", self._url(collection, "/_all_docs"), payload)
+        if status == 404:  # no such collection
+            return {}
         if status != 200:
             raise StoreError(f"reading revisions of {collection}: HTTP {status} {body[:200]!r}")
         state = {}
@@ -83,6 +86,26 @@ class DocumentStoreClient:
     def current_revisions(self, collection: str, ids: list[str]) -> dict[str, str]:
         return {k: rev for k, (rev, _) in self.current_state(collection, ids).items()}
 
+    def collections(self) -> list[str]:
+        status, body = self.transport.request("GET", f"{self.endpoint}/_all_dbs")
+        if status != 200:
+            raise StoreError(f"listing collections: HTTP {status} {body[:200]!r}")
+        return [name for name in json.loads(body.decode("utf-8")) if not name.startswith("_")]
+
+    def pages(self, collection: str, page_size: int) -> Iterator[list[dict]]:
+        """All live documents in the order of their ids; each page starts after the last id of the one before."""
+        start = ""
+        while True:
+            query = f"/_all_docs?include_docs=true&limit={page_size + 1}{start}"
+            status, body = self.transport.request("GET", self._url(collection, query))
+            if status != 200:
+                raise StoreError(f"reading {collection}: HTTP {status} {body[:200]!r}")
+            rows = json.loads(body.decode("utf-8"))["rows"]
+            yield [row["doc"] for row in rows[:page_size] if not row["id"].startswith("_design/")]
+            if len(rows) <= page_size:
+                return
+            start = f"&startkey={quote(json.dumps(rows[page_size]['id']), safe='')}"
+
     def bulk_upsert(self, collection: str, docs: list[dict]) -> list[dict]:
         payload = json.dumps({"docs": docs}, ensure_ascii=False).encode("utf-8")
         status, body = self.transport.request("POST", self._url(collection, "/_bulk_docs"), payload)
@@ -142,6 +165,36 @@ def publish_documents(
     rows.foreachPartition(lambda part: publish_partition(part, endpoint, transport_factory, batch_size))
 
 
+def read_documents(
+    spark: SparkSession,
+    endpoint: str,
+    transport_factory: Callable[[], object] = HttpTransport,
+    page_size: int = 500,
+) -> DataFrame:
+    """``collection, doc_id, rev, body, deleted`` of every live document, read page by page in a task for each collection."""
+
+    def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = DocumentStoreClient(endpoint, transport_factory())
+        for collection in (name for batch in batches for name in batch["collection"]):
+            for page in client.pages(collection, page_size):
+                rows = [
+                    (collection, doc.pop("_id"), doc.pop("_rev"), json.dumps(doc, ensure_ascii=False), False) for doc in page
+                ]
+                yield pd.DataFrame(rows, columns=["collection", "doc_id", "rev", "body", "deleted"])
+
+    names = [(name,) for name in DocumentStoreClient(endpoint, transport_factory()).collections()]
+    collections = spark.createDataFrame(names, "collection string").repartition("collection")
+    return collections.mapInPandas(read, "collection string, doc_id string, rev string, body string, deleted boolean")
+
+
+def delete_documents(
+    docs: DataFrame, endpoint: str, transport_factory: Callable[[], object] = HttpTransport, batch_size: int = 500
+) -> None:
+    """Delete the documents named by ``collection, doc_id``; those already gone are skipped."""
+    actions = docs.select("collection", "doc_id", F.lit("delete").alias("action")).repartition(F.col("collection"))
+    actions.foreachPartition(lambda part: _apply_migration(part, endpoint, transport_factory, batch_size))
+
+
 def _apply_migration(rows: Iterable, endpoint: str, transport_factory: Callable[[], object], batch_size: int) -> None:
     client = DocumentStoreClient(endpoint, transport_factory())
     pending: dict[str, list[dict]] = {}

@@ -26,6 +26,20 @@ from presswire.sources import export_files
 _USED = ("day", "date_added", "event_code", "avg_tone", "source_url")
 
 
+def counted_days(events: DataFrame) -> DataFrame:
+    """``date_added``: the days whose trending document counts one of the ``events``."""
+    return events.where(F.col("event_code").isNotNull() & F.col("date_added").isNotNull()).select("date_added").distinct()
+
+
+def counted_topic_days(events: DataFrame, countries: DataFrame) -> DataFrame:
+    """``day, event_code`` of the tone documents in which one of the ``events`` counts.
+
+    ``countries`` is the result of ``outlet_countries``.
+    """
+    touched = TN.country_tone_of_outlets(TN.outlet_tone_sums(events), countries)
+    return touched.select(F.col("date").alias("day"), "event_code").distinct()
+
+
 def due_documents(
     new: DataFrame, events: DataFrame, event_codes: DataFrame, outlets: DataFrame, country_codes: DataFrame, k: int = 5
 ) -> DataFrame:
@@ -34,11 +48,8 @@ def due_documents(
     ``outlets`` is the domain file's table ``domain, alpha2``. Only the days, or
     days and codes, of the new events are read from ``events``.
     """
-    days = new.where(F.col("event_code").isNotNull() & F.col("date_added").isNotNull()).select("date_added").distinct()
-    topics = batch_jobs.topic_lists_of_events(events.join(days, "date_added", "left_semi"), event_codes, k)
-    countries = enrich.outlet_countries(outlets, country_codes)
-    touched = TN.country_tone_of_outlets(TN.outlet_tone_sums(new), countries)
-    touched = touched.select(F.col("date").alias("day"), "event_code").distinct()
+    topics = batch_jobs.topic_lists_of_events(events.join(counted_days(new), "date_added", "left_semi"), event_codes, k)
+    touched = counted_topic_days(new, enrich.outlet_countries(outlets, country_codes))
     tones = batch_jobs.tone_lists_of_events(events.join(touched, ["day", "event_code"], "left_semi"), outlets, country_codes)
     return documents.trending_store_documents(topics).unionByName(documents.tone_store_documents(tones))
 

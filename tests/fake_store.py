@@ -1,7 +1,7 @@
 """A file-backed stand-in for a CouchDB-style document store, for sink tests.
 
-It answers the three calls the sink makes (create collection, read
-revisions, bulk write) by reading and writing JSON files under a folder, so
+It answers the calls the sink makes (create and list collections, read
+revisions and pages of documents, bulk write) by reading and writing JSON files under a folder, so
 Python workers in other processes share its state. Nothing listens on a port.
 """
 
@@ -11,7 +11,7 @@ import fcntl
 import hashlib
 import json
 import os
-from urllib.parse import unquote, urlparse
+from urllib.parse import parse_qs, unquote, urlparse
 
 
 class FileStoreTransport:
@@ -37,8 +37,17 @@ class FileStoreTransport:
                 os.makedirs(self._coll_dir(collection))
                 self._log("create", collection)
                 return 201, b'{"ok":true}'
+            if path[-1] == "_all_dbs":
+                names = sorted(n for n in os.listdir(self.root) if os.path.isdir(self._coll_dir(n)))
+                return 200, json.dumps(["_users", *names]).encode("utf-8")
             if not os.path.isdir(self._coll_dir(collection)):
                 return 404, b'{"error":"not_found"}'
+            if method == "GET":
+                options = parse_qs(urlparse(url).query)
+                start = json.loads(options.get("startkey", ['""'])[0])
+                docs = sorted((d for (c, _), d in self.documents().items() if c == collection), key=lambda d: d["_id"])
+                rows = [{"id": d["_id"], "doc": d} for d in docs if d["_id"] >= start][: int(options["limit"][0])]
+                return 200, json.dumps({"rows": rows}).encode("utf-8")
             payload = json.loads(body.decode("utf-8"))
             if path[-1] == "_all_docs":
                 rows = []
