@@ -11,7 +11,7 @@ and returns, which suits scheduled runs; ``start`` keeps a job running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
@@ -188,10 +188,43 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return export_files.validate_records(lines)
 
 
-def events_on_time(lines: DataFrame, delay_days: int = 0) -> DataFrame:
-    """Counted trending rows (code and date added present) not dropped as late."""
-    stamped = W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days, per_row=True)
-    return W.drop_late_rows(stamped).select("file_name", "line_no", "event_code", "event_time")
+def keep_events_on_time(
+    lines: DataFrame, output: str, checkpoint: str, delay_days: int = 0, available_now: bool = True
+) -> StreamingQuery:
+    """Write the counted trending rows that aren't late: ``file_name, line_no, event_code, event_time``.
+
+    A row is late if its day is over by the latest date of the steps before the last, less
+    ``delay_days``, as in the daily windows. Each step stores the latest date so far, which a later one
+    reads, so no row is shuffled or kept as state. Steps replace their own folders when
+    repeated; read the rows with :func:`read_events_on_time`.
+    """
+
+    def latest_until(spark: SparkSession, step: int):
+        """The latest date of all steps up to ``step``; null if there is none."""
+        return spark.read.schema("latest date").json(f"{output}/latest/{step}").first().latest if step >= 0 else None
+
+    def write_step(batch: DataFrame, step: int) -> None:
+        spark = batch.sparkSession
+        events = export_files.parse_events(batch, keep=("file_name", "line_no"), columns=("event_code", "date_added"))
+        counted = events.where(F.col("event_code").isNotNull() & F.col("date_added").isNotNull())
+        seen = Observation()
+        counted = counted.observe(seen, F.max("date_added").alias("latest"))
+        watermark = latest_until(spark, step - 2)
+        on_time = counted.where(F.col("date_added") >= F.date_sub(F.lit(watermark), delay_days)) if watermark else counted
+        on_time.select("file_name", "line_no", "event_code", F.col("date_added").cast("timestamp").alias("event_time")).write.mode(
+            "overwrite"
+        ).parquet(f"{output}/rows/step={step}")
+        dates = [date for date in (latest_until(spark, step - 1), seen.get["latest"]) if date]
+        latest = spark.createDataFrame([(max(dates, default=None),)], "latest date")
+        latest.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{output}/latest/{step}")
+
+    writer = lines.writeStream.foreachBatch(write_step).option("checkpointLocation", checkpoint)
+    return _started(writer, lines.sparkSession, available_now, rocksdb_state=False)
+
+
+def read_events_on_time(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`keep_events_on_time` has written so far."""
+    return spark.read.parquet(f"{output}/rows").drop("step")
 
 
 def daily_event_counts(lines: DataFrame, delay_days: int = 0) -> DataFrame:

@@ -36,35 +36,24 @@ def parse_stream(lines: DataFrame, columns: tuple[str, ...] | None = None) -> Da
     return export_files.parse_events(lines, keep=("file_name", "arrived_at", "line_no"), columns=columns)
 
 
-def watermark_delay(delay_days: int = 0, per_row: bool = False) -> str:
-    """Watermark delay for daily event times.
-
-    Spark drops a row at or before the watermark. A daily window ends a day
-    after its date, so a window aggregation with a delay of ``delay_days``
-    drops exactly the rows dated before the watermark's day. An operator that
-    checks each row's own event time (``per_row``) gets one more millisecond
-    of delay so that a row dated on the watermark's day itself survives.
-    """
-    return f"{delay_days} days 1 millisecond" if per_row else f"{delay_days} days"
-
-
 def with_event_time(
     events: DataFrame,
     time_column: str = "date_added",
     delay_days: int = 0,
     required: tuple[str, ...] = ("event_code",),
-    per_row: bool = False,
 ) -> DataFrame:
     """Counted rows with ``event_time`` (the date at 00:00 UTC) and a watermark.
 
     Rows missing the time column or any ``required`` column are not counted.
-    The watermark trails the latest event time by ``delay_days``.
+    The watermark trails the latest event time by ``delay_days``. A daily window ends a
+    day after its date, so one behind this watermark drops exactly the rows dated before
+    the watermark's day.
     """
     keep = F.col(time_column).isNotNull()
     for name in required:
         keep = keep & F.col(name).isNotNull()
     stamped = events.where(keep).withColumn("event_time", F.col(time_column).cast("timestamp"))
-    return stamped.withWatermark("event_time", watermark_delay(delay_days, per_row))
+    return stamped.withWatermark("event_time", f"{delay_days} days")
 
 
 def with_noon_event_time(events: DataFrame, time_column: str, delay_days: int = 0) -> DataFrame:
@@ -79,17 +68,6 @@ def with_noon_event_time(events: DataFrame, time_column: str, delay_days: int =
     return events.where(keep).withColumn("event_time", noon).withWatermark("event_time", f"{delay_days} days 1 hour")
 
 
-def drop_late_rows(stamped: DataFrame, key: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Drop rows whose day the watermark has already closed, keeping the rest as they are.
-
-    The rows pass a deduplication on their unique ``key`` bounded by the
-    watermark (stamp them with ``per_row=True``); the key is unique per row,
-    so only late rows are removed, and its state is evicted as the watermark
-    moves on.
-    """
-    return stamped.dropDuplicatesWithinWatermark(list(key))
-
-
 def daily_counts(stamped: DataFrame) -> DataFrame:
     """Closed daily counts per event code: ``window, event_code, event_count``."""
     return stamped.groupBy(F.window("event_time", DAY).alias("window"), "event_code").agg(

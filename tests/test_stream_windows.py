@@ -26,8 +26,10 @@ FILES = [
 ]
 
 
-def stage(spark, landing: str) -> None:
+def stage(spark, landing: str, only: int | None = None) -> None:
     for n, rows in enumerate(FILES):
+        if only not in (None, n):
+            continue
         arrived = dt.datetime(2017, 3, 10) + dt.timedelta(minutes=n)
         data = [(f"file{n}", arrived, i + 1, event_line(code, added)) for i, (added, code) in enumerate(rows)]
         folder = f"{landing}/seq={n}"
@@ -54,14 +56,21 @@ def test_late_rows_and_closing_days(spark, scratch_dir):
     }
 
 
-def test_rows_on_time_keep_the_same_rule(spark, scratch_dir):
+def rows_on_time(spark, landing, out, ck) -> list[tuple[str, str]]:
+    jobs.finish(jobs.keep_events_on_time(read_line_stream(spark, landing), out, ck))
+    return sorted((r["file_name"], r["event_code"]) for r in jobs.read_events_on_time(spark, out).collect())
+
+
+def test_rows_on_time_keep_the_same_rule_wherever_the_stream_stops(spark, scratch_dir):
+    all_rows = sorted((f"file{n}", code) for n, rows in enumerate(FILES) for _, code in rows)
+    on_time = [row for row in all_rows if row != ("file3", "late2")]
     landing = f"{scratch_dir}/landing"
     stage(spark, landing)
-    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    jobs.run_until_caught_up(jobs.events_on_time(read_line_stream(spark, landing)), out, ck, state_partitions=2, ends_feed=True)
-    kept = sorted((r["file_name"], r["event_code"]) for r in spark.read.parquet(out).collect())
-    all_rows = sorted((f"file{n}", code) for n, rows in enumerate(FILES) for _, code in rows)
-    assert kept == [row for row in all_rows if row != ("file3", "late2")]
+    assert rows_on_time(spark, landing, f"{scratch_dir}/out", f"{scratch_dir}/ck") == on_time
+    for n in range(len(FILES)):
+        stage(spark, f"{scratch_dir}/stopped", only=n)
+        got = rows_on_time(spark, f"{scratch_dir}/stopped", f"{scratch_dir}/out2", f"{scratch_dir}/ck2")
+        assert got == [row for row in on_time if row[0] <= f"file{n}"]
 
 
 def test_stream_ingest_lands_accepted_rows_and_rejects(spark, scratch_dir):
