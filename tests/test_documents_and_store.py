@@ -53,6 +53,20 @@ def test_upsert_generations_continue_the_store(spark, small_folder):
         assert json.loads(d["body"])["date"] == d["doc_id"]
 
 
+def test_tone_documents_go_to_the_collection_of_their_code(spark, small_folder):
+    stored = {}
+    for r in tables.store_documents(spark, small_folder).collect():
+        key = r["collection"], r["doc_id"]
+        stored[key] = max(stored.get(key, 0), int(r["rev"].split("-")[0]))
+    lists = {(f"events_{r['event_code']}", r["date"].isoformat()): r for r in jobs.country_tone(spark, small_folder).collect()}
+    docs = {(r["collection"], r["doc_id"]): r for r in jobs.write_routed_documents(spark, small_folder).collect()}
+    assert docs and docs.keys() == lists.keys() and docs.keys() & stored.keys()
+    for key, doc in docs.items():
+        assert doc["generation"] == stored.get(key, 0) + 1
+        countries = [c.asDict() for c in lists[key]["countries"]]
+        assert json.loads(doc["body"]) == {"date": key[1], "eventCode": lists[key]["event_code"], "countries": countries}
+
+
 def test_json_lines_cover_both_jobs(spark, small_folder):
     rows = jobs.write_json_lines(spark, small_folder).collect()
     trending = jobs.trending_topics(spark, small_folder).count()
