@@ -110,7 +110,7 @@ def run_stream(spark: SparkSession, args: argparse.Namespace, transport=None) ->
     use_utc(spark)
     if args.job == "refresh":
         query = refresh.refresh_documents(
-            read_export_file_stream(spark, args.input, files_per_trigger=1000),
+            read_export_file_stream(spark, args.input, files_per_trigger=None),
             spark.read.parquet(args.table),
             spark.read.parquet(args.event_codes),
             load_domain_countries(read_domain_file(spark, args.domains)),

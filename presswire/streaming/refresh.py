@@ -74,7 +74,8 @@ def refresh_documents(
     lines and documents go to ``accepted``, ``rejected`` and ``documents`` under
     ``folder``, which belongs to this ``checkpoint``. With an ``endpoint`` the
     documents are upserted by date, and a store error fails the step, which
-    is then repeated.
+    is then repeated. Each step reads the used columns of all events, so ``lines`` should
+    take all landed files at once (``files_per_trigger=None``).
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:

@@ -22,18 +22,25 @@ from pyspark.sql import functions as F
 from presswire.schema import LINE_SCHEMA
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming line records from Parquet files landing under ``landing``."""
+def _step_size(files_per_trigger: int | None) -> dict[str, int]:
+    return {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
+
+
+def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Streaming line records from Parquet files landing under ``landing``.
+
+    With ``files_per_trigger=None`` a step reads every file that has landed.
+    """
     return (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**_step_size(files_per_trigger))
         .option("recursiveFileLookup", True)
         .parquet(landing)
     )
 
 
 def read_export_file_stream(
-    spark: SparkSession, landing: str, files_per_trigger: int = 1, numbered: bool = True
+    spark: SparkSession, landing: str, files_per_trigger: int | None = 1, numbered: bool = True
 ) -> DataFrame:
     """Streaming line records from raw export files landing under ``landing``.
 
@@ -45,7 +52,7 @@ def read_export_file_stream(
         spark.readStream.format("text")
         .option("wholetext", numbered)
         .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**_step_size(files_per_trigger))
         .load(landing)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
