@@ -11,6 +11,8 @@ and returns, which suits scheduled runs; ``start`` keeps a job running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
@@ -188,55 +190,152 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return export_files.validate_records(lines)
 
 
-def keep_events_on_time(
-    lines: DataFrame, output: str, checkpoint: str, delay_days: int = 0, available_now: bool = True
+def keep_on_time(
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    counted: Callable[[DataFrame], DataFrame],
+    delay_days: int = 0,
+    available_now: bool = True,
+    once_per: str | None = None,
 ) -> StreamingQuery:
-    """Write the counted trending rows that aren't late: ``file_name, line_no, event_code, event_time``.
+    """Write the counted rows of ``lines`` that aren't late, whatever the number of files a step reads.
 
-    A row is late if its day is over by the latest date of the steps before the last, less
-    ``delay_days``, as in the daily windows. Each step stores the latest date so far, which a later one
-    reads, so no row is shuffled or kept as state. Steps replace their own folders when
-    repeated; read the rows with :func:`read_events_on_time`.
-    """
+    ``counted`` turns lines into counted rows with their ``file_name``, ``arrived_at`` and
+    ``event_time`` (see :func:`counted_topics`). Each row is compared with its own file's watermark (see
+    :func:`presswire.streaming.windows.file_watermarks`), so a backlog of many small files
+    takes a few steps and keeps the rows that one file per step would keep. ``once_per`` names an id whose
+    repeats are dropped too (see :func:`presswire.streaming.windows.first_sightings`).
 
-    def latest_until(spark: SparkSession, step: int):
-        """The latest date of all steps up to ``step``; null if there is none."""
-        return spark.read.schema("latest date").json(f"{output}/latest/{step}").first().latest if step >= 0 else None
+    Each step stores the latest times for the next one, and its number of late rows. Steps replace their own folders
+    when repeated; read the rows with :func:`read_on_time`, the late rows' number with :func:`late_rows`.
+    """
 
     def write_step(batch: DataFrame, step: int) -> None:
         spark = batch.sparkSession
-        events = export_files.parse_events(batch, keep=("file_name", "line_no"), columns=("event_code", "date_added"))
-        counted = events.where(F.col("event_code").isNotNull() & F.col("date_added").isNotNull())
-        seen = Observation()
-        counted = counted.observe(seen, F.max("date_added").alias("latest"))
-        watermark = latest_until(spark, step - 2)
-        on_time = counted.where(F.col("date_added") >= F.date_sub(F.lit(watermark), delay_days)) if watermark else counted
-        on_time.select("file_name", "line_no", "event_code", F.col("date_added").cast("timestamp").alias("event_time")).write.mode(
-            "overwrite"
-        ).parquet(f"{output}/rows/step={step}")
-        dates = [date for date in (latest_until(spark, step - 1), seen.get["latest"]) if date]
-        latest = spark.createDataFrame([(max(dates, default=None),)], "latest date")
-        latest.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{output}/latest/{step}")
+        before = spark.read.schema(_STEP_SCHEMA).json(f"{output}/latest/{step - 1}").first() if step else None
+        rows = counted(batch).persist()
+        try:
+            files = W.file_watermarks(batch, rows, *((before.previous, before.latest) if before else (None, None))).persist()
+            late = F.col("event_time") < F.col("watermark") - F.expr(f"interval {delay_days} days")
+            seen = Observation()
+            marked = rows.join(F.broadcast(files.select("arrived_at", "file_name", "watermark")), ["arrived_at", "file_name"])
+            on_time = marked.observe(seen, F.count_if(late).alias("late")).where(~F.coalesce(late, F.lit(False)))
+            if once_per:
+                earlier = read_on_time(spark, output).where((F.col("step") < step) & F.col("file_name").isNotNull()) if step else None
+                on_time = W.first_sightings(on_time, earlier, once_per, delay_days)
+                # Dropped repeats close days too: one row without a file carries the latest time.
+                on_time = on_time.unionByName(files.agg(F.max("latest").alias("event_time")), allowMissingColumns=True)
+            on_time.write.mode("overwrite").parquet(f"{output}/rows/step={step}")
+            latest = files.agg(F.max("previous").alias("previous"), F.max("latest").alias("latest"))
+            latest = latest.withColumn("late", F.lit(seen.get["late"]).cast("bigint"))
+            latest.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{output}/latest/{step}")
+            files.unpersist()
+        finally:
+            rows.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_step).option("checkpointLocation", checkpoint)
     return _started(writer, lines.sparkSession, available_now, rocksdb_state=False)
 
 
+_STEP_SCHEMA = "previous timestamp, latest timestamp, late bigint"
+
+
+def read_on_time(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`keep_on_time` has written so far, with the ``step`` that wrote them."""
+    return spark.read.parquet(f"{output}/rows")
+
+
+def late_rows(spark: SparkSession, output: str) -> int:
+    """How many counted rows :func:`keep_on_time` has dropped as late so far."""
+    return spark.read.schema(_STEP_SCHEMA).json(f"{output}/latest/*").agg(F.sum("late")).first()[0] or 0
+
+
+def keep_events_on_time(
+    lines: DataFrame, output: str, checkpoint: str, delay_days: int = 0, available_now: bool = True
+) -> StreamingQuery:
+    """Write the counted trending rows that aren't late (see :func:`keep_on_time`)."""
+    return keep_on_time(lines, output, checkpoint, counted_topics, delay_days, available_now)
+
+
 def read_events_on_time(spark: SparkSession, output: str) -> DataFrame:
-    """The rows that :func:`keep_events_on_time` has written so far."""
-    return spark.read.parquet(f"{output}/rows").drop("step")
+    """The rows of :func:`keep_events_on_time`: ``file_name, line_no, event_code, event_time``."""
+    return read_on_time(spark, output).select("file_name", "line_no", "event_code", "event_time")
+
+
+def close_days(
+    lines: DataFrame,
+    counted: Callable[[DataFrame], DataFrame],
+    closed: Callable[[DataFrame], DataFrame],
+    output: str,
+    checkpoint: str,
+    delay_days: int = 0,
+    state_partitions: int | None = None,
+    ends_feed: bool = False,
+    once_per: str | None = None,
+) -> StreamingQuery:
+    """Process every file available now, many per step, and append the days that they close to ``output/closed``.
+
+    Late rows are dropped first, file by file (see :func:`keep_on_time`, which gets ``counted`` and
+    ``once_per``); the daily windows of ``closed``, such as :func:`closed_event_counts`, then
+    stream over the rows left, all new ones in one step. The result is that of one file per
+    step. The other arguments are those of :func:`start`.
+    """
+    spark = lines.sparkSession
+    on_time = f"{output}/on_time"
+    finish(keep_on_time(lines, on_time, f"{checkpoint}/on_time", counted, delay_days, once_per=once_per))
+    # Only this run's finished steps are read: a stopped one has been repeated by now.
+    rows = spark.readStream.schema(read_on_time(spark, on_time).schema).parquet(f"{on_time}/rows")
+    stamped = rows.withWatermark("event_time", f"{delay_days} days")
+    # A filter that doesn't name the event time would be applied before the watermark is taken.
+    stamped = stamped.where(F.when(F.col("event_time").isNotNull(), F.col("file_name").isNotNull()))
+    days = closed(stamped)
+    return run_until_caught_up(
+        days, f"{output}/closed", f"{checkpoint}/closed", state_partitions=state_partitions, ends_feed=ends_feed
+    )
+
+
+def counted_topics(lines: DataFrame, delay_days: int = 0) -> DataFrame:
+    """The rows that trending counts, by the day added."""
+    return W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days)
+
+
+def closed_event_counts(counted: DataFrame) -> DataFrame:
+    """Closed daily counts per code (``date, event_code, event_count``) of counted rows."""
+    return W.daily_counts(counted).select(F.col("window.start").cast("date").alias("date"), "event_code", "event_count")
+
+
+def closed_top_topics(counted: DataFrame, k: int = 5) -> DataFrame:
+    """Closed days' top ``k`` codes (``date, rank, event_code, event_count``) of counted rows."""
+    return W.ranked_rows(W.daily_top_codes(W.daily_counts(counted), k))
+
+
+def closed_topic_lists(counted: DataFrame, event_codes: DataFrame, k: int = 5) -> DataFrame:
+    """Closed days' trending lists (``date, topics``) with labels, of counted rows."""
+    labelled = W.label_counts(W.daily_counts(counted), static_dimension(event_codes.select("event_code", "label")))
+    return W.topic_lists(W.daily_top_codes(labelled, k, with_label=True))
+
+
+def closed_country_tone(counted: DataFrame) -> DataFrame:
+    """Closed days' mean tone per code and outlet country, of counted rows."""
+    return W.daily_country_tone(counted).select(
+        F.col("window.start").cast("date").alias("date"), "event_code", "media_country", "avg_tone", "event_count"
+    )
+
+
+def closed_tone_lists(counted: DataFrame) -> DataFrame:
+    """Closed days' tone lists per code (``date, event_code, countries``, values as text) of counted rows."""
+    return documents.tone_lists(W.nested_country_tones(W.daily_country_tone(counted)))
 
 
 def daily_event_counts(lines: DataFrame, delay_days: int = 0) -> DataFrame:
     """Closed daily counts per code (``date, event_code, event_count``)."""
-    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days))
-    return counts.select(F.col("window.start").cast("date").alias("date"), "event_code", "event_count")
+    return closed_event_counts(counted_topics(lines, delay_days))
 
 
 def daily_top_topics(lines: DataFrame, k: int = 5, delay_days: int = 0) -> DataFrame:
     """Closed days' top ``k`` codes (``date, rank, event_code, event_count``)."""
-    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days))
-    return W.ranked_rows(W.daily_top_codes(counts, k))
+    return closed_top_topics(counted_topics(lines, delay_days), k)
 
 
 def static_dimension(df: DataFrame) -> DataFrame:
@@ -251,15 +350,14 @@ def static_dimension(df: DataFrame) -> DataFrame:
 
 def trending_topics(lines: DataFrame, event_codes: DataFrame, k: int = 5, delay_days: int = 0) -> DataFrame:
     """Closed days' trending lists (``date, topics``) with labels."""
-    counts = W.daily_counts(W.with_event_time(W.parse_stream(lines, W.TRENDING_FIELDS), "date_added", delay_days))
-    labelled = W.label_counts(counts, static_dimension(event_codes.select("event_code", "label")))
-    return W.topic_lists(W.daily_top_codes(labelled, k, with_label=True))
+    return closed_topic_lists(counted_topics(lines, delay_days), event_codes, k)
 
 
-def _tone_rows(lines: DataFrame, outlets: DataFrame, country_codes: DataFrame, delay_days: int) -> DataFrame:
+def counted_tones(lines: DataFrame, outlets: DataFrame, country_codes: DataFrame, delay_days: int = 0) -> DataFrame:
+    """The rows that country tone counts, by the day of the event."""
     parsed = W.parse_stream(lines, W.TONE_FIELDS)
     known = static_dimension(enrich.outlet_countries(outlets, country_codes))
-    enriched = enrich.attach_media_country(parsed, known)
+    enriched = enrich.attach_media_country(parsed, known).drop("source_url")
     return W.with_event_time(enriched, "day", delay_days, required=("event_code", "avg_tone", "media_country"))
 
 
@@ -267,16 +365,12 @@ def daily_country_tone(
     lines: DataFrame, outlets: DataFrame, country_codes: DataFrame, delay_days: int = 0
 ) -> DataFrame:
     """Closed days' mean tone per code and outlet country."""
-    tone = W.daily_country_tone(_tone_rows(lines, outlets, country_codes, delay_days))
-    return tone.select(
-        F.col("window.start").cast("date").alias("date"), "event_code", "media_country", "avg_tone", "event_count"
-    )
+    return closed_country_tone(counted_tones(lines, outlets, country_codes, delay_days))
 
 
 def country_tone(lines: DataFrame, outlets: DataFrame, country_codes: DataFrame, delay_days: int = 0) -> DataFrame:
     """Closed days' tone lists per code (``date, event_code, countries``, values as text)."""
-    tone = W.daily_country_tone(_tone_rows(lines, outlets, country_codes, delay_days))
-    return documents.tone_lists(W.nested_country_tones(tone))
+    return closed_tone_lists(counted_tones(lines, outlets, country_codes, delay_days))
 
 
 def deduplicated_daily_counts(lines: DataFrame, delay_days: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswire.operators import enrich
@@ -56,6 +56,59 @@ def with_event_time(
     return stamped.withWatermark("event_time", f"{delay_days} days")
 
 
+def file_watermarks(lines: DataFrame, counted: DataFrame, previous=None, latest=None) -> DataFrame:
+    """Each file's watermark as if files were read one by one: the latest event time two or more files earlier.
+
+    Returns ``arrived_at, file_name, watermark, previous, latest``, the last two being the latest event times
+    up to the file before and up to this one. The arguments ``previous`` and ``latest`` are those of the last file
+    read before ``lines``. The order is a window over one row per file.
+    """
+    key = ["arrived_at", "file_name"]
+    times = counted.select(*key, "event_time").unionByName(lines.select(*key), allowMissingColumns=True)
+    files = times.groupBy(*key).agg(F.max("event_time").alias("_latest"))
+    order = Window.orderBy(*key)
+    previous, latest = F.lit(previous).cast("timestamp"), F.lit(latest).cast("timestamp")
+
+    def until(back: int):
+        return F.max("_latest").over(order.rowsBetween(Window.unboundedPreceding, -back))
+
+    is_first = F.row_number().over(order) == 1
+    return files.select(
+        *key,
+        F.greatest(until(2), F.when(is_first, previous).otherwise(latest)).alias("watermark"),
+        F.greatest(until(1), latest).alias("previous"),
+        F.greatest(until(0), latest).alias("latest"),
+    )
+
+
+def first_sightings(rows: DataFrame, earlier: DataFrame | None, key: str, delay_days: int = 0) -> DataFrame:
+    """``rows`` without repeats of a ``key`` that come before the watermark passes its last counted row.
+
+    ``rows`` carry their file's ``watermark``; ``earlier`` are the rows counted before them. Of the rows with
+    the same key and watermark only the first in file order can count, so a key has at most one
+    candidate for each day, however often it is repeated.
+    """
+    place = ["arrived_at", "file_name", "line_no"]
+    others = [c for c in rows.columns if c not in (key, *place)]
+    row = F.struct(*place, *others)
+    candidates = rows.where(F.col(key).isNotNull()).groupBy(key, "watermark").agg(F.min(row).alias("_row"))
+    candidates = candidates.select(key, "_row", F.lit(None).cast("timestamp").alias("_counted"))
+    if earlier is not None:
+        counted = earlier.groupBy(key).agg(F.max("event_time").alias("_counted"))
+        candidates = candidates.drop("_counted").join(counted, key, "left")
+    found = candidates.groupBy(key).agg(F.sort_array(F.collect_list("_row")).alias("_rows"), F.max("_counted").alias("_counted"))
+    delay = F.expr(f"interval {delay_days} days")
+
+    def count(state, row):
+        is_open = F.coalesce(row["watermark"] - delay <= state["last"] + delay, state["last"].isNotNull())
+        counted = F.struct(row["event_time"].alias("last"), F.concat(state["kept"], F.array(row)).alias("kept"))
+        return F.when(is_open, state).otherwise(counted)
+
+    start = F.struct(F.col("_counted").alias("last"), F.slice("_rows", 1, 0).alias("kept"))
+    kept = found.select(key, F.explode(F.aggregate("_rows", start, count)["kept"]).alias("_row"))
+    return kept.select(*[F.col(c) if c == key else F.col(f"_row.{c}").alias(c) for c in rows.columns])
+
+
 def with_noon_event_time(events: DataFrame, time_column: str, delay_days: int = 0) -> DataFrame:
     """As ``with_event_time``, with noon as the event time and an hour more delay.
 

@@ -73,6 +73,41 @@ def test_rows_on_time_keep_the_same_rule_wherever_the_stream_stops(spark, scratc
         assert got == [row for row in on_time if row[0] <= f"file{n}"]
 
 
+def closed_days(spark, landing, run, files_per_step, closed=jobs.closed_event_counts, ends_feed=True, **options):
+    lines = read_line_stream(spark, landing, files_per_step)
+    jobs.close_days(lines, jobs.counted_topics, closed, f"{run}/out", f"{run}/ck", state_partitions=2, ends_feed=ends_feed, **options)
+    return sorted((str(r["date"])[8:], r["event_code"], r["event_count"]) for r in spark.read.parquet(f"{run}/out/closed").collect())
+
+
+def test_steps_of_many_files_close_the_same_days_and_drop_the_same_rows(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    stage(spark, landing)
+    want = [("01", "a", 2), ("01", "b", 1), ("01", "late1", 1), ("02", "a", 1), ("02", "b", 1), ("03", "a", 1), ("03", "b", 1)]
+    for files_per_step in (1, 4, 100):
+        run = f"{scratch_dir}/by{files_per_step}"
+        assert closed_days(spark, landing, run, files_per_step) == want
+        assert jobs.late_rows(spark, f"{run}/out/on_time") == 1
+        steps = [name for name in os.listdir(f"{run}/out/on_time/rows") if name.startswith("step=")]
+        assert len(steps) == -(-len(FILES) // files_per_step)
+
+
+def test_days_close_once_when_files_land_between_runs(spark, scratch_dir):
+    landing, run = f"{scratch_dir}/landing", f"{scratch_dir}/run"
+    for new in ([0], [1, 2], [3], [4, 5]):
+        for n in new:
+            stage(spark, landing, only=n)
+        got = closed_days(spark, landing, run, 100, ends_feed=5 in new)
+    assert got == [("01", "a", 2), ("01", "b", 1), ("01", "late1", 1), ("02", "a", 1), ("02", "b", 1), ("03", "a", 1), ("03", "b", 1)]
+
+
+def test_repeated_ids_count_again_only_after_their_day_has_closed(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    stage(spark, landing)  # all rows have the same id
+    for files_per_step in (3, 100):
+        got = closed_days(spark, landing, f"{scratch_dir}/by{files_per_step}", files_per_step, once_per="global_event_id")
+        assert got == [("01", "a", 1), ("03", "a", 1)]
+
+
 def test_stream_ingest_lands_accepted_rows_and_rejects(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     stage(spark, landing)
