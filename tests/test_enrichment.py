@@ -140,3 +140,20 @@ def test_filter_keeps_columns_and_repeats(spark, codes):
     assert got.columns == ["global_event_id", "event_code"]
     assert sorted(r["global_event_id"] for r in got.collect()) == [1, 1, 3]
     assert got.where(F.col("event_code") == "010").count() == 0
+
+
+def test_a_large_outlet_is_joined_by_several_tasks(spark):
+    events = spark.range(400).selectExpr("id AS global_event_id", "if(id % 4 = 0, null, 'http://hot.example/a') AS source_url")
+    outlets = spark.createDataFrame([("hot.example", "FRA"), ("other.example", None)], "domain string, media_country string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = enrich.attach_media_country(events, outlets)
+        tasks = joined.groupBy("media_country", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for country, rows in (("FRA", 300), (None, 100)):
+        counts = [r["count"] for r in tasks if r["media_country"] == country]
+        assert sum(counts) == rows and max(counts) < 0.6 * rows
