@@ -29,14 +29,10 @@ def _pick_latest(candidates: DataFrame, key_fields: list, per: tuple[str, ...] =
 def dedupe_event_archive(archive: DataFrame) -> DataFrame:
     """One row per id: latest ``date_added``, then most mentions, then most articles.
 
-    Repeated ids are found from the id column alone; rows whose id occurs once
-    pass through, and only the others are compared.
+    The rows are shuffled once, after each task has reduced its own copies.
     """
     keys = [F.col("date_added").alias("k1"), F.col("num_mentions").alias("k2"), F.col("num_articles").alias("k3")]
-    repeated = _repeated_ids(archive).select(F.col("global_event_id").alias("_id"))
-    same = F.col("global_event_id").eqNullSafe(F.col("_id"))
-    once = archive.join(repeated, same, "left_anti").select(*EVENT_COLUMNS)
-    return once.unionByName(_pick_latest(archive.join(repeated, same, "left_semi"), keys))
+    return _pick_latest(archive, keys)
 
 
 def _repeated_ids(archive: DataFrame) -> DataFrame:

@@ -132,3 +132,14 @@ def test_resume_after_a_crash_before_the_commit_entries(spark, small_folder, scr
     typed = spark.read.parquet(f"{scratch_dir}/typed")
     assert typed.count() == expected.count() == rows.count()
     assert typed.select("file_name", "line_no").distinct().count() == typed.count()
+
+
+def test_the_archive_is_shuffled_once_to_keep_current_rows(spark, small_folder):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        compacted = archive.dedupe_event_archive(tables.event_records(spark, small_folder))
+        plan = compacted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Exchange hashpartitioning") == 1
