@@ -73,7 +73,7 @@ def _forms(word: str) -> list[str]:
 
 def _counts(other: Counter, toxic: Counter) -> pd.DataFrame:
     forms = list(toxic.keys() | other.keys())
-    return pd.DataFrame({"form": forms, "toxic": [toxic[f] for f in forms], "other": [other[f] for f in forms]})
+    return pd.DataFrame({"form": pd.Series(forms, dtype=object), "toxic": [toxic[f] for f in forms], "other": [other[f] for f in forms]})
 
 
 def significance(n_toxic: int, n_other: int) -> Column:
