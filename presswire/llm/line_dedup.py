@@ -15,6 +15,7 @@ repeats costs no more than another. All work is done by built-in functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,9 @@ COUNTERS = 1 << 16
 #: Sets of up to so many words may match without having three neighbouring words in common.
 _FEW = 5
 
+#: So many bits hold a set's size, on a logarithmic scale, beside its line's place.
+SIZE_BITS = 8
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, line_no, line`` (from 0) of all documents with an id. All white space in a line becomes spaces."""
@@ -169,18 +173,42 @@ def _meeting_keys(sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def meetings(keys: DataFrame, similarity: float) -> DataFrame:
+    """``key, a, b, n``: the first and last of the ``n`` lines with each of the ``keys``.
+
+    Two lines whose sizes rule a match out are left out. Most that share a few words by chance are of this
+    kind, and their number grows with the square of the corpus. The size travels in the low bits of the line's place.
+    """
+    steps = 12  # for each doubling of the size
+    size = F.least(F.floor(steps * F.log2("sketch.size")), F.lit((1 << SIZE_BITS) - 1))
+    place = F.shiftleft("at", SIZE_BITS) + size
+    met = keys.groupBy("key").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n"))
+    sizes = [F.col(side).bitwiseAND(F.lit((1 << SIZE_BITS) - 1)) for side in ("a", "b")]
+    close = F.abs(sizes[0] - sizes[1]) <= math.ceil(-steps * math.log2(similarity))
+    a, b = (F.shiftright(side, SIZE_BITS).alias(side) for side in ("a", "b"))
+    return met.where((a < b) & ((F.col("n") > 2) | close)).select("key", a, b, "n")
+
+
 def plausible_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` that the length, bitmap and positional filters let through."""
+    """The ``pairs`` that the length, bitmap and positional filters let through.
+
+    Sizes and bitmaps come first: few pairs are left whose longer beginnings must be fetched.
+    """
+    sketches = sets.select("at", F.struct(*_SKETCH).alias("sketch"))
+    alike = broadcast_if_small(pairs)
+    for side in ("a", "b"):
+        alike = alike.join(sketches.select(F.col("at").alias(side), F.col("sketch").alias(f"{side}_set")), side)
+    pairs = stored(alike.where(_alike("a_set", "b_set", similarity)).select("a", "b").distinct(), "alike-pairs")
     needed = broadcast_if_small(_both_ends(pairs))
-    sets = stored(sets.join(needed, "at", "left_semi").select("at", *_SKETCH, "prefix"), "candidate-sets")
+    sets = stored(sets.join(needed, "at", "left_semi").select("at", "size", "prefix"), "candidate-sets")
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("at").alias(side), F.struct(*_SKETCH, "prefix").alias(f"{side}_set")), side)
+        pairs = pairs.join(sets.select(F.col("at").alias(side), F.struct("size", "prefix").alias(f"{side}_set")), side)
     sizes = F.col("a_set.size"), F.col("b_set.size")
     prefixes = F.col("a_set.prefix"), F.col("b_set.prefix")
     first = F.get(F.array_intersect(*prefixes), F.lit(0))
     left = F.least(*[size - F.array_position(prefix, first) + 1 for size, prefix in zip(sizes, prefixes)])
     least_shared = (sizes[0] + sizes[1]) * (similarity / (1 + similarity)) - 1e-6
-    return pairs.where(_alike("a_set", "b_set", similarity) & (left >= least_shared)).select("a", "b")
+    return pairs.where(left >= least_shared).select("a", "b")
 
 
 def _both_ends(pairs: DataFrame) -> DataFrame:
@@ -206,17 +234,18 @@ def verified_matches(documents: DataFrame, pairs: DataFrame, similarity: float,
 def later_matches(documents: DataFrame, sets: DataFrame, similarity: float, shift: int) -> DataFrame:
     """``at`` of the sets that match an earlier one; no two of ``sets`` are equal.
 
-    Where two sets meet, they are a pair. Where more do, each is first compared
+    Where two sets meet, they are a pair if their sizes allow. Where more do, each is first compared
     with the earliest, which finds most matches in a group of alike lines without
     pairing all of it. Only sets without a match then meet all earlier ones.
     """
     keys = _meeting_keys(sets, similarity)
-    met = stored(
-        keys.groupBy("key").agg(F.min("at").alias("a"), F.max("at").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b"),
-        "meeting-lines",
-    )
+    met = stored(meetings(keys, similarity), "meeting-lines")
     crowded = met.where("n > 2").select("key", F.col("a").alias("leader"))
-    crowd = stored(keys.join(broadcast_if_small(crowded, 2_000_000), "key"), "crowded-lines")
+    leaders = sets.select(F.col("at").alias("leader"), F.struct(*_SKETCH).alias("leader_sketch"))
+    crowded = stored(leaders.join(broadcast_if_small(crowded, 2_000_000), "leader").distinct(), "leading-lines")
+    crowd = keys.join(broadcast_if_small(crowded, 2_000_000), "key")
+    crowd = crowd.withColumn("led", (F.col("leader") < F.col("at")) & _alike("leader_sketch", "sketch", similarity))
+    crowd = stored(crowd.drop("leader_sketch"), "crowded-lines")
 
     def named(side: str) -> list[Column]:
         return [F.col("at").alias(side), F.col("before").alias(f"{side}_before"), F.col("sketch").alias(f"{side}_sketch")]
@@ -226,8 +255,8 @@ def later_matches(documents: DataFrame, sets: DataFrame, similarity: float, shif
         pairs = stored(plausible_pairs(pairs, sets, similarity), "plausible-pairs")
         return stored(verified_matches(documents, pairs, similarity, shift), "matching-lines")
 
-    led = crowd.where("leader < at").select(F.col("leader").alias("a"), F.col("at").alias("b"))
-    matched = matches(met.select("a", "b").union(led))
+    led = crowd.where("led").select(F.col("leader").alias("a"), F.col("at").alias("b"))
+    matched = matches(met.where("n = 2").select("a", "b").union(led))
     left = crowd.join(broadcast_if_small(matched), "at", "left_anti")
     earlier = crowd.where("leader < at").select("key", *named("a"))
     later = left.where("leader < at").select("key", *named("b"))
@@ -238,11 +267,11 @@ def later_matches(documents: DataFrame, sets: DataFrame, similarity: float, shif
 
 
 def _line_bits(documents: DataFrame) -> int | None:
-    """How many low bits number a document's lines if its id takes the others; None if 64 bits are too few for both."""
+    """How many low bits number a document's lines if its id takes the others; None if there are too few for both."""
     lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     most, *ids = documents.agg(F.max(lines), F.min("doc_id"), F.max("doc_id")).first()
     shift = (most or 1).bit_length()
-    return shift if max((abs(i or 0) for i in ids)).bit_length() + shift < 63 else None
+    return shift if max((abs(i or 0) for i in ids)).bit_length() + shift < 63 - SIZE_BITS else None
 
 
 def _renumbered(documents: DataFrame) -> DataFrame:

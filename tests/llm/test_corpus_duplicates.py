@@ -89,6 +89,18 @@ def test_repeated_lines_match_all_pairs(spark, similarity):
     assert line_dedup.remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_lines_of_unlike_sizes_with_a_common_passage_are_no_pair(spark):
+    draw = random.Random(4)
+    common = [f"common{i}" for i in range(60)]
+    texts = [" ".join([f"{part}{i // 2}" for part in "abc"] + draw.sample(common, 10 + i % 2 * 10)) for i in range(60)]
+    texts += ["a99 b99 c99 " + " ".join(common[:n]) for n in (16, 20)]  # 19 of 23 words
+    sets = line_dedup.line_sets(corpus(spark, texts), 0.8, 5, 1)
+    met = line_dedup.meetings(line_dedup._meeting_keys(sets, 0.8), 0.8).where("n = 2")
+    pairs = {(r.a >> 1, r.b >> 1) for r in met.collect()}
+    assert (60, 61) in pairs
+    assert not pairs & {(i, i + 1) for i in range(0, 60, 2)}
+
+
 def test_lines_of_exactly_the_similarity_match(spark):
     line = [f"w{i}" for i in range(31)]
     texts = [" ".join(line[:20]), " ".join(line[:11]), " ".join(line[20:] + ["a"])]  # 11 of 20 words
