@@ -35,14 +35,22 @@ _FEW = 5
 #: So many bits hold a set's size, on a logarithmic scale, beside its line's place.
 SIZE_BITS = 8
 
+#: Keys keep these 48 bits of their hash. The zeros cost nothing in compressed shuffle files, and hardly any keys collide.
+KEY_BITS = -1 << 16
+
+
+def _spaced(text: str, also: str = "") -> Column:
+    """``text`` with spaces for all white space within lines, and for the characters in ``also``."""
+    spaced = F.col(text)
+    for other in "\t\v\f\r" + also:
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return spaced
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, line_no, line`` (from 0) of all documents with an id. All white space in a line becomes spaces."""
-    text = F.col("text")
-    for other in "\t\v\f\r":
-        text = F.replace(text, F.lit(other), F.lit(" "))
     return documents.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line")
+        "doc_id", F.posexplode(F.split(_spaced("text"), "\n", -1)).alias("line_no", "line")
     )
 
 
@@ -58,9 +66,11 @@ def _table(values: Iterable[int]) -> Column:
 
 def rarity_classes(documents: DataFrame) -> list[int]:
     """For each group of words the power of two that its count in the corpus reaches."""
+    text = _spaced("text", "\n")
     counts = (
-        _lines(documents)
-        .select(F.explode(_words(F.col("line"))).alias("word"))
+        documents.where(F.col("doc_id").isNotNull())
+        .select(F.explode(F.split(text, " ")).alias("word"))
+        .where("word != ''")
         .groupBy(F.xxhash64("word").bitwiseAND(F.lit(COUNTERS - 1)).alias("at"))
         .count()
     )
@@ -90,58 +100,51 @@ def longest_beginning(size: Column, similarity: float) -> Column:
 
 
 def line_sets(documents: DataFrame, similarity: float, least_words: int, shift: int) -> DataFrame:
-    """The set of each line of ``least_words`` or more as ``at, id1, id2, size, bitmap1, bitmap2, prefix``.
+    """The set of each line of ``least_words`` or more as ``at, id1, id2, size, bitmap, prefix``.
 
     ``at`` is the document's id times two to the power of ``shift``, plus the line's number.
     ``id1`` and ``id2`` together identify the word set. ``prefix`` holds the codes
     of its rarest words, rarest first: a word's code is its rarity class in
-    the top bits over its hash, cut to 31 bits. Words that share a code can only add candidates. A bit of a bitmap
+    the top bits over its hash, cut to 31 bits. Words that share a code can only add candidates. A bit of ``bitmap``
     tells whether an odd number of words falls on it, so the bitmaps of two sets
     differ in no more bits than the sets differ in words.
     """
-    powers = _table(rarity_classes(documents))
-
-    def code(hashed: Column) -> Column:
-        power = powers[hashed.bitwiseAND(F.lit(COUNTERS - 1))]
-        return F.shiftleft(power, 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
-
-    def bitmap(first_bit: int) -> Column:
-        """A word's place is the number in six bits of its code, from ``first_bit``."""
-        single = [1 << place for place in range(63)] + [-1 << 63]
-        flips = _table(single[code >> first_bit] for code in range(64 << first_bit))
-        six_bits = F.lit(63 << first_bit)
-        return F.aggregate(
-            "codes", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(flips[word.bitwiseAND(six_bits)])
-        )
-
-    words = _words(F.col("line"))
-    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-    sets = _lines(documents).select(
-        (F.shiftleft(F.col("doc_id").cast("bigint"), shift) + F.col("line_no")).alias("at"),
-        F.size(words).alias("n_words"),
-        F.sort_array(F.transform(hashes, code)).alias("codes"),
+    classes = _table(power << 57 for power in rarity_classes(documents))
+    flips = _table([1 << place for place in range(63)] + [-1 << 63])
+
+    def code(word: Column) -> Column:
+        hashed = F.xxhash64(word)
+        return classes[hashed.bitwiseAND(F.lit(COUNTERS - 1))].bitwiseOR(F.shiftrightunsigned(hashed, 7))
+
+    bitmap = F.aggregate(
+        "codes", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(flips[word.bitwiseAND(F.lit(63))])
+    )
+    at = F.shiftleft(F.col("doc_id").cast("bigint"), shift) + F.col("line_no")
+    # The only element of an array becomes a column, so each line is split once for the filter and the codes.
+    words = _lines(documents).select(at.alias("at"), F.explode(F.array(_words(F.col("line")))).alias("words"))
+    sets = words.where(F.size("words") >= least_words).select(
+        "at", F.sort_array(F.array_distinct(F.transform("words", code))).alias("codes")
     )
     size = F.size("codes")
     rarest = F.slice("codes", F.lit(1), longest_beginning(size, similarity))
-    return sets.where(F.col("n_words") >= least_words).select(
+    return sets.select(
         "at",
         F.xxhash64("codes").alias("id1"),
         F.xxhash64(F.lit("second"), "codes").alias("id2"),
         size.alias("size"),
-        bitmap(0).alias("bitmap1"),
-        bitmap(6).alias("bitmap2"),
+        bitmap.alias("bitmap"),
         F.transform(rarest, lambda word: F.shiftright(word, 32).cast("int")).alias("prefix"),
     )
 
 
-_SKETCH = ("size", "bitmap1", "bitmap2")
+_SKETCH = ("size", "bitmap")
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
     """Whether the sizes and bitmaps of two sets, in struct columns ``a`` and ``b``, allow a match."""
     sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
     least_shared = (sizes[0] + sizes[1]) * (similarity / (1 + similarity)) - 1e-6
-    differing = F.greatest(*[F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in _SKETCH[1:]])
+    differing = F.bit_count(F.col(f"{a}.bitmap").bitwiseXOR(F.col(f"{b}.bitmap")))
     close = F.least(*sizes) >= F.lit(similarity) * F.greatest(*sizes) - 1e-6
     return close & (sizes[0] + sizes[1] - differing >= 2 * least_shared)
 
@@ -154,23 +157,24 @@ def _meeting_keys(sets: DataFrame, similarity: float) -> DataFrame:
     such a meeting adds nothing.
     """
 
-    def keys(n: int) -> Column:
-        following = F.transform(
-            "prefix",
-            lambda word, i: F.struct(
-                F.xxhash64(word, *[F.get("prefix", i + k) for k in range(1, n)]).alias("key"),
-                F.coalesce(F.get("prefix", i - 1), F.lit(-1)).alias("before"),
-            ),
-        )
-        return F.slice(following, F.lit(1), F.greatest(F.size("prefix") - (n - 1), F.lit(0)))
-
     n = neighbours(similarity)
-    own = keys(n)
-    if n == 3:
-        own = F.when(F.col("size") <= _FEW, F.concat(own, keys(2))).otherwise(own)
-    return sets.select(F.explode(own).alias("word"), "at", F.struct(*_SKETCH).alias("sketch")).select(
-        "word.key", "word.before", "at", "sketch"
-    )
+    length, i = F.size("prefix"), F.col("i")
+
+    def key(start: Column, n: int) -> Column:
+        hashed = F.xxhash64(*[F.get("prefix", start + k) for k in range(n)])
+        return F.when(start <= length - n, hashed.bitwiseAND(F.lit(KEY_BITS)))
+
+    # Small sets go through their words once more, for keys of two.
+    twice = (F.col("size") <= _FEW) if n == 3 else F.lit(False)
+    places = F.when(twice, F.concat("prefix", "prefix")).otherwise(F.col("prefix"))
+    words = sets.select("at", *_SKETCH, "prefix", F.posexplode(places).alias("i", "word"))
+    start = F.when(i < length, i).otherwise(i - length)
+    return words.select(
+        F.when(i < length, key(i, n)).otherwise(key(i - length, 2)).alias("key"),
+        F.coalesce(F.get("prefix", start - 1), F.lit(-1)).alias("before"),
+        "at",
+        F.struct(*_SKETCH).alias("sketch"),
+    ).where("key IS NOT NULL")
 
 
 def meetings(keys: DataFrame, similarity: float) -> DataFrame:

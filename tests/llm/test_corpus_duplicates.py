@@ -58,6 +58,15 @@ def test_one_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(table.limit(0)).count() == 0
 
 
+def test_keys_of_lines_are_made_without_lambdas(spark, capsys):
+    """Spark interprets lambdas; there are dozens of keys for each line."""
+    sets = line_dedup.line_sets(corpus(spark, ["one two three four five six"]), 0.8, 5, 1).localCheckpoint()
+    keys = line_dedup._meeting_keys(sets, 0.8)
+    assert keys.count() == 4
+    keys.explain()
+    assert "lambda" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.7, 0.55])
 def test_repeated_lines_match_all_pairs(spark, similarity):
     draw = random.Random(2)
